@@ -70,7 +70,7 @@ def per_column(rows: DataFrame, columns: Sequence[str], value: Callable[[Column]
     return long.select(*KEY, "column", value(F.col("_cell")).alias(name))
 
 
-def cleansed(rows: DataFrame) -> DataFrame:
+def cleansed(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed, cleansed contract rows: codes as text, dates as timestamps, blanks as nulls."""
     exprs = []
     for c in CONTRACT_COLUMNS:
@@ -80,7 +80,7 @@ def cleansed(rows: DataFrame) -> DataFrame:
             exprs.append(cell_date(F.col(c)).alias(c))
         else:
             exprs.append(cell_text(F.col(c)).alias(c))
-    return rows.select(*KEY, *exprs)
+    return rows.select(*KEY, *exprs, *carry)
 
 
 def with_tuple(rows: DataFrame, blank: str = "N''") -> DataFrame:
