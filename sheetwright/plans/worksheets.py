@@ -301,3 +301,13 @@ def workbook_run_summary(spark: SparkSession, data_dir: str, size: int = DEFAULT
         (rows_read - rows_written).alias("duplicates"),
         batch_count(rows_written, size).alias("batches"),
     )
+
+
+def resume_insert_batches(spark: SparkSession, data_dir: str, size: int = DEFAULT_BATCH_SIZE,
+                          table: str = DEFAULT_TABLE) -> DataFrame:
+    """The statements a resumable per-workbook export writes: those of workbook_insert_batches.
+
+    :func:`sheetwright.plans.jobs.export_resumable` writes them so that a stopped export,
+    restarted on the same input, ends exactly as one uninterrupted run.
+    """
+    return workbook_insert_batches(spark, data_dir, size, table)
