@@ -34,6 +34,7 @@ _ONE_DIGIT = r"(?<![0-9])([0-9])(?![0-9])"
 _US_WITH_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 _US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 _ISO_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$"
+_DATE_START = r"^[0-9]{1,4}[-/][0-9]"
 _CANONICAL = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 TWO_POW_63 = 9.223372036854775807e18
@@ -104,14 +105,15 @@ def canonical_date_text(trimmed: Column) -> Column:
 
     Runs of whitespace become one space and one-digit fields get a leading zero, so the four
     formats reduce to two fixed shapes that are rearranged into one. Only the shape is checked
-    here; :func:`parse_date_text` also checks the calendar.
+    here; :func:`parse_date_text` also checks the calendar. Text that does not start like a
+    date skips the rewriting.
     """
     s = F.regexp_replace(trimmed, WS_CLASS + "+", " ")
     s = F.regexp_replace(s, _ONE_DIGIT, "0$1")
     s = F.regexp_replace(s, _US_WITH_TIME, "$3-$1-$2 $4:$5:00")
     s = F.regexp_replace(s, _US_DATE, "$3-$1-$2 00:00:00")
     s = F.regexp_replace(s, _ISO_DATE, "$1 00:00:00")
-    return F.when(s.rlike(_CANONICAL), s)
+    return F.when(trimmed.rlike(_DATE_START), F.when(s.rlike(_CANONICAL), s))
 
 
 def parse_date_text(text: Column) -> Column:

@@ -19,6 +19,9 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
     Nulls compare equal to each other, as in grouping. The result holds ``keys`` and ``order``.
     """
+    if len(order) == 1:
+        # A single order column keeps a fixed-width buffer, so Spark can hash-aggregate.
+        return df.groupBy(*keys).agg(F.min(order[0]).alias(order[0]))
     first = F.min(F.struct(*order)).alias("_first")
     out = df.groupBy(*keys).agg(first)
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sheetwright.contract import MAX_VALUES_ROWS
 from sheetwright.functions.tuples import scan_statements
 from sheetwright.operators.numbering import dense_number
+from sheetwright.session import materialize
 from sheetwright.sources.tables import load
 
 _NATURAL = r"^(.*?)([0-9]+)([^0-9]*)$"
@@ -62,9 +63,10 @@ def ordered_files(fragments: DataFrame) -> DataFrame:
 
 def folder_tuples(fragments: DataFrame) -> DataFrame:
     """Tuples of every kept file, in ordinal then left-to-right order, numbered per folder."""
-    files = ordered_files(fragments).select(
+    # The scan feeds both branches of the numbering below, so it is written once.
+    files = materialize(ordered_files(fragments).select(
         "folder", "fragment_id", "name", "ordinal", scan_statements(F.col("content")).alias("_s")
-    )
+    ))
     with_tuples = files.filter(F.size("_s.tuples") > 0)
     starts = dense_number(
         with_tuples, order=["ordinal"], group=["folder"], weight=F.size("_s.tuples"), out="_first"

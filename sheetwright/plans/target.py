@@ -25,7 +25,9 @@ from sheetwright.contract import (
     OPEN_END,
     ROW_ID,
 )
+from sheetwright.functions.cells import cell_code
 from sheetwright.functions.text import blank_to_null, is_digits, trim_ws
+from sheetwright.operators.dedupe import keep_first
 from sheetwright.operators.export import insert_statements, typed_tuple
 from sheetwright.operators.numbering import assign_batches, dense_number
 from sheetwright.plans import worksheets as wsq
@@ -215,11 +217,11 @@ def validate_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_heading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per heading target, survivors of the item's workbooks with that cleansed heading."""
-    workbooks = load(spark, data_dir, "workbooks")
-    rows = cleansed_survivors(load(spark, data_dir, "sheet_rows"))
-    items = workbooks.filter(F.col("work_item_id").isNotNull()).select("workbook_id", "work_item_id")
+    books = load(spark, data_dir, "workbooks").filter(F.col("work_item_id").isNotNull())
+    rows = wsq.ws.read_workbooks(load(spark, data_dir, "sheet_rows"), workbooks=books, carry=("work_item_id",))
+    kept = keep_first(rows, ["workbook_id", "work_item_id", *CONTRACT_COLUMNS], ["row_no"])
     counted = (
-        rows.join(items, "workbook_id")
+        kept.select("work_item_id", cell_code(F.col("Chapter99")).alias("Chapter99"))
         .groupBy("work_item_id", "Chapter99")
         .agg(F.count("*").alias("_n"))
     )

@@ -51,10 +51,9 @@ def contract_rows(sheet_rows: DataFrame) -> DataFrame:
     return ws.read_workbooks(sheet_rows)
 
 
-def accepted_rows(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def accepted_rows(workbooks: DataFrame, sheet_rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Contract rows of workbooks that list the data sheet and pass the header contract."""
-    listed = workbooks.filter(F.array_contains("sheet_names", F.lit(ws.DATA_SHEET))).select("workbook_id")
-    return contract_rows(sheet_rows).join(listed, "workbook_id", "left_semi")
+    return ws.read_workbooks(sheet_rows, workbooks=workbooks, carry=carry, require_listed=True)
 
 
 def per_column(rows: DataFrame, columns: Sequence[str], value: Callable[[Column], Column], name: str,
@@ -211,19 +210,19 @@ def assign_batches_query(spark: SparkSession, data_dir: str, size: int = DEFAULT
     return assign_batches(numbered, size).select(*KEY, "row_id", "batch_id")
 
 
+def _item_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "workbooks").filter(F.col("work_item_id").isNotNull())
+
+
 def _item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract rows of accepted workbooks that belong to a work item, with that item."""
-    workbooks = load(spark, data_dir, "workbooks")
-    rows = accepted_rows(workbooks, _sheet_rows(spark, data_dir))
-    items = workbooks.filter(F.col("work_item_id").isNotNull()).select("workbook_id", "work_item_id")
-    return rows.join(items, "workbook_id")
+    return accepted_rows(_item_books(spark, data_dir), _sheet_rows(spark, data_dir), carry=("work_item_id",))
 
 
 def cross_workbook_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuples found in two or more workbooks of the same work item."""
-    workbooks = load(spark, data_dir, "workbooks")
-    items = workbooks.filter(F.col("work_item_id").isNotNull()).select("workbook_id", "work_item_id")
-    rows = with_tuple(read_workbooks(spark, data_dir)).join(items, "workbook_id")
+    rows = with_tuple(ws.read_workbooks(_sheet_rows(spark, data_dir), workbooks=_item_books(spark, data_dir),
+                                        carry=("work_item_id",)))
     per_book = rows.groupBy("work_item_id", "tuple", "workbook_id").agg(F.count("*").alias("_n"))
     return (
         per_book.groupBy("work_item_id", "tuple")
@@ -238,9 +237,8 @@ def cross_workbook_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_codes_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct cleansed HTS codes per work item (1% standard error)."""
-    workbooks = load(spark, data_dir, "workbooks")
-    items = workbooks.filter(F.col("work_item_id").isNotNull()).select("workbook_id", "work_item_id")
-    rows = read_workbooks(spark, data_dir).join(items, "workbook_id")
+    rows = ws.read_workbooks(_sheet_rows(spark, data_dir), workbooks=_item_books(spark, data_dir),
+                             carry=("work_item_id",))
     codes = rows.select("work_item_id", cell_code(F.col("HTSNum")).alias("code"))
     return codes.groupBy("work_item_id").agg(
         F.approx_count_distinct("code", rsd=0.01).cast("double").alias("approx_codes")

@@ -9,6 +9,7 @@ stays a sort-merge join whose skewed partitions adaptive execution splits.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,11 +37,33 @@ def build_session(master: str | None = None, app_name: str = "sheetwright",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A local session without the setting gets a new temporary folder of its own; on a cluster
+    the setting is required, as executors cannot share a machine-local folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sheetwright-"))
+    else:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root
+    return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Write a DataFrame to the checkpoint folder and read it back, cutting its lineage.
+
+    Used where an expensive step (a Python scan of text) feeds several branches of a plan;
+    the step then runs once, and a lost executor re-reads the written result.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def fresh_folder(root: str, prefix: str) -> str:

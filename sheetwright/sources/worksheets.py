@@ -5,9 +5,10 @@ Input is one row per decoded worksheet row, ``(workbook_id, sheet_name, row_no,
 
 Plan shape: the header rows and the last non-blank row of every workbook are reduced to one
 small binding row per workbook (a partial + final aggregate, so a workbook holding a large
-share of all rows never lands in one task). The data rows are then joined to that binding on
-``workbook_id``; with adaptive execution the binding side is broadcast once its measured size
-is known to be small, and otherwise the sort-merge join splits skewed workbooks.
+share of all rows never lands in one task). The data rows are then joined to that binding with
+:func:`sheetwright.operators.joins.bind_lookup`: broadcast when the binding table is counted
+small, else split by row-number bucket. The data rows are never shuffled on ``workbook_id``
+alone, so deduplication later shuffles on the full row and a hot workbook spreads over tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 
 from sheetwright.contract import CONTRACT_COLUMNS, DATA_SHEET
 from sheetwright.functions.text import trim_ws
+from sheetwright.operators.joins import DEFAULT_BROADCAST_ROWS, bind_lookup, spread
+
+# Rows per bucket when a workbook's rows must be split for a join.
+ROW_BUCKET = 1 << 16
 
 
 def data_sheet_rows(sheet_rows: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
@@ -99,20 +104,31 @@ def last_filled_rows(sheet_rows: DataFrame, sheet: str = DATA_SHEET) -> DataFram
 
 
 def read_workbooks(sheet_rows: DataFrame, columns: tuple[str, ...] = CONTRACT_COLUMNS,
-                   sheet: str = DATA_SHEET, keep_cells: bool = False) -> DataFrame:
+                   sheet: str = DATA_SHEET, workbooks: DataFrame | None = None,
+                   carry: tuple[str, ...] = (), require_listed: bool = False,
+                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Data rows of every workbook whose header meets the contract, cells in contract order.
 
     Columns are bound by trimmed, case-sensitive header name. Blank rows after a sheet's last
     filled row are dropped; inner blank rows stay with every contract cell null. A cell past the
     end of a row's list is null. Cells keep their kind and value exactly as stored.
+
+    With ``workbooks``, only workbooks in it are read, ``carry`` columns of it are added to each
+    row, and with ``require_listed`` a workbook must also list the data sheet by name.
     """
     bindings = header_bindings(sheet_rows, columns, sheet).filter("ok").drop("missing", "repeated", "ok")
+    if workbooks is not None:
+        books = workbooks
+        if require_listed:
+            books = books.filter(F.array_contains("sheet_names", F.lit(sheet)))
+        bindings = bindings.join(books.select("workbook_id", *carry), "workbook_id")
     binding = bindings.join(last_filled_rows(sheet_rows, sheet), "workbook_id")
-    data = data_sheet_rows(sheet_rows, sheet).filter(F.col("row_no") > 1)
-    joined = data.join(binding, "workbook_id").filter(F.col("row_no") <= F.col("last_row"))
+    data = spread(data_sheet_rows(sheet_rows, sheet).filter(F.col("row_no") > 1))
+    bucket = F.floor(F.col("row_no") / F.lit(ROW_BUCKET))
+    joined = bind_lookup(data, binding, "workbook_id", bucket, broadcast_rows)
+    joined = joined.filter(F.col("row_no") <= F.col("last_row"))
     cells = [F.get(F.col("cells"), F.col(f"pos_{c}") - 1).alias(c) for c in columns]
-    extra = [F.col("cells")] if keep_cells else []
-    return joined.select("workbook_id", "row_no", *cells, *extra)
+    return joined.select("workbook_id", "row_no", *carry, *cells)
 
 
 def contract_report(workbooks: DataFrame, sheet_rows: DataFrame,

@@ -10,7 +10,6 @@ deleted or rewritten.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,20 +70,9 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def stream_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one streaming job's checkpoint, landing and output tables.
-
-    It lives under the session's ``spark.checkpoint.dir``. Only a local session without that
-    setting gets a new temporary folder of its own.
-    """
-    try:
-        root = checkpoint_root(spark)
-    except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        root = tempfile.mkdtemp(prefix="sheetwright-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A fresh folder for one streaming job's checkpoint, landing and output tables, under the
+    session's checkpoint folder (see :func:`sheetwright.session.checkpoint_root`)."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
