@@ -149,3 +149,24 @@ def stale_files(fragments: DataFrame) -> DataFrame:
 def stale_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch files left in a folder by an earlier, larger export run, with the reason."""
     return stale_files(load(spark, data_dir, "fragments"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statement of the natural-order merge, over the fragments table as a view.
+
+MERGE_BATCH_FOLDERS_SQL = """
+WITH k AS (SELECT * FROM fragments
+           WHERE entry_type = 'file' AND content IS NOT NULL AND length(content) > 0
+             AND NOT starts_with(name, '.') AND NOT starts_with(name, '_')),
+p AS (SELECT *,
+             CASE WHEN regexp_matches(name, '[0-9]') THEN regexp_extract(name, '^(.*?)([0-9]+)([^0-9]*)$', 1)
+                  ELSE name END AS prefix,
+             CASE WHEN regexp_matches(name, '[0-9]')
+                  THEN ltrim(regexp_extract(name, '^(.*?)([0-9]+)([^0-9]*)$', 2), '0') END AS digits
+      FROM k)
+SELECT folder,
+       row_number() OVER (PARTITION BY folder
+                          ORDER BY prefix, length(digits) NULLS FIRST, digits NULLS FIRST, name, fragment_id) AS ordinal,
+       name, content
+FROM p
+"""

@@ -30,6 +30,7 @@ from sheetwright.functions.text import blank_to_null, is_digits, trim_ws
 from sheetwright.operators.dedupe import keep_first
 from sheetwright.operators.export import insert_statements, typed_tuple
 from sheetwright.operators.numbering import assign_batches, dense_number
+from sheetwright.plans import reference_sql as R
 from sheetwright.plans import worksheets as wsq
 from sheetwright.sources.tables import load
 
@@ -83,10 +84,13 @@ def merged_target(sheet_rows: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def item_headings(work_items: DataFrame, heading_targets: DataFrame) -> DataFrame:
-    """Each work item's headings with the country and tariff type its target rows must carry."""
+    """Each work item's headings with the country and tariff type its target rows must carry.
+
+    A heading whose work item is unknown keeps null settings, so no target row matches it.
+    """
     headings = heading_targets.dropDuplicates(["work_item_id", "Chapter99"])
     items = work_items.select("work_item_id", "country", "tariff_type")
-    return headings.join(items, "work_item_id")
+    return headings.join(items, "work_item_id", "left")
 
 
 def item_rows(work_items: DataFrame, heading_targets: DataFrame, target: DataFrame) -> DataFrame:
@@ -298,3 +302,68 @@ def acceptance(work_items: DataFrame, heading_targets: DataFrame, target: DataFr
 def acceptance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post-deployment checks rolled up into PASS or FAIL per work item and check."""
     return acceptance(*_post_tables(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what some of the queries above return, over the tables as views.
+
+BACKUP_TARGET_SNAPSHOT_SQL = "SELECT * FROM hts_additional"
+
+DOTTED_HTS_CHECK_SQL = """
+SELECT RowId, HTSNum, coalesce(contains(HTSNum, '.'), false) AS has_dot
+FROM hts_additional WHERE NOT coalesce(regexp_full_match(HTSNum, '[0-9]+'), false)
+"""
+
+DUPLICATE_KEY_CHECK_SQL = f"""
+SELECT HTSNum, Chapter99, TariffType, CountryofOrigin, count(*) AS n, min(RowId) AS first_row_id
+FROM (SELECT RowId, {R.KEY_TRIMMED} FROM hts_additional) t
+GROUP BY HTSNum, Chapter99, TariffType, CountryofOrigin HAVING count(*) >= 2
+"""
+
+_ITEM_HEADINGS = """
+SELECT h.work_item_id, h.Chapter99, h.expected_rows, w.country, w.tariff_type
+FROM (SELECT DISTINCT work_item_id, Chapter99, expected_rows FROM heading_targets) h
+LEFT JOIN work_items w USING (work_item_id)
+"""
+
+_ITEM_ROWS = f"""
+SELECT i.work_item_id, t.*
+FROM hts_additional t JOIN ({_ITEM_HEADINGS}) i
+  ON t.Chapter99 = i.Chapter99 AND trim(t.CountryofOrigin, {R.WS}) = i.country
+ AND trim(t.TariffType, {R.WS}) = i.tariff_type
+"""
+
+ROWS_PER_HEADING_CHECK_SQL = f"""
+SELECT i.work_item_id, i.Chapter99, i.expected_rows, count(t.RowId) AS actual,
+       count(t.RowId) = i.expected_rows AS passed
+FROM ({_ITEM_HEADINGS}) i LEFT JOIN hts_additional t
+  ON t.Chapter99 = i.Chapter99 AND trim(t.CountryofOrigin, {R.WS}) = i.country
+ AND trim(t.TariffType, {R.WS}) = i.tariff_type
+GROUP BY i.work_item_id, i.Chapter99, i.expected_rows
+"""
+
+END_DATE_SENTINEL_CHECK_SQL = f"""
+SELECT work_item_id, RowId, EndEffDate,
+       CASE WHEN EndEffDate = TIMESTAMP '9999-12-31 00:00:00' THEN 'date_only' ELSE 'other' END AS kind
+FROM ({_ITEM_ROWS}) r WHERE EndEffDate <> TIMESTAMP '9999-12-31 23:59:59'
+"""
+
+ACCEPTANCE_REPORT_SQL = f"""
+WITH r AS ({_ITEM_ROWS}),
+hc AS (SELECT work_item_id, count(*) FILTER (WHERE NOT passed) AS f FROM ({ROWS_PER_HEADING_CHECK_SQL}) x GROUP BY 1),
+ed AS (SELECT work_item_id, count(*) AS f FROM r WHERE EndEffDate <> TIMESTAMP '9999-12-31 23:59:59' GROUP BY 1),
+dk AS (SELECT work_item_id, count(*) AS f FROM (
+         SELECT work_item_id FROM (SELECT work_item_id, {R.KEY_TRIMMED} FROM r) k
+         GROUP BY work_item_id, HTSNum, Chapter99, TariffType, CountryofOrigin HAVING count(*) >= 2) g GROUP BY 1),
+dh AS (SELECT work_item_id, count(*) AS f FROM r WHERE NOT coalesce(regexp_full_match(HTSNum, '[0-9]+'), false) GROUP BY 1),
+b AS (SELECT w.work_item_id, coalesce(hc.f, 0) AS hc, coalesce(ed.f, 0) AS ed, coalesce(dk.f, 0) AS dk,
+             coalesce(dh.f, 0) AS dh
+      FROM work_items w LEFT JOIN hc USING (work_item_id) LEFT JOIN ed USING (work_item_id)
+      LEFT JOIN dk USING (work_item_id) LEFT JOIN dh USING (work_item_id))
+SELECT work_item_id, "check", failures, failures = 0 AS passed FROM (
+  SELECT work_item_id, 'heading_counts' AS "check", hc AS failures FROM b UNION ALL
+  SELECT work_item_id, 'end_date', ed FROM b UNION ALL
+  SELECT work_item_id, 'duplicates', dk FROM b UNION ALL
+  SELECT work_item_id, 'dotted_hts', dh FROM b UNION ALL
+  SELECT work_item_id, 'overall', hc + ed + dk + dh FROM b) u
+"""

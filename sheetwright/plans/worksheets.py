@@ -17,6 +17,7 @@ from sheetwright.contract import (
     CONTRACT_COLUMNS,
     DATE_COLUMNS,
     DEFAULT_BATCH_SIZE,
+    DEFAULT_NA_TOKENS,
     DEFAULT_TABLE,
     MAX_VALUES_ROWS,
     TEXT_COLUMNS,
@@ -37,6 +38,7 @@ from sheetwright.functions.text import trim_ws
 from sheetwright.operators.dedupe import keep_first
 from sheetwright.operators.export import cell_tuple, insert_statements, values_script
 from sheetwright.operators.numbering import assign_batches, batch_count, dense_number
+from sheetwright.plans import reference_sql as R
 from sheetwright.sources import worksheets as ws
 from sheetwright.sources.tables import load
 
@@ -309,3 +311,107 @@ def resume_insert_batches(spark: SparkSession, data_dir: str, size: int = DEFAUL
     restarted on the same input, ends exactly as one uninterrupted run.
     """
     return workbook_insert_batches(spark, data_dir, size, table)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what some of the queries above return, over the tables as views.
+
+READ_WORKBOOKS_SQL = R.CONTRACT_ROWS
+
+NORMALIZE_HEADERS_SQL = f"""
+WITH h AS (SELECT workbook_id, cells, {R.HEADER_NAMES.split("SELECT workbook_id,", 1)[1].split("FROM", 1)[0]}
+           FROM sheet_rows WHERE sheet_name = 'InsertData' AND row_no = 1),
+e AS (SELECT workbook_id, names, unnest(range(1, len(cells) + 1)) AS position, cells FROM h)
+SELECT workbook_id, CAST(position AS INTEGER) AS position,
+       CASE WHEN cells[position].kind = 'text' THEN cells[position].text END AS raw,
+       names[position] AS name,
+       coalesce(names[position] IN ({", ".join(f"'{c}'" for c in CONTRACT_COLUMNS)}), false) AS is_contract,
+       coalesce(len(list_filter(names, lambda x: x = names[position])) > 1, false) AS collides
+FROM e
+"""
+
+CONTRACT_CHECK_SQL = f"""
+WITH h AS ({R.HEADER_NAMES}),
+j AS (SELECT w.workbook_id,
+             coalesce(list_contains(w.sheet_names, 'InsertData'), false) AND h.workbook_id IS NOT NULL AS has_sheet,
+             h.names
+      FROM workbooks w LEFT JOIN h USING (workbook_id)),
+m AS (SELECT workbook_id, has_sheet,
+             CASE WHEN has_sheet THEN list_filter([{", ".join(f"CASE WHEN len(list_filter(names, lambda x: x = '{c}')) = 0 THEN '{c}' END" for c in CONTRACT_COLUMNS)}], lambda x: x IS NOT NULL)
+                  ELSE [{", ".join(f"'{c}'" for c in CONTRACT_COLUMNS)}] END AS missing,
+             CASE WHEN has_sheet THEN list_filter([{", ".join(f"CASE WHEN len(list_filter(names, lambda x: x = '{c}')) > 1 THEN '{c}' END" for c in CONTRACT_COLUMNS)}], lambda x: x IS NOT NULL)
+                  ELSE []::VARCHAR[] END AS repeated
+      FROM j)
+SELECT workbook_id, has_sheet, missing, repeated, has_sheet AND len(missing) = 0 AND len(repeated) = 0 AS ok FROM m
+"""
+
+NULLIFY_BLANKS_SQL = f"""
+SELECT workbook_id, row_no, col AS "column", {R.blank_sql("c")} AS is_blank
+FROM ({R.unpivot(R.CONTRACT_ROWS)}) u
+"""
+
+NULLIFY_BLANKS_NA_TOKENS_SQL = f"""
+SELECT workbook_id, row_no, col AS "column",
+       {R.blank_sql("c")} OR coalesce(c.kind = 'text' AND c.text IN ({", ".join("'" + t + "'" for t in DEFAULT_NA_TOKENS)}), false) AS is_blank
+FROM ({R.unpivot(R.CONTRACT_ROWS)}) u
+"""
+
+TRIM_TEXT_SQL = f"""
+SELECT workbook_id, row_no, col AS "column", trim(c.text, {R.WS}) AS value
+FROM ({R.unpivot(R.CONTRACT_ROWS)}) u WHERE c.kind = 'text'
+"""
+
+FORMAT_TIMESTAMPS_SQL = f"""
+SELECT workbook_id, row_no, col AS "column", strftime(c.ts, '%Y-%m-%d %H:%M:%S') AS text
+FROM ({R.unpivot(R.CONTRACT_ROWS)}) u WHERE c.kind = 'datetime'
+"""
+
+
+def _parsed(t: str) -> str:
+    iso = f"([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})(?:{R.WS_RE}+([0-9]{{1,2}}):([0-9]{{1,2}}):([0-9]{{1,2}}))?"
+    us = f"([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})(?:{R.WS_RE}+([0-9]{{1,2}}):([0-9]{{1,2}}))?"
+
+    def g(p, i):
+        return f"CAST(coalesce(nullif(regexp_extract({t}, '{p}', {i}), ''), '0') AS INTEGER)"
+
+    def build(p, y, m, d, hh, mi, ss):
+        sec = g(p, ss) if ss else "0"
+        ok = f"{g(p, y)} >= 1 AND {g(p, hh)} <= 23 AND {g(p, mi)} <= 59 AND {sec} <= 59"
+        text = f"printf('%04d-%02d-%02d %02d:%02d:%02d', {g(p, y)}, {g(p, m)}, {g(p, d)}, {g(p, hh)}, {g(p, mi)}, {sec})"
+        return f"CASE WHEN regexp_full_match({t}, '{p}') AND {ok} THEN try_cast({text} AS TIMESTAMP) END"
+
+    return f"coalesce({build(iso, 1, 2, 3, 4, 5, 6)}, {build(us, 3, 1, 2, 4, 5, None)})"
+
+
+PARSE_DATES_SQL = f"""
+SELECT workbook_id, row_no, col AS "column",
+       CASE WHEN c.kind = 'datetime' THEN date_trunc('second', c.ts)
+            WHEN c.kind = 'text' THEN {_parsed(f"trim(c.text, {R.WS})")} END AS ts
+FROM ({R.unpivot(R.CONTRACT_ROWS, ("StartEffDate", "EndEffDate", "ExportDate"))}) u
+"""
+
+DEDUPE_KEEP_FIRST_SQL = R.SURVIVORS
+
+NUMBER_ROWS_SQL = f"""
+SELECT workbook_id, row_no, row_number() OVER (ORDER BY workbook_id, row_no) AS row_id
+FROM ({R.SURVIVORS}) s
+"""
+
+ASSIGN_BATCHES_SQL = f"""
+SELECT workbook_id, row_no, row_id, (row_id - 1) // 712 AS batch_id
+FROM (SELECT workbook_id, row_no, row_number() OVER (PARTITION BY workbook_id ORDER BY row_no) AS row_id
+      FROM ({R.SURVIVORS}) s) n
+"""
+
+WORKBOOK_RUN_SUMMARY_SQL = f"""
+WITH cc AS ({CONTRACT_CHECK_SQL}),
+r AS (SELECT workbook_id, count(*) AS n FROM ({R.CONTRACT_ROWS}) x GROUP BY workbook_id),
+s AS (SELECT workbook_id, count(*) AS n FROM ({R.SURVIVORS}) x GROUP BY workbook_id),
+j AS (SELECT cc.workbook_id, cc.ok,
+             CASE WHEN cc.ok THEN coalesce(r.n, 0) ELSE 0 END AS rows_read,
+             CASE WHEN cc.ok THEN coalesce(s.n, 0) ELSE 0 END AS rows_written
+      FROM cc LEFT JOIN r USING (workbook_id) LEFT JOIN s USING (workbook_id))
+SELECT workbook_id, ok, rows_read, rows_written, rows_read - rows_written AS duplicates,
+       CAST(ceil(rows_written / 712.0) AS BIGINT) AS batches
+FROM j
+"""
