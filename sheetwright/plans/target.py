@@ -32,6 +32,7 @@ from sheetwright.operators.export import insert_statements, typed_tuple
 from sheetwright.operators.numbering import assign_batches, dense_number
 from sheetwright.plans import reference_sql as R
 from sheetwright.plans import worksheets as wsq
+from sheetwright.session import materialize
 from sheetwright.sources.tables import load
 
 ROW_KEY = ("workbook_id", "row_no")
@@ -68,7 +69,7 @@ def new_rows(sheet_rows: DataFrame, target: DataFrame) -> DataFrame:
 
 def with_new_row_ids(rows: DataFrame, base: int) -> DataFrame:
     """Give rows RowIds ``base + k``, k = 1..m in ``(workbook_id, row_no)`` order."""
-    numbered = dense_number(rows, order=list(ROW_KEY), out="_k")
+    numbered = dense_number(materialize(rows), order=list(ROW_KEY), out="_k")
     return numbered.select((F.col("_k") + F.lit(base)).cast("long").alias(ROW_ID), *CONTRACT_COLUMNS)
 
 

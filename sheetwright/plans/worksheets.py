@@ -40,6 +40,7 @@ from sheetwright.operators.export import cell_tuple, insert_statements, values_s
 from sheetwright.operators.numbering import assign_batches, batch_count, dense_number
 from sheetwright.plans import reference_sql as R
 from sheetwright.sources import worksheets as ws
+from sheetwright.session import materialize
 from sheetwright.sources.tables import load
 
 KEY = ("workbook_id", "row_no")
@@ -94,14 +95,30 @@ def survivors(rows: DataFrame) -> DataFrame:
 
 
 def survivors_across(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Keep-first over several workbooks of a group, in ``(workbook_id, row_no)`` order."""
-    return keep_first(rows, [*group, *CONTRACT_COLUMNS], ["workbook_id", "row_no"])
+    """Keep-first over several workbooks of a group, in ``(workbook_id, row_no)`` order.
+
+    First each workbook keeps its earliest copy, then each group keeps the copy of its lowest
+    workbook; both steps are hash aggregates over fixed-width values.
+    """
+    per_book = keep_first(rows, [*group, "workbook_id", *CONTRACT_COLUMNS], ["row_no"])
+    return per_book.groupBy(*group, *CONTRACT_COLUMNS).agg(
+        F.min("workbook_id").alias("workbook_id"), F.min_by("row_no", "workbook_id").alias("row_no")
+    )
+
+
+def rendered_survivors(kept: DataFrame) -> DataFrame:
+    """Deduplicated rows with their tuples, written once to the checkpoint folder.
+
+    Numbering and framing read these rows several times; reading the written copy avoids
+    repeating the deduplication shuffle, and a lost executor re-reads it instead of recomputing.
+    """
+    return materialize(with_tuple(kept))
 
 
 def workbook_batches(rows: DataFrame, size: int = DEFAULT_BATCH_SIZE, table: str = DEFAULT_TABLE) -> DataFrame:
     """Deduplicated rows of each workbook as INSERT statements of at most ``size`` tuples."""
     check_batch_size(size, MAX_VALUES_ROWS)
-    numbered = dense_number(with_tuple(survivors(rows)), order=["row_no"], group=["workbook_id"])
+    numbered = dense_number(rendered_survivors(survivors(rows)), order=["row_no"], group=["workbook_id"])
     batched = assign_batches(numbered, size)
     return insert_statements(batched, ["workbook_id"], table=table)
 
@@ -201,13 +218,13 @@ def dedupe_after_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense position 1..n of the deduplicated rows over all workbooks, in source order."""
-    kept = survivors(read_workbooks(spark, data_dir)).select(*KEY)
+    kept = materialize(survivors(read_workbooks(spark, data_dir)).select(*KEY))
     return dense_number(kept, order=["workbook_id", "row_no"]).select(*KEY, "row_id")
 
 
 def assign_batches_query(spark: SparkSession, data_dir: str, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Per workbook, position of each deduplicated row and its batch of ``size``."""
-    kept = survivors(read_workbooks(spark, data_dir)).select(*KEY)
+    kept = materialize(survivors(read_workbooks(spark, data_dir)).select(*KEY))
     numbered = dense_number(kept, order=["row_no"], group=["workbook_id"])
     return assign_batches(numbered, size).select(*KEY, "row_id", "batch_id")
 
@@ -250,7 +267,7 @@ def approx_distinct_codes_per_item(spark: SparkSession, data_dir: str) -> DataFr
 def workbook_values_scripts(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE) -> DataFrame:
     """Per workbook, one numbered SELECT ... INTO ... FROM (VALUES ...) script as lines."""
     rows = accepted_rows(load(spark, data_dir, "workbooks"), _sheet_rows(spark, data_dir))
-    numbered = dense_number(with_tuple(survivors(rows)), order=["row_no"], group=["workbook_id"])
+    numbered = dense_number(rendered_survivors(survivors(rows)), order=["row_no"], group=["workbook_id"])
     return values_script(numbered, ["workbook_id"], table=table)
 
 
@@ -258,7 +275,7 @@ def combined_values_script(spark: SparkSession, data_dir: str, table: str = DEFA
     """All workbooks' rows as one deduplicated, numbered VALUES script."""
     rows = accepted_rows(load(spark, data_dir, "workbooks"), _sheet_rows(spark, data_dir))
     kept = survivors_across(rows, [])
-    numbered = dense_number(with_tuple(kept), order=["workbook_id", "row_no"])
+    numbered = dense_number(rendered_survivors(kept), order=["workbook_id", "row_no"])
     return values_script(numbered, [], table=table)
 
 
@@ -275,7 +292,7 @@ def work_item_insert_batches(spark: SparkSession, data_dir: str, size: int = DEF
     check_batch_size(size, MAX_VALUES_ROWS)
     kept = survivors_across(_item_rows(spark, data_dir), ["work_item_id"])
     numbered = dense_number(
-        with_tuple(kept),
+        rendered_survivors(kept),
         order=["workbook_id", "row_no"],
         group=["work_item_id"],
     )

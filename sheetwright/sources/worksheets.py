@@ -29,9 +29,12 @@ def data_sheet_rows(sheet_rows: DataFrame, sheet: str = DATA_SHEET) -> DataFrame
     return sheet_rows.filter(F.col("sheet_name") == F.lit(sheet))
 
 
-def header_names(cells: Column) -> Column:
-    """Trimmed header name per position; null for an empty or non-text header cell."""
-    return F.transform(cells, lambda c: F.when(c.getField("kind") == "text", trim_ws(c.getField("text"))))
+def header_names(kinds: Column, texts: Column) -> Column:
+    """Trimmed header name per position; null for an empty or non-text header cell.
+
+    Takes the cells' ``kind`` and ``text`` arrays, so the scan reads only those two fields.
+    """
+    return F.transform(texts, lambda t, i: F.when(F.get(kinds, i) == "text", trim_ws(t)))
 
 
 def header_cells(sheet_rows: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
@@ -52,7 +55,7 @@ def header_cells(sheet_rows: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
                 ),
             )
         ).alias("pos", "cell"),
-        header_names(F.col("cells")).alias("names"),
+        header_names(F.col("cells.kind"), F.col("cells.text")).alias("names"),
     )
     name = F.col("cell.name")
     return cells.select(
@@ -77,7 +80,7 @@ def header_bindings(sheet_rows: DataFrame, columns: tuple[str, ...] = CONTRACT_C
     ``repeated`` (contract names in contract order), ``ok``.
     """
     header = data_sheet_rows(sheet_rows, sheet).filter(F.col("row_no") == 1)
-    names = header_names(F.col("cells"))
+    names = header_names(F.col("cells.kind"), F.col("cells.text"))
     counts = {c: _name_count(F.col("names"), c) for c in columns}
     missing = F.filter(F.array(*[F.when(counts[c] == 0, F.lit(c)) for c in columns]), lambda x: x.isNotNull())
     repeated = F.filter(F.array(*[F.when(counts[c] > 1, F.lit(c)) for c in columns]), lambda x: x.isNotNull())
@@ -93,13 +96,17 @@ def header_bindings(sheet_rows: DataFrame, columns: tuple[str, ...] = CONTRACT_C
     )
 
 
-def _row_is_blank(cells: Column) -> Column:
-    return ~F.exists(cells, lambda c: c.isNotNull())
+def _row_has_cell(kinds: Column) -> Column:
+    """A row holds a cell when some element has a kind; an empty cell is a null element."""
+    return F.exists(kinds, lambda k: k.isNotNull())
 
 
 def last_filled_rows(sheet_rows: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
-    """Per workbook, the largest row number below the header that has a non-null cell."""
-    rows = data_sheet_rows(sheet_rows, sheet).filter((F.col("row_no") > 1) & ~_row_is_blank(F.col("cells")))
+    """Per workbook, the largest row number below the header that has a non-null cell.
+
+    Only the cells' ``kind`` field is read.
+    """
+    rows = data_sheet_rows(sheet_rows, sheet).filter((F.col("row_no") > 1) & _row_has_cell(F.col("cells.kind")))
     return rows.groupBy("workbook_id").agg(F.max("row_no").alias("last_row"))
 
 
