@@ -20,7 +20,6 @@ from sheetwright.contract import (
     DEFAULT_NA_TOKENS,
     DEFAULT_TABLE,
     MAX_VALUES_ROWS,
-    TEXT_COLUMNS,
     check_batch_size,
 )
 from sheetwright.functions.cells import (

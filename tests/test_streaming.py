@@ -1,8 +1,6 @@
 import os
 import random
 
-from pyspark.sql import functions as F
-
 from sheet_fixtures import HEADER, SHEET_ROWS, data_row, header_row, sample, sheet_rows, workbooks
 from sheetwright.plans import rows_files as R, target as Q, worksheets as W
 from sheetwright.streaming.new_rows import stream_new_rows

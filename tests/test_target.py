@@ -1,9 +1,7 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
-from sheet_fixtures import HEADER, data_row, header_row, sample, sheet_rows, workbooks
+from sheet_fixtures import HEADER, data_row, header_row, sample, sheet_rows
 from sheetwright.plans import jobs, target as Q
 
 OPEN = dt.datetime(9999, 12, 31, 23, 59, 59)

@@ -1,10 +1,5 @@
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from sheet_fixtures import HEADER, data_row, header_row, sample, sheet_rows, text, workbooks
 from sheetwright.contract import CONTRACT_COLUMNS
-from sheetwright.operators.export import cell_tuple
 from sheetwright.plans import worksheets as W
 from sheetwright.sources import worksheets as ws
 
