@@ -1,7 +1,8 @@
 """Joining many rows to a per-key lookup table without a hot key landing in one task.
 
 A lookup table with one row per key (a workbook's header binding, a work item's settings) is
-broadcast only after counting it: at most ``limit_rows`` rows. Beyond that, the big side is
+written once to the checkpoint folder and broadcast only after counting it: at most
+``limit_rows`` rows. Beyond that, the big side is
 split into order-preserving buckets of its rows and the lookup rows are copied once per bucket
 of their key, so the join key ``(key, bucket)`` holds a bounded number of big-side rows however
 skewed ``key`` is. Neither path shuffles the big side on ``key`` alone, so later aggregations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetwright.session import materialize
+
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
@@ -23,7 +26,7 @@ def bind_lookup(big: DataFrame, lookup: DataFrame, key: str, bucket: Column,
     ``bucket`` is a non-negative long computed from ``big`` rows that splits a key's rows into
     bounded groups, such as ``row_no div 65536``.
     """
-    lookup = lookup.cache()
+    lookup = materialize(lookup)
     if lookup.count() <= limit_rows:
         return big.join(F.broadcast(lookup), key)
     tops = big.select(key, bucket.alias("_bucket")).groupBy(key).agg(F.max("_bucket").alias("_top"))
