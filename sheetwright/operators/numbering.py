@@ -5,7 +5,9 @@ sends every row to one task. Instead, rows are placed in order-preserving bucket
 ``(workbook_id, row_no div 65536)``). The bucket counts form a small summary table; a running
 sum over that summary gives each bucket its offset, and a window partitioned by bucket numbers
 the rows inside it. No task ever holds more than one bucket of rows, however skewed the groups.
-The only unpartitioned step runs over the bucket summary, which has one row per bucket.
+Numbering across the whole table needs a running sum over the whole summary: it is one
+window when the summary is counted small, and otherwise the summary is range-partitioned and
+each range adds the totals of the ranges before it.
 """
 
 from __future__ import annotations
@@ -16,8 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetwright.contract import check_batch_size
+from sheetwright.session import materialize
 
 DEFAULT_BUCKET_ROWS = 1 << 16
+# Largest bucket summary whose running sum is taken by one task.
+SINGLE_TASK_SUMMARY_ROWS = 1_000_000
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -33,6 +38,7 @@ def dense_number(
     out: str = "row_id",
     start: int = 1,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    summary_rows: int = SINGLE_TASK_SUMMARY_ROWS,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row within ``group`` in ``order``.
 
@@ -50,10 +56,13 @@ def dense_number(
     keyed = df.withColumns({n: b for n, b in zip(names, buckets)}).withColumn("_weight", w.cast("long"))
 
     summary = keyed.groupBy(*group, *names).agg(F.sum("_weight").alias("_bucket_weight"))
-    before = Window.partitionBy(*group).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.select(
-        *group, *names, F.coalesce(F.sum("_bucket_weight").over(before), F.lit(0)).alias("_offset")
-    )
+    if group:
+        before = Window.partitionBy(*group).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = summary.select(
+            *group, *names, F.coalesce(F.sum("_bucket_weight").over(before), F.lit(0)).alias("_offset")
+        )
+    else:
+        offsets = global_offsets(summary, names, summary_rows)
 
     inside = Window.partitionBy(*group, *names).orderBy(*order_cols)
     earlier = F.coalesce(F.sum("_weight").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -63,6 +72,33 @@ def dense_number(
     return numbered.drop(*names, "_weight", "_offset")
 
 
+def global_offsets(summary: DataFrame, names: list[str], summary_rows: int = SINGLE_TASK_SUMMARY_ROWS) -> DataFrame:
+    """Exclusive running sum of ``_bucket_weight`` over the whole summary in ``names`` order.
+
+    A summary of at most ``summary_rows`` rows (counted) is summed by one window. A larger one
+    is range-partitioned on ``names`` and written once, which fixes each bucket's range; each
+    range is summed on its own, and the per-range totals, one row per range, are summed and
+    broadcast back.
+    """
+    summary = materialize(summary)
+    n = summary.count()
+    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    if n <= summary_rows:
+        return summary.select(*names, F.coalesce(F.sum("_bucket_weight").over(before), F.lit(0)).alias("_offset"))
+    ranges = -(-n // summary_rows) * 4
+    ranged = materialize(
+        summary.repartitionByRange(ranges, *names).withColumn("_range", F.spark_partition_id())
+    )
+    inside = Window.partitionBy("_range").orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum("_bucket_weight").over(inside), F.lit(0)))
+    totals = ranged.groupBy("_range").agg(F.sum("_bucket_weight").alias("_total"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    return local.join(F.broadcast(starts), "_range").select(
+        *names, (F.col("_start") + F.col("_local")).alias("_offset")
+    )
+
+
 def assign_batches(numbered: DataFrame, size: int, row_id: str = "row_id", out: str = "batch_id",
                    upper: int | None = None) -> DataFrame:
     """``batch_id = (row_id - 1) div size``: consecutive groups of ``size``, numbered from 0."""

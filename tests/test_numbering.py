@@ -59,3 +59,16 @@ def test_batch_size_is_checked(spark):
             assign_batches(df, bad)
     with pytest.raises(ValueError):
         assign_batches(df, 1001, upper=1000)
+
+
+def test_large_summaries_use_range_partitions(spark):
+    df = spark.createDataFrame(_rows(12, seed=9), "g long, no long, w int")
+    brute = df.withColumn("expected", F.row_number().over(Window.orderBy("g", "no")))
+    got = dense_number(df.repartition(6), order=["g", "no"], bucket_rows=2, summary_rows=5)
+    assert got.join(brute, ["g", "no"]).filter(F.col("row_id") != F.col("expected")).count() == 0
+    weighted = dense_number(df, order=["g", "no"], weight=F.col("w"), out="first", bucket_rows=3, summary_rows=4)
+    rows = sorted((r.g, r.no, r.w, r.first) for r in weighted.collect())
+    running = 1
+    for _, _, w, first in rows:
+        assert first == running
+        running += w
