@@ -69,3 +69,19 @@ def test_scripts_keep_line_order(spark, scratch):
     parts = sorted(glob.glob(os.path.join(out, "file_id=1", "part-*")))
     text = "".join(open(p, encoding="utf-8").read() for p in parts)
     assert text == "".join(f"line {i}\n" for i in range(1, 500))
+
+
+def test_split_line_reader_numbers_lines_in_order(spark, scratch):
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder)
+    for name, n in (("a.sql", 3000), ("b.sql", 7)):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(f"{name} line {i}" for i in range(1, n + 1)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = R.read_row_lines(spark, folder, whole_files=False).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name, n in (("a.sql", 3000), ("b.sql", 7)):
+        got = sorted((r.line_no, r.line) for r in lines if r.path.endswith(name))
+        assert got == [(i, f"{name} line {i}") for i in range(1, n + 1)]
