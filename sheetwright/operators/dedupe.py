@@ -25,10 +25,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     first = F.min(F.struct(*order)).alias("_first")
     out = df.groupBy(*keys).agg(first)
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order])
-
-
-def keep_first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """As :func:`keep_first`, also carrying ``carry`` columns of the surviving row."""
-    first = F.min(F.struct(*order, *carry)).alias("_first")
-    out = df.groupBy(*keys).agg(first)
-    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [*order, *carry]])

@@ -1,16 +1,15 @@
 """Session settings the jobs are designed for, and the shared checkpoint folder.
 
-Joins against per-workbook or per-item tables are left to adaptive execution: the static,
-estimate-based broadcast is switched off, and a side is broadcast only after its shuffle output
-has been measured below ``spark.sql.adaptive.autoBroadcastJoinThreshold``. Otherwise the join
+Data rows meet their per-workbook lookup tables through a counted broadcast
+(:mod:`sheetwright.operators.joins`). Other joins are left to adaptive execution: the static,
+estimate-based broadcast is switched off, a side is broadcast only after its shuffle output has
+been measured below ``spark.sql.adaptive.autoBroadcastJoinThreshold``, and otherwise the join
 stays a sort-merge join whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -27,7 +26,7 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "sheetwright",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with :data:`RECOMMENDED_CONF` applied on top of ``extra``."""
+    """A session with :data:`RECOMMENDED_CONF`; entries in ``extra`` override or add to it."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -64,8 +63,3 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def fresh_folder(root: str, prefix: str) -> str:
-    """A new, unused folder path under ``root`` for one run's output."""
-    return os.path.join(root, f"{prefix}-{uuid.uuid4().hex}")
