@@ -38,8 +38,8 @@ from sheetwright.operators.dedupe import keep_first
 from sheetwright.operators.export import cell_tuple, insert_statements, values_script
 from sheetwright.operators.numbering import assign_batches, batch_count, dense_number
 from sheetwright.plans import reference_sql as R
-from sheetwright.sources import worksheets as ws
 from sheetwright.session import materialize
+from sheetwright.sources import worksheets as ws
 from sheetwright.sources.tables import load
 
 KEY = ("workbook_id", "row_no")
@@ -111,7 +111,8 @@ def rendered_survivors(kept: DataFrame) -> DataFrame:
     Numbering and framing read these rows several times; reading the written copy avoids
     repeating the deduplication shuffle, and a lost executor re-reads it instead of recomputing.
     """
-    return materialize(with_tuple(kept))
+    keys = [c for c in kept.columns if c not in CONTRACT_COLUMNS]
+    return materialize(with_tuple(kept).select(*keys, "tuple"))
 
 
 def workbook_batches(rows: DataFrame, size: int = DEFAULT_BATCH_SIZE, table: str = DEFAULT_TABLE) -> DataFrame:
