@@ -121,7 +121,7 @@ def stale_files(fragments: DataFrame) -> DataFrame:
     """
     files = fragments.filter((F.col("entry_type") == "file") & F.col("name").rlike(_BATCH_NAME)).select(
         "fragment_id", "folder", "name", "modified_at",
-        F.regexp_extract("name", _BATCH_NAME, 1).cast("decimal(38,0)").alias("batch_no"),
+        F.regexp_extract("name", _BATCH_NAME, 1).try_cast("decimal(38,0)").alias("batch_no"),
         F.coalesce(F.length("content"), F.lit(0)).alias("_len"),
     )
     starts = files.filter(F.col("batch_no") == 0).groupBy("folder").agg(F.min("modified_at").alias("_run_start"))
