@@ -126,3 +126,19 @@ def test_results_do_not_depend_on_partitioning(spark):
         got = sorted(W.workbook_batches(W.accepted_rows(books, rows.repartition(parts)), size=6).collect())
         expected = expected or got
         assert got == expected
+
+
+def test_salted_binding_matches_broadcast(spark):
+    # One workbook holds most rows; a bucket of 4 rows forces many buckets for it.
+    rows = sheet_rows(spark, _workbook(60, wid=1, repeat_every=4) + _workbook(5, wid=2) + [(2, "InsertData", 9, [])])
+    import sheetwright.sources.worksheets as source
+
+    before = source.ROW_BUCKET
+    source.ROW_BUCKET = 4
+    try:
+        salted = source.read_workbooks(rows, broadcast_rows=0)
+        plan_rows = sorted(salted.collect(), key=repr)
+    finally:
+        source.ROW_BUCKET = before
+    assert plan_rows == sorted(source.read_workbooks(rows).collect(), key=repr)
+    assert len(plan_rows) == 65
