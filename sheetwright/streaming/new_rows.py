@@ -4,8 +4,9 @@ The guard is the target as it stood when the stream began; it is copied first, s
 do not move it. Each micro-batch lands its rows and, for the workbooks it touched, works out
 the keep-first survivors whose business key the guard lacks. A survivor is identified by its
 workbook and its ten raw cells, so it is added once however its rows arrive; added rows are
-appended with RowIds that continue after everything added before, and are never rewritten.
-The final target is the guard plus every added row.
+appended with RowIds that continue after everything added before (a one-row count per
+micro-batch keeps that running total), and are never rewritten. The final target is the guard
+plus every added row.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from sheetwright.contract import CONTRACT_COLUMNS, DATA_SHEET, DATE_COLUMNS, ROW
 from sheetwright.operators.numbering import dense_number
 from sheetwright.plans import target as tq
 from sheetwright.plans import worksheets as wsq
+from sheetwright.session import materialize
 from sheetwright.sources.tables import load
 from sheetwright.streaming.epochs import path_exists, read_epochs, run_to_end, stream_root, table_stream, write_epoch
 
@@ -32,6 +34,9 @@ ADDED_SCHEMA = T.StructType(
 )
 
 
+COUNT_SCHEMA = T.StructType([T.StructField("n", T.LongType())])
+
+
 def _survivor_identity() -> F.Column:
     return F.sha2(F.to_json(F.struct(*CONTRACT_COLUMNS)), 256)
 
@@ -39,7 +44,7 @@ def _survivor_identity() -> F.Column:
 def stream_new_rows(spark: SparkSession, sheet_rows: DataFrame, target: DataFrame, root: str) -> DataFrame:
     """Run the stream of ``sheet_rows`` to its end under ``root``; return the final target."""
     guard_path, landing, added_root = f"{root}/guard", f"{root}/landing", f"{root}/added"
-    checkpoint = f"{root}/checkpoint"
+    counts_root, checkpoint = f"{root}/counts", f"{root}/checkpoint"
     if not path_exists(spark, f"{guard_path}/_SUCCESS"):
         target.select(*tq.TARGET_COLUMNS).write.mode("errorifexists").parquet(guard_path)
     guard = spark.read.parquet(guard_path)
@@ -55,14 +60,15 @@ def stream_new_rows(spark: SparkSession, sheet_rows: DataFrame, target: DataFram
         clean = wsq.cleansed(kept, carry=["_identity"])
         keys = tq.target_keys(guard)
         fresh = clean.join(keys, tq.key_match(clean, keys), "left_anti")
-        before = read_epochs(spark, added_root, ADDED_SCHEMA, upto=epoch - 1)
+        before = read_epochs(spark, added_root, ADDED_SCHEMA, upto=epoch - 1).join(touched, "workbook_id", "left_semi")
         fresh = fresh.join(before.select("workbook_id", "_identity"), ["workbook_id", "_identity"], "left_anti")
-        offset = base + before.count()
-        numbered = dense_number(fresh, order=["workbook_id", "row_no"], out="_k")
+        offset = base + (read_epochs(spark, counts_root, COUNT_SCHEMA, upto=epoch - 1).agg(F.sum("n")).first()[0] or 0)
+        numbered = materialize(dense_number(fresh, order=["workbook_id", "row_no"], out="_k"))
         out = numbered.select(
             (F.col("_k") + F.lit(offset)).cast("long").alias(ROW_ID), *CONTRACT_COLUMNS, "workbook_id", "_identity"
         )
         write_epoch(out, added_root, epoch)
+        write_epoch(spark.createDataFrame([(numbered.count(),)], COUNT_SCHEMA), counts_root, epoch)
 
     run_to_end(sheet_rows, handle, checkpoint)
     added = read_epochs(spark, added_root, ADDED_SCHEMA)
