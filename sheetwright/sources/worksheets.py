@@ -3,9 +3,9 @@
 Input is one row per decoded worksheet row, ``(workbook_id, sheet_name, row_no, cells)``, with
 ``cells`` an array of cell structs by column position. Row 1 of a data sheet is its header.
 
-Plan shape: the header rows and the last non-blank row of every workbook are reduced to one
-small binding row per workbook (a partial + final aggregate, so a workbook holding a large
-share of all rows never lands in one task). The data rows are then joined to that binding with
+Plan shape: one aggregate over the cells' ``kind`` and ``text`` fields reduces every workbook
+to one small binding row, its header and its last filled row (a partial + final aggregate, so a
+workbook holding a large share of all rows never lands in one task). The data rows are then joined to that binding with
 :func:`sheetwright.operators.joins.bind_lookup`: broadcast when the binding table is counted
 small, else split by row-number bucket. The data rows are never shuffled on ``workbook_id``
 alone, so deduplication later shuffles on the full row and a hot workbook spreads over tasks.
@@ -72,28 +72,30 @@ def _name_count(names: Column, name: str) -> Column:
     return F.size(F.filter(names, lambda x: x == F.lit(name)))
 
 
-def header_bindings(sheet_rows: DataFrame, columns: tuple[str, ...] = CONTRACT_COLUMNS,
-                    sheet: str = DATA_SHEET) -> DataFrame:
-    """One row per workbook with a header: where each contract column sits, and what is wrong.
+def bind_names(named: DataFrame, columns: tuple[str, ...] = CONTRACT_COLUMNS) -> DataFrame:
+    """Positions of the contract columns in each workbook's trimmed header ``names``.
 
-    Columns: ``workbook_id``, ``pos_<name>`` (1-based, 0 when absent), ``missing`` and
-    ``repeated`` (contract names in contract order), ``ok``.
+    Adds ``pos_<name>`` (1-based, 0 when absent), ``missing`` and ``repeated`` (contract names
+    in contract order) and ``ok``.
     """
-    header = data_sheet_rows(sheet_rows, sheet).filter(F.col("row_no") == 1)
-    names = header_names(F.col("cells.kind"), F.col("cells.text"))
     counts = {c: _name_count(F.col("names"), c) for c in columns}
     missing = F.filter(F.array(*[F.when(counts[c] == 0, F.lit(c)) for c in columns]), lambda x: x.isNotNull())
     repeated = F.filter(F.array(*[F.when(counts[c] > 1, F.lit(c)) for c in columns]), lambda x: x.isNotNull())
-    return (
-        header.select("workbook_id", names.alias("names"))
-        .select(
-            "workbook_id",
-            *[F.array_position("names", F.lit(c)).cast("int").alias(f"pos_{c}") for c in columns],
-            missing.alias("missing"),
-            repeated.alias("repeated"),
-        )
-        .withColumn("ok", (F.size("missing") == 0) & (F.size("repeated") == 0))
-    )
+    keep = [c for c in named.columns if c != "names"]
+    return named.select(
+        *keep,
+        *[F.array_position("names", F.lit(c)).cast("int").alias(f"pos_{c}") for c in columns],
+        missing.alias("missing"),
+        repeated.alias("repeated"),
+    ).withColumn("ok", (F.size("missing") == 0) & (F.size("repeated") == 0))
+
+
+def header_bindings(sheet_rows: DataFrame, columns: tuple[str, ...] = CONTRACT_COLUMNS,
+                    sheet: str = DATA_SHEET) -> DataFrame:
+    """One row per workbook with a header: where each contract column sits, and what is wrong."""
+    header = data_sheet_rows(sheet_rows, sheet).filter(F.col("row_no") == 1)
+    named = header.select("workbook_id", header_names(F.col("cells.kind"), F.col("cells.text")).alias("names"))
+    return bind_names(named, columns)
 
 
 def _row_has_cell(kinds: Column) -> Column:
@@ -101,15 +103,6 @@ def _row_has_cell(kinds: Column) -> Column:
     return F.exists(kinds, lambda k: k.isNotNull())
 
 
-def last_filled_rows(sheet_rows: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
-    """Per workbook, the largest row number below the header that has a non-null cell.
-
-    Only the cells' ``kind`` field is read.
-    """
-    rows = data_sheet_rows(sheet_rows, sheet).filter((F.col("row_no") > 1) & _row_has_cell(F.col("cells.kind")))
-    return rows.groupBy("workbook_id").agg(F.max("row_no").alias("last_row"))
-
-
 def read_workbooks(sheet_rows: DataFrame, columns: tuple[str, ...] = CONTRACT_COLUMNS,
                    sheet: str = DATA_SHEET, workbooks: DataFrame | None = None,
                    carry: tuple[str, ...] = (), require_listed: bool = False,
@@ -123,13 +116,23 @@ def read_workbooks(sheet_rows: DataFrame, columns: tuple[str, ...] = CONTRACT_CO
     With ``workbooks``, only workbooks in it are read, ``carry`` columns of it are added to each
     row, and with ``require_listed`` a workbook must also list the data sheet by name.
     """
-    bindings = header_bindings(sheet_rows, columns, sheet).filter("ok").drop("missing", "repeated", "ok")
+    rows = data_sheet_rows(sheet_rows, sheet)
+    # One pass over the kind and text fields gives each workbook's header and last filled row.
+    names = header_names(F.col("cells.kind"), F.col("cells.text"))
+    filled = (F.col("row_no") > 1) & _row_has_cell(F.col("cells.kind"))
+    summary = rows.groupBy("workbook_id").agg(
+        F.collect_list(F.when(F.col("row_no") == 1, names)).alias("_headers"),
+        F.max(F.when(filled, F.col("row_no"))).alias("last_row"),
+    )
+    named = summary.filter((F.size("_headers") > 0) & F.col("last_row").isNotNull()).select(
+        "workbook_id", F.get(F.col("_headers"), 0).alias("names"), "last_row"
+    )
+    binding = bind_names(named, columns).filter("ok").drop("missing", "repeated", "ok")
     if workbooks is not None:
         books = workbooks
         if require_listed:
             books = books.filter(F.array_contains("sheet_names", F.lit(sheet)))
-        bindings = bindings.join(books.select("workbook_id", *carry), "workbook_id")
-    binding = bindings.join(last_filled_rows(sheet_rows, sheet), "workbook_id")
+        binding = binding.join(books.select("workbook_id", *carry), "workbook_id")
     data = spread(data_sheet_rows(sheet_rows, sheet).filter(F.col("row_no") > 1))
     bucket = F.floor(F.col("row_no") / F.lit(ROW_BUCKET))
     joined = bind_lookup(data, binding, "workbook_id", bucket, broadcast_rows)

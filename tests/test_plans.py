@@ -13,7 +13,7 @@ from sheetwright.sources.tables import load
 def plan(df):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain("formatted")
     return out.getvalue()
 
 
@@ -26,9 +26,10 @@ def test_flagship_plan(spark, data_root):
     assert "EqualTo(sheet_name,InsertData)" in binding
 
 
-def test_blank_row_scan_reads_only_kinds(spark, data_root):
-    text = plan(ws.last_filled_rows(load(spark, os.path.join(data_root, "sf0.001"), "sheet_rows")))
-    assert "cells:array<struct<kind:string>>" in text
+def test_header_scan_reads_only_kind_and_text(spark, data_root):
+    sheet_rows = load(spark, os.path.join(data_root, "sf0.001"), "sheet_rows")
+    text = plan(ws.header_bindings(sheet_rows))
+    assert "cells:array<struct<kind:string,text:string>>" in text
 
 
 def test_key_guard_reads_only_key_columns(spark, data_root):
