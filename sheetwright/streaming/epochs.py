@@ -42,15 +42,41 @@ def committed_attempts(spark: SparkSession, root: str, epoch: int) -> list[str]:
     return sorted(out)
 
 
-def write_epoch(df: DataFrame, root: str, epoch: int) -> bool:
+KEY_BUCKETS = 256
+
+
+def key_bucket(key: str) -> F.Column:
+    """A stable hash bucket of a key column, for landing tables read back by key."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def write_epoch(df: DataFrame, root: str, epoch: int, partition_by: str | None = None) -> bool:
     """Write one epoch's rows unless a committed attempt exists; True when written."""
     spark = df.sparkSession
     if committed_attempts(spark, root, epoch):
         return False
-    df.write.mode("errorifexists").parquet(f"{root}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{root}/epoch={epoch}/attempt={uuid.uuid4().hex}")
     return True
 
 
+def read_landed(spark: SparkSession, root: str, schema: T.StructType, key: str, touched: DataFrame,
+                upto: int) -> DataFrame:
+    """Rows landed up to epoch ``upto`` for the ``touched`` keys.
+
+    Landing tables are partitioned by :func:`key_bucket`; only the buckets of the touched keys
+    (at most ``KEY_BUCKETS`` numbers) are listed and read.
+    """
+    buckets = [r[0] for r in touched.select(key_bucket(key)).distinct().collect()]
+    if not buckets:
+        return spark.createDataFrame([], schema)
+    full = T.StructType([*schema.fields, T.StructField("_key_bucket", T.IntegerType())])
+    landed = read_epochs(spark, root, full, upto=upto).filter(F.col("_key_bucket").isin(buckets))
+    return landed.join(touched, key, "left_semi").drop("_key_bucket", "epoch")
+
+
 def read_epochs(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
     """All committed epochs (up to ``upto``), one attempt per epoch, with an ``epoch`` column."""
     full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])

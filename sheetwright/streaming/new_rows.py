@@ -21,7 +21,16 @@ from sheetwright.plans import target as tq
 from sheetwright.plans import worksheets as wsq
 from sheetwright.session import materialize
 from sheetwright.sources.tables import load
-from sheetwright.streaming.epochs import path_exists, read_epochs, run_to_end, stream_root, table_stream, write_epoch
+from sheetwright.streaming.epochs import (
+    key_bucket,
+    path_exists,
+    read_epochs,
+    read_landed,
+    run_to_end,
+    stream_root,
+    table_stream,
+    write_epoch,
+)
 
 
 ADDED_SCHEMA = T.StructType(
@@ -53,9 +62,9 @@ def stream_new_rows(spark: SparkSession, sheet_rows: DataFrame, target: DataFram
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.filter(F.col("sheet_name") == F.lit(DATA_SHEET))
-        write_epoch(rows, landing, epoch)
+        write_epoch(rows.withColumn("_key_bucket", key_bucket("workbook_id")), landing, epoch, "_key_bucket")
         touched = rows.select("workbook_id").distinct()
-        landed = read_epochs(spark, landing, schema, upto=epoch).drop("epoch").join(touched, "workbook_id", "left_semi")
+        landed = read_landed(spark, landing, schema, "workbook_id", touched, epoch)
         kept = wsq.survivors(wsq.contract_rows(landed)).withColumn("_identity", _survivor_identity())
         clean = wsq.cleansed(kept, carry=["_identity"])
         keys = tq.target_keys(guard)

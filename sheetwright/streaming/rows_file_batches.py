@@ -13,7 +13,16 @@ from pyspark.sql import types as T
 
 from sheetwright.contract import DEFAULT_BATCH_SIZE, DEFAULT_TABLE, MAX_VALUES_ROWS, check_batch_size
 from sheetwright.plans.rows_files import rows_file_batches
-from sheetwright.streaming.epochs import latest_per_key, read_epochs, run_to_end, stream_root, table_stream, write_epoch
+from sheetwright.streaming.epochs import (
+    key_bucket,
+    latest_per_key,
+    read_epochs,
+    read_landed,
+    run_to_end,
+    stream_root,
+    table_stream,
+    write_epoch,
+)
 
 STATEMENT_SCHEMA = T.StructType(
     [
@@ -35,10 +44,10 @@ def stream_rows_file_batches(spark: SparkSession, lines: DataFrame, root: str,
     schema = lines.schema
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, landing, epoch)
+        write_epoch(batch.withColumn("_key_bucket", key_bucket("file_id")), landing, epoch, "_key_bucket")
         touched = batch.select("file_id").distinct()
         write_epoch(touched, touched_root, epoch)
-        landed = read_epochs(spark, landing, schema, upto=epoch).drop("epoch").join(touched, "file_id", "left_semi")
+        landed = read_landed(spark, landing, schema, "file_id", touched, epoch)
         write_epoch(rows_file_batches(landed, size, table), output, epoch)
 
     run_to_end(lines, handle, checkpoint)

@@ -18,7 +18,16 @@ from pyspark.sql import types as T
 from sheetwright.contract import DATA_SHEET, DEFAULT_BATCH_SIZE, DEFAULT_TABLE, MAX_VALUES_ROWS, check_batch_size
 from sheetwright.plans.worksheets import accepted_rows, workbook_batches
 from sheetwright.sources.tables import load
-from sheetwright.streaming.epochs import latest_per_key, read_epochs, run_to_end, stream_root, table_stream, write_epoch
+from sheetwright.streaming.epochs import (
+    key_bucket,
+    latest_per_key,
+    read_epochs,
+    read_landed,
+    run_to_end,
+    stream_root,
+    table_stream,
+    write_epoch,
+)
 
 STATEMENT_SCHEMA = T.StructType(
     [
@@ -45,10 +54,10 @@ def stream_workbook_batches(spark: SparkSession, sheet_rows: DataFrame, workbook
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.filter(F.col("sheet_name") == F.lit(DATA_SHEET))
-        write_epoch(rows, landing, epoch)
+        write_epoch(rows.withColumn("_key_bucket", key_bucket("workbook_id")), landing, epoch, "_key_bucket")
         touched = rows.select("workbook_id").distinct()
         write_epoch(touched, touched_root, epoch)
-        landed = read_epochs(spark, landing, schema, upto=epoch).drop("epoch").join(touched, "workbook_id", "left_semi")
+        landed = read_landed(spark, landing, schema, "workbook_id", touched, epoch)
         write_epoch(workbook_batches(accepted_rows(workbooks, landed), size, table), output, epoch)
 
     run_to_end(sheet_rows, handle, checkpoint)
