@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwright.contract import (
@@ -330,6 +330,35 @@ def resume_insert_batches(spark: SparkSession, data_dir: str, size: int = DEFAUL
     return workbook_insert_batches(spark, data_dir, size, table)
 
 
+def resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks sent more than once under the same file name, and whether their rows changed.
+
+    Sends are grouped by work item and file name and ordered by arrival. Each workbook's
+    deduplicated rows get an order-free fingerprint (their number and the sum of their tuples'
+    64-bit hashes, summed as decimals so it never overflows); ``changed`` compares it with the
+    previous send of the same name. The first send has ``changed`` null.
+    """
+    workbooks = load(spark, data_dir, "workbooks")
+    kept = survivors(accepted_rows(workbooks, _sheet_rows(spark, data_dir)))
+    prints = with_tuple(kept).groupBy("workbook_id").agg(
+        F.count("*").alias("rows"),
+        F.sum(F.xxhash64("tuple").cast("decimal(38,0)")).alias("_print"),
+    )
+    books = workbooks.select("workbook_id", "work_item_id", "file_name", "received_at")
+    sends = books.join(prints, "workbook_id", "left").fillna(0, subset=["rows"])
+    same_name = Window.partitionBy("work_item_id", "file_name")
+    ordered = same_name.orderBy("received_at", "workbook_id")
+    marked = (
+        sends.withColumn("sends", F.count("*").over(same_name))
+        .withColumn("send", F.row_number().over(ordered))
+        .withColumn("_before", F.lag(F.struct("rows", "_print")).over(ordered))
+    )
+    changed = F.when(F.col("send") > 1, ~F.col("_before").eqNullSafe(F.struct("rows", "_print")))
+    return marked.filter(F.col("sends") > 1).select(
+        "work_item_id", "file_name", "workbook_id", "received_at", "send", "rows", changed.alias("changed")
+    )
+
+
 # ----------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what some of the queries above return, over the tables as views.
 

@@ -142,3 +142,26 @@ def test_salted_binding_matches_broadcast(spark):
         source.ROW_BUCKET = before
     assert plan_rows == sorted(source.read_workbooks(rows).collect(), key=repr)
     assert len(plan_rows) == 65
+
+
+def test_resent_workbooks(spark, scratch):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import types as T
+
+    # Made-up workbooks: "a.xlsx" is sent three times (the third changes a row), "b.xlsx" once.
+    rows = _workbook(4, wid=1) + _workbook(4, wid=2) + _workbook(4, wid=3)[:-1] + [data_row(3, 5, sample(99))] + _workbook(2, wid=4)
+    schema = T.StructType([
+        T.StructField("workbook_id", T.LongType()), T.StructField("file_name", T.StringType()),
+        T.StructField("work_item_id", T.LongType()), T.StructField("sheet_names", T.ArrayType(T.StringType())),
+        T.StructField("received_at", T.TimestampNTZType())])
+    books = spark.createDataFrame(
+        [(1, "a.xlsx", 7, ["InsertData"], dt.datetime(2024, 1, 1)), (2, "a.xlsx", 7, ["InsertData"], dt.datetime(2024, 2, 1)),
+         (3, "a.xlsx", 7, ["InsertData"], dt.datetime(2024, 3, 1)), (4, "b.xlsx", 7, ["InsertData"], dt.datetime(2024, 1, 1))],
+        schema)
+    folder = os.path.join(scratch, "tables")
+    sheet_rows(spark, rows).write.parquet(os.path.join(folder, "sheet_rows.parquet"))
+    books.write.parquet(os.path.join(folder, "workbooks.parquet"))
+    got = {r.workbook_id: (r.send, r.rows, r.changed) for r in W.resent_workbooks(spark, folder).collect()}
+    assert got == {1: (1, 4, None), 2: (2, 4, False), 3: (3, 4, True)}
