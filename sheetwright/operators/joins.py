@@ -19,21 +19,25 @@ from sheetwright.session import materialize
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
-def bind_lookup(big: DataFrame, lookup: DataFrame, key: str, bucket: Column,
+def bind_lookup(big: DataFrame, lookup: DataFrame, key: str | list[str], bucket: Column,
                 limit_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Inner-join ``big`` to ``lookup`` (at most one row per ``key``).
+    """Inner-join ``big`` to ``lookup`` on ``key`` (one or more columns).
 
-    ``bucket`` is a non-negative long computed from ``big`` rows that splits a key's rows into
-    bounded groups, such as ``row_no div 65536``.
+    ``bucket`` is a long computed from ``big`` rows that splits a key's rows into bounded
+    groups, such as ``row_no div 65536``. The lookup may hold several rows per key; each is
+    copied to every bucket between its key's lowest and highest.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     lookup = materialize(lookup)
     if lookup.count() <= limit_rows:
-        return big.join(F.broadcast(lookup), key)
-    tops = big.select(key, bucket.alias("_bucket")).groupBy(key).agg(F.max("_bucket").alias("_top"))
-    spread = lookup.join(tops, key).withColumn(
-        "_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_top").cast("long")))
-    ).drop("_top")
-    return big.withColumn("_bucket", bucket.cast("long")).join(spread, [key, "_bucket"]).drop("_bucket")
+        return big.join(F.broadcast(lookup), keys)
+    ranges = big.select(*keys, bucket.cast("long").alias("_bucket")).groupBy(*keys).agg(
+        F.min("_bucket").alias("_low"), F.max("_bucket").alias("_top")
+    )
+    spread = lookup.join(ranges, keys).withColumn(
+        "_bucket", F.explode(F.sequence(F.col("_low"), F.col("_top")))
+    ).drop("_low", "_top")
+    return big.withColumn("_bucket", bucket.cast("long")).join(spread, [*keys, "_bucket"]).drop("_bucket")
 
 
 def spread(df: DataFrame) -> DataFrame:

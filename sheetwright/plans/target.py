@@ -29,6 +29,7 @@ from sheetwright.functions.cells import cell_code
 from sheetwright.functions.text import blank_to_null, is_digits, trim_ws
 from sheetwright.operators.dedupe import keep_first
 from sheetwright.operators.export import insert_statements, typed_tuple
+from sheetwright.operators.joins import bind_lookup
 from sheetwright.operators.numbering import assign_batches, dense_number
 from sheetwright.plans import reference_sql as R
 from sheetwright.plans import worksheets as wsq
@@ -95,19 +96,19 @@ def item_headings(work_items: DataFrame, heading_targets: DataFrame) -> DataFram
 
 
 def item_rows(work_items: DataFrame, heading_targets: DataFrame, target: DataFrame) -> DataFrame:
-    """Target rows of each work item: one of its headings, its country and its tariff type."""
-    wanted = item_headings(work_items, heading_targets).select("work_item_id", "Chapter99", "country", "tariff_type")
+    """Target rows of each work item: one of its headings, its country and its tariff type.
+
+    The item headings are a small lookup: broadcast after counting, or joined by RowId bucket
+    beyond the limit, so a heading that holds many target rows never lands in one task.
+    """
+    wanted = item_headings(work_items, heading_targets).select(
+        F.col("Chapter99"), F.col("country").alias("_country"), F.col("tariff_type").alias("_type"), "work_item_id"
+    )
     rows = target.withColumn("_country", trim_ws(F.col("CountryofOrigin"))).withColumn(
         "_type", trim_ws(F.col("TariffType"))
     )
-    cond = (
-        (rows["Chapter99"] == wanted["Chapter99"])
-        & (rows["_country"] == wanted["country"])
-        & (rows["_type"] == wanted["tariff_type"])
-    )
-    return rows.join(wanted, cond).select(
-        wanted["work_item_id"], *[rows[c] for c in TARGET_COLUMNS]
-    )
+    joined = bind_lookup(rows, wanted, ["Chapter99", "_country", "_type"], F.floor(F.col(ROW_ID) / F.lit(1 << 16)))
+    return joined.select("work_item_id", *TARGET_COLUMNS)
 
 
 def heading_counts(work_items: DataFrame, heading_targets: DataFrame, target: DataFrame) -> DataFrame:
