@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 # The ten contract columns, in the order every tuple and statement uses.
 CONTRACT_COLUMNS = (
     "HTSNum",
@@ -72,6 +74,15 @@ def bracket(name: str) -> str:
     return "[" + name.replace("]", "]]") + "]"
 
 
+def quote_table(name: str) -> str:
+    """Bracket-quote each dot-separated part of a table name that is not already quoted.
+
+    ``dbo.hts_additional`` becomes ``[dbo].[hts_additional]``; ``[dbo].[a.b]`` is kept.
+    """
+    parts = re.findall(r"\[(?:[^\]]|\]\])*\]|[^.]+", name)
+    return ".".join(p if p.startswith("[") and p.endswith("]") else bracket(p) for p in parts)
+
+
 def column_list(columns: tuple[str, ...] | list[str]) -> str:
     """Bracketed, comma-separated column names for a column list."""
     return ", ".join(bracket(c) for c in columns)

@@ -172,15 +172,26 @@ def text_literal(text: Column) -> Column:
     return F.coalesce(cast, sql_text_literal(t))
 
 
-def cell_literal(cell: Column, blank: str = "N''") -> Column:
-    """T-SQL literal of a worksheet cell; the column it sits in never matters."""
+def cell_literal(cell: Column, blank: str = "N''", detect_dates: Column | bool = True) -> Column:
+    """T-SQL literal of a worksheet cell; by default the column it sits in never matters.
+
+    ``detect_dates`` false (or a false boolean column) quotes date text as plain text, for
+    callers that only want date text read as dates in their date columns.
+    """
     kind = _kind(cell)
+    text = cell.getField("text")
+    if detect_dates is True:
+        text_branch = text_literal(text)
+    elif detect_dates is False:
+        text_branch = sql_text_literal(trim_ws(text))
+    else:
+        text_branch = F.when(detect_dates, text_literal(text)).otherwise(sql_text_literal(trim_ws(text)))
     return (
         F.when(cell_is_blank(cell), F.lit(blank))
         .when(kind == DATETIME, datetime_literal(cell.getField("ts")))
         .when(kind == NUMBER, F.concat(F.lit("N'"), number_text(cell.getField("num")), F.lit("'")))
         .when(kind == BOOL, F.when(cell.getField("flag"), F.lit("N'True'")).otherwise(F.lit("N'False'")))
-        .when(kind == TEXT, text_literal(cell.getField("text")))
+        .when(kind == TEXT, text_branch)
         .otherwise(F.lit(blank))
     )
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.contract import CONTRACT_COLUMNS, DEFAULT_TABLE, ROW_ID, column_list
+from sheetwright.contract import CONTRACT_COLUMNS, DEFAULT_TABLE, ROW_ID, column_list, quote_table
 from sheetwright.functions.cells import cell_literal, value_literal
 
 
@@ -21,13 +21,19 @@ def values_tuple(literals: Sequence[Column]) -> Column:
     return F.concat(F.lit("("), F.concat_ws(", ", *literals), F.lit(")"))
 
 
-def cell_tuple(columns: Sequence[str] = CONTRACT_COLUMNS, blank: str = "N''") -> Column:
+def cell_tuple(columns: Sequence[str] = CONTRACT_COLUMNS, blank: str = "N''",
+               date_columns: Sequence[str] | None = None) -> Column:
     """Tuple of the literals of worksheet cell columns.
 
-    The literal of a cell never depends on its column, so one ``transform`` over the array of
+    The literal of a cell does not depend on its column, so one ``transform`` over the array of
     cells renders them all; the expression appears once in the plan instead of once per column.
+    With ``date_columns``, date text is read as a date only in those columns.
     """
-    literals = F.transform(F.array(*[F.col(c) for c in columns]), lambda c: cell_literal(c, blank))
+    if date_columns is None:
+        literals = F.transform(F.array(*[F.col(c) for c in columns]), lambda c: cell_literal(c, blank))
+    else:
+        items = F.array(*[F.struct(F.col(c).alias("c"), F.lit(c in date_columns).alias("d")) for c in columns])
+        literals = F.transform(items, lambda x: cell_literal(x.getField("c"), blank, x.getField("d")))
     return F.concat(F.lit("("), F.array_join(literals, ", "), F.lit(")"))
 
 
@@ -46,7 +52,7 @@ def numbered_tuple(row_id: Column, tuple_col: Column) -> Column:
 
 
 def insert_header(table: str, columns: Sequence[str]) -> str:
-    return f"INSERT INTO {table} ({column_list(columns)}) VALUES"
+    return f"INSERT INTO {quote_table(table)} ({column_list(columns)}) VALUES"
 
 
 def insert_statements(
@@ -101,7 +107,7 @@ def values_script(
         *group,
         F.explode(
             F.array(
-                F.struct(F.lit(1).cast("long").alias("line_no"), F.lit(f"SELECT {cols} INTO {table}").alias("line")),
+                F.struct(F.lit(1).cast("long").alias("line_no"), F.lit(f"SELECT {cols} INTO {quote_table(table)}").alias("line")),
                 F.struct(F.lit(2).cast("long").alias("line_no"), F.lit("FROM (VALUES").alias("line")),
                 F.struct((F.col("_n") + 3).cast("long").alias("line_no"), F.lit(f") AS T ({cols});").alias("line")),
             )

@@ -47,9 +47,17 @@ def natural_keys(name: Column) -> dict[str, Column]:
     }
 
 
-def ordered_files(fragments: DataFrame) -> DataFrame:
-    """Kept files of each folder with ``ordinal``: 1-based position in natural name order."""
-    files = kept_files(fragments).withColumns(natural_keys(F.col("name")))
+def ordered_files(fragments: DataFrame, order: str = "natural") -> DataFrame:
+    """Kept files of each folder with ``ordinal``: 1-based position in natural name order, or
+    with ``order="name"`` in plain name order (code points, so ``batch_10`` before ``batch_2``)."""
+    if order not in ("natural", "name"):
+        raise ValueError(f"order must be 'natural' or 'name', got {order!r}")
+    files = kept_files(fragments)
+    if order == "name":
+        numbered = dense_number(files, order=["name", "fragment_id"], group=["folder"],
+                                buckets=[F.substring("name", 1, 8)], out="ordinal")
+        return numbered
+    files = files.withColumns(natural_keys(F.col("name")))
     num_head = F.expr("substring(_num, 1, greatest(_num_len - 4, 0))")
     numbered = dense_number(
         files,

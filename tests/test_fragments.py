@@ -53,3 +53,9 @@ def test_stale_files(spark):
     ]
     got = {r.name: r.reason for r in G.stale_files(frags(spark, rows)).collect()}
     assert got == {"batch_2.sql": "older_than_run", "batch_5.sql": "after_last_batch", "batch_6.sql": "empty"}
+
+
+def test_plain_name_order(spark):
+    rows = [("f", f"batch_{i}.sql", "file", 1, T0, "x") for i in (0, 1, 2, 10)]
+    got = [r.name for r in G.ordered_files(frags(spark, rows), order="name").orderBy("ordinal").collect()]
+    assert got == ["batch_0.sql", "batch_1.sql", "batch_10.sql", "batch_2.sql"]

@@ -165,3 +165,17 @@ def test_resent_workbooks(spark, scratch):
     books.write.parquet(os.path.join(folder, "workbooks.parquet"))
     got = {r.workbook_id: (r.send, r.rows, r.changed) for r in W.resent_workbooks(spark, folder).collect()}
     assert got == {1: (1, 4, None), 2: (2, 4, False), 3: (3, 4, True)}
+
+
+def test_date_columns_limit_date_detection(spark):
+    from sheetwright.contract import quote_table
+    from sheetwright.operators.export import cell_tuple
+
+    rows = [header_row(1, HEADER), data_row(1, 2, ["2026-05-01", 1, "TW", "2026-05-01", None, 2, "g", "P", "W", None])]
+    contract = ws.read_workbooks(sheet_rows(spark, rows))
+    every = contract.select(cell_tuple().alias("t")).first().t
+    dated = contract.select(cell_tuple(date_columns=("StartEffDate", "EndEffDate", "ExportDate")).alias("t")).first().t
+    assert every.startswith("(CAST(N'2026-05-01 00:00:00' AS DATETIME), ")
+    assert dated.startswith("(N'2026-05-01', N'1', N'TW', CAST(N'2026-05-01 00:00:00' AS DATETIME), ")
+    assert quote_table("dbo.hts_additional") == "[dbo].[hts_additional]"
+    assert quote_table("[dbo].[hts_additional]") == "[dbo].[hts_additional]"
