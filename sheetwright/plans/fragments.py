@@ -125,7 +125,7 @@ def stale_files(fragments: DataFrame) -> DataFrame:
     ``batch_<m>`` within moments. A ``batch_<n>.sql`` file is stale when it is empty
     (``empty``), was written before that run began (``older_than_run``), or comes after the
     first gap in the run's numbers (``after_last_batch``). Folders without a ``batch_0.sql``
-    are not judged.
+    are not checked.
     """
     files = fragments.filter((F.col("entry_type") == "file") & F.col("name").rlike(_BATCH_NAME)).select(
         "fragment_id", "folder", "name", "modified_at",
@@ -133,16 +133,16 @@ def stale_files(fragments: DataFrame) -> DataFrame:
         F.coalesce(F.length("content"), F.lit(0)).alias("_len"),
     )
     starts = files.filter(F.col("batch_no") == 0).groupBy("folder").agg(F.min("modified_at").alias("_run_start"))
-    judged = files.join(starts, "folder")
+    checked = files.join(starts, "folder")
     current = (F.col("_len") > 0) & (F.col("modified_at") >= F.col("_run_start"))
     numbered = dense_number(
-        judged.filter(current), order=["batch_no"], group=["folder"], buckets=[F.floor(F.col("batch_no") / 65536)],
+        checked.filter(current), order=["batch_no"], group=["folder"], buckets=[F.floor(F.col("batch_no") / 65536)],
         out="_seq",
     )
     gap = numbered.filter(F.col("_seq") - 1 != F.col("batch_no")).groupBy("folder").agg(
         F.min("batch_no").alias("_first_gap")
     )
-    out = judged.join(gap, "folder", "left")
+    out = checked.join(gap, "folder", "left")
     reason = (
         F.when(F.col("_len") == 0, F.lit("empty"))
         .when(F.col("modified_at") < F.col("_run_start"), F.lit("older_than_run"))
