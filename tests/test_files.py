@@ -14,6 +14,7 @@ A = "(N'850132', N'99039466', N'TW', N'a;b', N'it''s', N'(x)', N'232', N'E', N'P
 
 
 def test_row_lines_round_trip(spark, scratch):
+    # A made-up rows file in the generated-script layout.
     folder = os.path.join(scratch, "rows")
     os.makedirs(folder)
     tuples = [A.replace("850132", str(850000 + i)) for i in range(25)]

@@ -67,6 +67,7 @@ def test_new_rows_stream_adds_each_row_once(spark, scratch):
 def test_rows_file_stream_matches_batch(spark, scratch):
     a = "(N'1', N'x')"
     lines = [(1, "p", i + 1, "\t\t," + a.replace("1", str(i))) for i in range(30)]
+    # Made-up file 2 has a tuple deliberately split over two lines, so it must be rejected.
     lines += [(2, "q", 1, ",(N'a', N'line one"), (2, "q", 2, "two')"), (2, "q", 3, "," + a)]
     random.Random(3).shuffle(lines)
     schema = "file_id long, path string, line_no long, line string"
