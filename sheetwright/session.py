@@ -10,6 +10,7 @@ stays a sort-merge join whose skewed partitions adaptive execution splits.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +66,16 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_and_reread(df):
+    """Write a DataFrame as a Parquet table under the checkpoint folder and read it back.
+
+    Like :func:`materialize` this cuts the lineage, but the table is compressed and later reads
+    take only the columns they need, so it suits wide or large intermediates. Each call writes a
+    new folder; folders may be deleted once the job's results have been written.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
