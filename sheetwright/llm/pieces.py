@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with a fixed vocabulary.
 
-Texts are cut where no piece can cross, before each run of spaces and around control
-characters, and every different segment is encoded once for the whole corpus. A segment's
+Texts are cut wherever two neighbouring bytes never stand side by side in a piece, so that no
+piece crosses a cut, and every different segment is encoded once for the whole corpus. A segment's
 substrings are joined to the piece table; the matches are the edges of its lattice, over which a
 fold keeps the best-scoring path to every position (Viterbi). The resulting dictionary of
 segments is written as sorted hash arrays, which the workers map into memory to encode texts.
@@ -34,15 +34,22 @@ def read_pieces(path: str) -> list[tuple[str, float, bool]]:
     return [(model.id_to_piece(i), model.get_score(i), model.is_byte(i)) for i in range(model.get_piece_size())]
 
 
-def segment_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def joined_bytes(pieces: list[tuple[str, float, bool]]) -> np.ndarray:
+    """Table of the byte pairs that stand side by side inside some piece or character."""
+    table = np.zeros((256, 256), bool)
+    table[:, 0x80:0xC0] = True  # never cut inside a character
+    for piece, _, is_byte in pieces:
+        if not is_byte:
+            data = np.frombuffer(piece.replace(SPACE, " ").encode(), np.uint8)
+            table[data[:-1], data[1:]] = True
+    return table
+
+
+def segment_ranges(data: np.ndarray, offsets: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the segments no piece can cross, and each row's segment offsets."""
-    control = data < 32
-    space = data == 32
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
-    cut[:-1] |= control
-    cut[1:] |= control
-    cut[1:-1] |= space[1:] & ~space[:-1]
+    cut[1:-1] |= ~joined[data[:-1], data[1:]]
     edges = np.flatnonzero(cut)
     return edges[:-1], edges[1:], np.searchsorted(edges[:-1], offsets)
 
@@ -53,14 +60,14 @@ def with_leading_space(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     return np.insert(data, offsets[filled], 32), offsets + np.concatenate([[0], np.cumsum(np.diff(offsets) > 0)])
 
 
-def different_segments(docs: DataFrame) -> DataFrame:
+def different_segments(docs: DataFrame, joined: np.ndarray) -> DataFrame:
     """``(h, segment)`` of every different segment of the texts, spaces written as in the pieces."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = np.zeros(0, np.uint64)
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0)):
                 data, offsets = with_leading_space(data, offsets)
-                starts, ends, _ = segment_ranges(data, offsets)
+                starts, ends, _ = segment_ranges(data, offsets, joined)
                 hashes, first = np.unique(range_hashes(prefix_sums(data), starts, ends), return_index=True)
                 new = ~np.isin(hashes, sent, assume_unique=True)
                 hashes, first = hashes[new], first[new]
@@ -73,66 +80,60 @@ def different_segments(docs: DataFrame) -> DataFrame:
 
 
 def best_path(edges: Column, n: Column) -> Column:
-    """Ids on the best path through a lattice of ``n`` characters, unknown characters as -position.
+    """Ids on the best path through a lattice of ``n`` characters.
 
-    ``edges`` are ``(end, start, id, score)``. They are folded by end, then start; of equal
-    scores the first wins, that is the longest last piece. Only the scores that the longest
-    piece can reach back to are carried along.
+    ``edges`` are ``(end, start, id, score)``. They are folded by end, then start, into the best
+    last step to every position; of equal scores the first wins, that is the longest last piece.
     """
-    pointer = "struct<start:int,id:int>"
-    start = F.struct(F.array(F.lit(0.0)).alias("recent"), F.array().cast(f"array<{pointer}>").alias("back"),
-                     F.lit(0).alias("end"), F.lit(0.0).alias("score"), F.struct(F.lit(0).alias("start"), F.lit(0).alias("id")).alias("step"))
+    def fold(best: Column, e: Column) -> Column:
+        score = F.when(e["start"] == 0, e["score"]).otherwise(e["score"] + F.get(best, e["start"] - 1)["score"])
+        step = F.array(F.struct(score.alias("score"), e["start"].alias("start"), e["id"].alias("id")))
+        return (F.when(e["end"] > F.size(best), F.concat(best, step))
+                .when(score > F.get(best, e["end"] - 1)["score"], F.concat(F.slice(best, 1, e["end"] - 1), step)).otherwise(best))
 
-    def settle(a: Column) -> Column:
-        """Close the position that was being filled."""
-        return F.when(a["end"] == 0, a).otherwise(F.struct(
-            F.concat(F.slice(a["recent"], F.greatest(F.size(a["recent"]) - 15, F.lit(1)), 16), F.array(a["score"])).alias("recent"),
-            F.concat(a["back"], F.array(a["step"])).alias("back"), a["end"].alias("end"), a["score"].alias("score"), a["step"].alias("step")))
+    def walk(best: Column) -> Column:
+        return F.aggregate(best, F.struct(n.alias("at"), F.array().cast("array<int>").alias("ids")), lambda w, _: F.when(
+            w["at"] == 0, w).otherwise(F.struct(F.get(best, w["at"] - 1)["start"].alias("at"), F.concat(
+                F.array(F.get(best, w["at"] - 1)["id"]), w["ids"]).alias("ids"))), lambda w: w["ids"])
 
-    def fold(a: Column, e: Column) -> Column:
-        def step(s: Column) -> Column:
-            score = F.element_at(s["recent"], -(e["end"] - e["start"])) + e["score"]
-            return F.when((e["end"] > s["end"]) | (score > s["score"]), F.struct(
-                s["recent"].alias("recent"), s["back"].alias("back"), e["end"].alias("end"), score.alias("score"),
-                F.struct(e["start"].alias("start"), e["id"].alias("id")).alias("step"))).otherwise(s)
+    return let(F.aggregate(F.sort_array(edges), F.array().cast("array<struct<score:double,start:int,id:int>>"), fold), walk)
 
-        return let(F.when(e["end"] > a["end"], settle(a)).otherwise(a), step)
 
-    def walk(back: Column) -> Column:
-        ids = F.aggregate(F.sequence(F.lit(1), n), F.struct(n.alias("at"), F.array().cast("array<int>").alias("ids")),
-                          lambda w, _: F.when(w["at"] == 0, w).otherwise(let(F.element_at(back, F.greatest(w["at"], F.lit(1))), lambda p: F.struct(
-                              p["start"].alias("at"), F.concat(w["ids"], F.array(F.coalesce(p["id"], -w["at"]))).alias("ids")))),
-                          lambda w: w["ids"])
-        return F.reverse(ids)
+def utf8_bytes(code: Column) -> Column:
+    """The UTF-8 bytes of a code point."""
+    def tail(shift: int) -> Column:
+        return F.shiftright(code, shift).bitwiseAND(63) + 128
 
-    return let(F.aggregate(F.array_sort(edges), start, fold, lambda a: settle(a)["back"]), walk)
+    return (F.when(code < 0x80, F.array(code)).when(code < 0x800, F.array(F.shiftright(code, 6) + 192, tail(0)))
+            .when(code < 0x10000, F.array(F.shiftright(code, 12) + 224, tail(6), tail(0)))
+            .otherwise(F.array(F.shiftright(code, 18) + 240, tail(12), tail(6), tail(0))))
 
 
 def encode_segments(segments: DataFrame, pieces: list[tuple[str, float, bool]]) -> DataFrame:
-    """``(h, ids)`` of every segment; characters without a piece become the ids of their bytes."""
+    """``(h, ids)`` of every segment; characters without a piece become the ids of their bytes.
+
+    Substrings and pieces are joined by their 64-bit hashes. Segments arrive grouped by ``h`` and
+    the piece table is broadcast, so collecting a segment's edges needs no further shuffle.
+    """
     spark = segments.sparkSession
     longest = max(len(p) for p, _, is_byte in pieces if not is_byte)
     normal = [(p, i, float(score)) for i, (p, score, is_byte) in enumerate(pieces) if not is_byte and score < 0]
-    table = F.broadcast(spark.createDataFrame(normal, "piece string, id int, score double"))
+    table = F.broadcast(spark.createDataFrame(normal, "piece string, id int, score double").select(
+        F.xxhash64("piece").alias("p"), "id", "score"))
     unknown = min(score for _, _, score in normal) - 10
     byte_ids = {int(p[3:5], 16): i for i, (p, _, is_byte) in enumerate(pieces) if is_byte}
     of_byte = F.array(*[F.lit(byte_ids[b]) for b in range(256)])
-    parts = segments.select("h", "segment", F.explode(F.sequence(F.lit(0), F.length("segment") - 1)).alias("start")).select(
-        "h", "segment", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("segment") - F.col("start")))).alias("n")
-    ).withColumn("piece", F.substring("segment", F.col("start") + 1, F.col("n")))
-    edges = parts.join(table, "piece", "left").filter("id is not null or n = 1").select("h", "segment", F.struct(
-        (F.col("start") + F.col("n")).alias("end"), "start", "id", F.coalesce("score", F.lit(unknown)).alias("score")).alias("edge"))
-    found = edges.groupBy("h").agg(F.first("segment").alias("segment"), F.collect_list("edge").alias("edges")).select(
-        "h", "segment", best_path(F.col("edges"), F.length("segment")).alias("path"))
-
-    def bytes_of(at: Column) -> Column:
-        """Ids of the UTF-8 bytes of the character that ends at a position."""
-        digits = F.hex(F.encode(F.substring("segment", at, 1), "utf-8"))
-        return F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)),
-                           lambda i: F.get(of_byte, F.conv(F.substring(digits, i, 2), 16, 10).cast("int")))
-
-    return found.select("h", F.when(F.exists("path", lambda i: i < 0), F.flatten(F.transform(
-        "path", lambda i: F.when(i < 0, bytes_of(-i)).otherwise(F.array(i))))).otherwise(F.col("path")).alias("ids"))
+    size = F.length("segment")
+    parts = segments.select("h", "segment", size.alias("size"), F.explode(F.sequence(F.lit(0), size - 1)).alias("start")).select(
+        "h", "segment", "size", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.col("size") - F.col("start")))).alias("n")
+    ).select("h", "size", "start", "n", F.substring("segment", F.col("start") + 1, F.col("n")).alias("part"))
+    edges = parts.withColumn("p", F.xxhash64("part")).join(table, "p", "left").filter("id is not null or n = 1").select("h", "size", F.struct(
+        (F.col("start") + F.col("n")).alias("end"), "start", F.coalesce("id", -F.ascii("part")).alias("id"),
+        F.coalesce("score", F.lit(unknown)).alias("score")).alias("edge"))
+    found = edges.groupBy("h", "size").agg(F.collect_list("edge").alias("edges")).select(
+        "h", best_path(F.col("edges"), F.col("size")).alias("path"))
+    return found.select("h", F.when(F.exists("path", lambda i: i <= 0), F.flatten(F.transform("path", lambda i: F.when(
+        i <= 0, F.transform(utf8_bytes(-i), lambda b: F.get(of_byte, b))).otherwise(F.array(i))))).otherwise(F.col("path")).alias("ids"))
 
 
 def _dictionary(table: pa.Table) -> dict[str, np.ndarray]:
@@ -161,8 +162,9 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     empty table gives an empty result.
     """
     pieces = read_pieces(path)
+    joined = joined_bytes(pieces)
     docs = docs.select("doc_id", "text")
-    segments = different_segments(docs)
+    segments = different_segments(docs, joined)
     encoded = write_and_reread(encode_segments(segments, pieces))
     shards = write_shards(encoded, "h", shard_bits(encoded.count()), _dictionary)
     raw = [bytes([int(p[3:5], 16)]) if is_byte else p.replace(SPACE, " ").encode() for p, _, is_byte in pieces]
@@ -173,7 +175,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column("text")):
                 data, offsets = with_leading_space(data, offsets)
-                starts, ends, owners = segment_ranges(data, offsets)
+                starts, ends, owners = segment_ranges(data, offsets, joined)
                 hashes, of = np.unique(range_hashes(prefix_sums(data), starts, ends), return_inverse=True)
                 sizes, known, base = np.zeros(len(hashes), np.int64), [], 0
                 places = np.zeros(len(hashes), np.int64)
