@@ -13,6 +13,7 @@ different components are then compared with each other.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -21,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetwright.llm.arrays import mapped, save
 from sheetwright.llm.graph import connected_components
 from sheetwright.llm.hashing import mix, shingle_sets
-from sheetwright.session import write_and_reread
+from sheetwright.session import checkpoint_root, write_and_reread
 from sheetwright.sources.tables import load
 
 # Documents sampled to learn which shingles are common, and the most of those that are kept.
@@ -92,13 +94,15 @@ def _prefix_rows(width: int, share: Fraction, common: np.ndarray):
     return rows
 
 
-def _set_rows(width: int):
+def _store_sets(width: int, folder: str):
+    """Mapper writing whole sets to a file of each batch; returns where each set lies."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text"), width))
-            for i in range(0, len(sets), 1000):
-                part = sets[i:i + 1000]
-                yield pa.record_batch({"node": _signed(set_keys(part)), "shingles": _lists(part)})
+            sizes = np.array([len(s) for s in sets], np.int64)
+            stem = save(folder, {"sets": np.concatenate(sets)})
+            yield pa.record_batch({"node": _signed(set_keys(sets)), "stem": [stem] * len(sets),
+                                   "start": np.cumsum(sizes) - sizes, "size": sizes})
 
     return rows
 
@@ -106,14 +110,17 @@ def _set_rows(width: int):
 def _reaching(share: Fraction):
     """Mapper keeping the pairs whose sets overlap enough, by binary probes of the longer set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files: dict[str, np.ndarray] = {}
+
+        def found(place: dict) -> np.ndarray:
+            if place["stem"] not in files:
+                files[place["stem"]] = mapped(place["stem"], "sets")
+            return files[place["stem"]][place["start"]:place["start"] + place["size"]]
+
         for batch in batches:
-            a, b, keep = batch.column("sa"), batch.column("sb"), []
-            ao, bo = a.offsets.to_numpy(), b.offsets.to_numpy()
-            av, bv = a.values.to_numpy().view(np.uint64), b.values.to_numpy().view(np.uint64)
-            for i in range(len(batch)):
-                x, y = av[ao[i]:ao[i + 1]], bv[bo[i]:bo[i + 1]]
-                if len(x) > len(y):
-                    x, y = y, x
+            keep = []
+            for a, b in zip(batch.column("at").to_pylist(), batch.column("bt").to_pylist()):
+                x, y = sorted((found(a), found(b)), key=len)
                 both = int(np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x))
                 keep.append(both * share.denominator >= share.numerator * (len(x) + len(y) - both))
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep, pa.bool_()))
@@ -121,19 +128,25 @@ def _reaching(share: Fraction):
     return rows
 
 
-def _linked(docs: DataFrame, firsts: DataFrame, pairs: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """The candidate pairs ``(a, b)`` of set keys that reach the threshold."""
-    pairs = write_and_reread(pairs)
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = write_and_reread(firsts.join(nodes, "node", "left_semi").select("doc_id"))
+def stored_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Write the sets of the ``wanted`` documents once; returns ``(node, at)``, the place of each set.
+
+    Sets stay in files that the workers map into memory, so only their places are shuffled.
+    """
+    wanted = write_and_reread(wanted)
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    sets = write_and_reread(docs.join(wanted, "doc_id", "left_semi").select("text")
-                            .mapInArrow(_set_rows(width), "node long, shingles array<long>"))
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    return write_and_reread(pairs.join(one, "a").join(two, "b").select("a", "b", "sa", "sb")
-                            .mapInArrow(_reaching(share), "a long, b long"))
+    folder = f"{checkpoint_root(docs.sparkSession).rstrip('/')}/sets-{uuid.uuid4().hex}"
+    places = write_and_reread(docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(
+        _store_sets(width, folder), "node long, stem string, start long, size long"))
+    return places.groupBy("node").agg(F.min(F.struct("stem", "start", "size")).alias("at"))
+
+
+def linked(pairs: DataFrame, places: DataFrame, share: Fraction) -> DataFrame:
+    """The candidate pairs ``(a, b)`` of set keys that reach the threshold."""
+    one, two = places.withColumnsRenamed({"node": "a"}), places.withColumnsRenamed({"node": "b", "at": "bt"})
+    return write_and_reread(pairs.join(one, "a").join(two, "b").select("a", "b", "at", "bt").mapInArrow(
+        _reaching(share), "a long, b long"))
 
 
 def overlap_components(docs: DataFrame, width: int = 5, threshold: str = "0.75") -> DataFrame:
@@ -159,13 +172,15 @@ def overlap_components(docs: DataFrame, width: int = 5, threshold: str = "0.75")
              .withColumn("low", F.min("node").over(shingle)).withColumn("top", F.max("node").over(shingle)))
     lists = write_and_reread(lists.filter("low <> top").select("h", "node", "n", "hub"))
 
+    places = stored_sets(docs, firsts.join(lists.select("node").distinct(), "node", "left_semi").select("doc_id"), width)
+
     def fits(x, y):
         """Sets that differ too much in size cannot reach the threshold."""
         return F.least(x, y) * share.denominator >= F.greatest(x, y) * share.numerator
 
     near = lists.filter((F.col("node") != F.col("hub.node")) & fits(F.col("n"), F.col("hub.n"))).select(
         F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
-    links = _linked(docs, firsts, near, width, share)
+    links = linked(near, places, share)
 
     groups = connected_components(links)
     open_lists = (lists.select("h", "node", "n").distinct().join(groups, "node", "left")
@@ -177,7 +192,7 @@ def overlap_components(docs: DataFrame, width: int = 5, threshold: str = "0.75")
     rest = x.join(y, (F.col("x.h") == F.col("y.h")) & (F.col("x.node") > F.col("y.node"))
                   & (F.col("x.component") != F.col("y.component")) & fits(F.col("x.n"), F.col("y.n"))).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
-    links = links.union(_linked(docs, firsts, rest, width, share))
+    links = links.union(linked(rest, places, share))
 
     groups = connected_components(links)
     named = firsts.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
