@@ -65,14 +65,23 @@ def cell_is_blank_na(cell: Column, na_tokens: tuple[str, ...] = DEFAULT_NA_TOKEN
     return cell_is_blank(cell) | F.coalesce(token, F.lit(False))
 
 
-def _decimal_text(x: Column, scale: int) -> Column:
-    """Plain decimal text of a non-integral double, trailing fraction zeros removed.
+def _decimal_text(a: Column) -> Column:
+    """Shortest round-trip decimal of a positive double in plain notation, of any size.
 
-    A double converts to a decimal through its shortest round-trip digits, and a decimal
-    prints in plain notation, so ``1e-05`` reads ``0.00001``.
+    The digits come from scientific notation, with 16 digits where these give the number back
+    and 17 otherwise; the point is then placed by the exponent. Java writes the smallest
+    subnormal numbers with two digits, which are kept.
     """
-    s = x.cast(T.DecimalType(38, scale)).cast("string")
-    return F.regexp_replace(F.regexp_replace(s, "0+$", ""), "[.]$", "")
+    short = F.format_string("%.15e", a)
+    parts = F.split(F.when(short.cast("double") == a, short).otherwise(F.format_string("%.16e", a)), "e")
+    digits = F.regexp_replace(F.regexp_replace(parts[0], "[.]", ""), "0+$", "")
+    power = parts[1].cast("int")
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    return (
+        F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+        .when(F.length(digits) <= power + 1, whole)
+        .otherwise(F.concat(F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits))))
+    )
 
 
 def number_text(num: Column) -> Column:
@@ -80,7 +89,7 @@ def number_text(num: Column) -> Column:
     ``0``), others in shortest round-trip decimal, plain notation (``8501.32``, ``0.00001``).
 
     Infinity gives ``inf`` / ``-inf``; NaN and null give null. Integral values below 2^63 are
-    exact; non-integral values keep 20 fraction digits from 1 up and 37 below 1.
+    exact; larger ones are their shortest round-trip digits followed by zeros.
     """
     x = num.cast("double")
     a = F.abs(x)
@@ -89,9 +98,7 @@ def number_text(num: Column) -> Column:
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
         .when((x == F.rint(x)) & (a < F.lit(TWO_POW_63)), x.cast("long").cast("string"))
-        .when(x == F.rint(x), x.cast(T.DecimalType(38, 0)).cast("string"))
-        .when(a >= F.lit(1.0), _decimal_text(x, 20))
-        .otherwise(_decimal_text(x, 37))
+        .otherwise(F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), _decimal_text(a)))
     )
 
 

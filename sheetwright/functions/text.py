@@ -45,4 +45,4 @@ def sql_text_literal(col: Column) -> Column:
 
 def is_digits(col: Column) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return F.coalesce(col.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(col.rlike(r"^[0-9]+\z"), F.lit(False))

@@ -60,8 +60,8 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    """Concatenated ``<t>`` texts of a shared or inline string, rich runs included."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a shared or inline string: its own and its formatted runs', without phonetic guides."""
+    return "".join(t.text or "" for part in node if part.tag in (f"{_MAIN}t", f"{_MAIN}r") for t in part.iter(f"{_MAIN}t"))
 
 
 def _date_styles(archive: zipfile.ZipFile) -> set[int]:

@@ -102,12 +102,13 @@ def stream_root(spark: SparkSession, name: str) -> str:
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """One table file of a data folder read as a file stream."""
+    """One table of a data folder, a file or a folder of part files, read as a file stream."""
     schema = spark.read.parquet(f"{data_dir}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    # A pattern, though it matches one path only, makes the stream accept a single file too.
+    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:

@@ -22,8 +22,8 @@ from sheetwright.plans import worksheets as wsq
 from sheetwright.session import materialize
 from sheetwright.sources.tables import load
 from sheetwright.streaming.epochs import (
+    committed_attempts,
     key_bucket,
-    path_exists,
     read_epochs,
     read_landed,
     run_to_end,
@@ -47,16 +47,16 @@ COUNT_SCHEMA = T.StructType([T.StructField("n", T.LongType())])
 
 
 def _survivor_identity() -> F.Column:
-    return F.sha2(F.to_json(F.struct(*CONTRACT_COLUMNS)), 256)
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*CONTRACT_COLUMNS), exact), 256)
 
 
 def stream_new_rows(spark: SparkSession, sheet_rows: DataFrame, target: DataFrame, root: str) -> DataFrame:
     """Run the stream of ``sheet_rows`` to its end under ``root``; return the final target."""
-    guard_path, landing, added_root = f"{root}/guard", f"{root}/landing", f"{root}/added"
+    guard_root, landing, added_root = f"{root}/guard", f"{root}/landing", f"{root}/added"
     counts_root, checkpoint = f"{root}/counts", f"{root}/checkpoint"
-    if not path_exists(spark, f"{guard_path}/_SUCCESS"):
-        target.select(*tq.TARGET_COLUMNS).write.mode("errorifexists").parquet(guard_path)
-    guard = spark.read.parquet(guard_path)
+    write_epoch(target.select(*tq.TARGET_COLUMNS), guard_root, 0)
+    guard = spark.read.parquet(f"{guard_root}/epoch=0/{committed_attempts(spark, guard_root, 0)[0]}")
     base = tq.largest_row_id(guard)
     schema = sheet_rows.schema
 
