@@ -87,7 +87,7 @@ def bigram_blocks(docs: DataFrame, bits: int) -> DataFrame:
             yield pa.record_batch({
                 "shard": pa.array([owner[a]], pa.int32()), "words": [first[a:b][at].tobytes()],
                 "sizes": [np.diff(np.append(at, b - a)).astype(np.uint32).tobytes()],
-                "after": [after[a:b].tobytes()], "counts": [counts[a:b].tobytes()]})
+                "after": [after[a:b].tobytes()], "counts": [counts[a:b].astype(np.uint32).tobytes()]})
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, before = [], []
