@@ -8,7 +8,8 @@ reaches the threshold must share one of its rarest shingles, so nothing is misse
 
 Inside a list the documents are first compared with one hub, the one with the most common
 shingles, which links groups of near copies in linear time. Only documents that are still in
-different components are then compared with each other.
+different components are then compared with each other, and only if enough of both sets lies
+behind the shared shingle.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwright.llm.arrays import mapped, save
@@ -167,30 +168,34 @@ def overlap_components(docs: DataFrame, width: int = 5, threshold: str = "0.75")
     firsts = rows.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
     shingle = Window.partitionBy("h")
-    lists = (rows.select(F.explode("rare").alias("h"), "node", "n", "common")
-             .withColumn("hub", F.max(F.struct("common", "n", "node")).over(shingle))
+    lists = (rows.select(F.posexplode("rare").alias("pos", "h"), "node", "n", "common")
+             .withColumn("hub", F.max(F.struct("common", "n", "node", "pos")).over(shingle))
              .withColumn("low", F.min("node").over(shingle)).withColumn("top", F.max("node").over(shingle)))
-    lists = write_and_reread(lists.filter("low <> top").select("h", "node", "n", "hub"))
+    lists = write_and_reread(lists.filter("low <> top").select("h", "node", "n", "pos", "hub"))
 
     places = stored_sets(docs, firsts.join(lists.select("node").distinct(), "node", "left_semi").select("doc_id"), width)
 
-    def fits(x, y):
-        """Sets that differ too much in size cannot reach the threshold."""
-        return F.least(x, y) * share.denominator >= F.greatest(x, y) * share.numerator
+    def may_reach(x: str, y: str) -> Column:
+        """Whether two sets can reach the threshold if this is the first shingle they share.
 
-    near = lists.filter((F.col("node") != F.col("hub.node")) & fits(F.col("n"), F.col("hub.n"))).select(
+        All sets are ordered alike, so nothing before its places in them is shared.
+        """
+        most = F.least(F.col(f"{x}n") - F.col(f"{x}pos"), F.col(f"{y}n") - F.col(f"{y}pos"))
+        return most * (share.denominator + share.numerator) >= (F.col(f"{x}n") + F.col(f"{y}n")) * share.numerator
+
+    near = lists.filter((F.col("node") != F.col("hub.node")) & may_reach("", "hub.")).select(
         F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
     links = linked(near, places, share)
 
     groups = connected_components(links)
-    open_lists = (lists.select("h", "node", "n").distinct().join(groups, "node", "left")
+    open_lists = (lists.select("h", "node", "n", "pos").distinct().join(groups, "node", "left")
                   .withColumn("component", F.coalesce("component", "node"))
                   .withColumn("low", F.min("component").over(shingle)).withColumn("top", F.max("component").over(shingle))
                   .filter("low <> top").drop("low", "top"))
     open_lists = write_and_reread(open_lists)
     x, y = open_lists.alias("x"), open_lists.alias("y")
     rest = x.join(y, (F.col("x.h") == F.col("y.h")) & (F.col("x.node") > F.col("y.node"))
-                  & (F.col("x.component") != F.col("y.component")) & fits(F.col("x.n"), F.col("y.n"))).select(
+                  & (F.col("x.component") != F.col("y.component")) & may_reach("x.", "y.")).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
     links = links.union(linked(rest, places, share))
 
