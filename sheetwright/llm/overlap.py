@@ -29,10 +29,11 @@ from sheetwright.llm.hashing import mix, shingle_sets
 from sheetwright.session import checkpoint_root, write_and_reread
 from sheetwright.sources.tables import load
 
-# Documents sampled to learn which shingles are common, and the most of those that are kept.
-# They only set the order in which lists are searched: links do not depend on them.
-SAMPLED_DOCUMENTS = 20_000
-COMMON_SHINGLES = 200_000
+# One document in this many is read to learn which shingles are common; at most so many of those
+# are kept (8 bytes each). They only set the order in which lists are searched: links do not
+# depend on them.
+SAMPLED_ONE_IN = 10
+COMMON_SHINGLES = 1_000_000
 # Candidate documents whose ids are broadcast (8 bytes each); more are joined with a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -52,16 +53,15 @@ def set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return mix(np.array([mix(s + np.uint64(len(s))).sum(dtype=np.uint64) for s in sets], np.uint64))
 
 
-def common_shingles(docs: DataFrame, width: int, documents: int, most: int) -> np.ndarray:
-    """Shingles found in several of about ``documents`` sampled documents, most frequent first."""
+def common_shingles(docs: DataFrame, width: int, one_in: int, most: int) -> np.ndarray:
+    """Shingles found more than once in a sample of one document in ``one_in``, most frequent first."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in shingle_sets(batch.column(0), width):
                 yield pa.record_batch({"h": _signed(s)})
 
-    share = min(1.0, documents / max(1, docs.count()))
-    sampled = docs.filter(F.abs(F.xxhash64("doc_id") % 1_000_000) < int(share * 1_000_000)).select("text")
-    found = sampled.mapInArrow(explode, "h long").groupBy("h").count().filter("count >= 8")
+    sampled = docs.filter(F.xxhash64("doc_id") % one_in == 0).select("text")
+    found = sampled.mapInArrow(explode, "h long").groupBy("h").count().filter("count > 1")
     rows = found.orderBy(F.desc("count"), "h").limit(most).select("h").toArrow()
     return rows.column(0).to_numpy().view(np.uint64)
 
@@ -162,7 +162,7 @@ def overlap_components(docs: DataFrame, width: int = 5, threshold: str = "0.75")
     """
     share = Fraction(threshold)
     docs = docs.select("doc_id", "text")
-    common = common_shingles(docs, width, SAMPLED_DOCUMENTS, COMMON_SHINGLES)
+    common = common_shingles(docs, width, SAMPLED_ONE_IN, COMMON_SHINGLES)
     rows = write_and_reread(docs.mapInArrow(
         _prefix_rows(width, share, common), "doc_id long, n long, node long, common int, rare array<long>"))
     firsts = rows.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
