@@ -58,6 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """A path below the checkpoint folder that nothing else uses."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+
+
 def materialize(df):
     """Write a DataFrame to the checkpoint folder and read it back, cutting its lineage.
 
@@ -76,6 +81,6 @@ def write_and_reread(df):
     new folder; folders may be deleted once the job's results have been written.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    path = new_folder(spark, "table")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -2,8 +2,13 @@
 
 import glob
 import os
+from collections import defaultdict
 
 from sheetwright.plans import exports
+from sheetwright.plans import fragments as G
+from sheetwright.plans import rows_files as R
+from sheetwright.plans import worksheets as W
+from sheetwright.plans.deployment import deployment_statements
 from sheetwright.sources.tables import load
 
 
@@ -12,9 +17,8 @@ def test_workbook_export_writes_one_file_per_batch(spark, data_root, scratch):
     out = os.path.join(scratch, "wb")
     report = exports.export_workbook_batches(spark, data, out)
     summary = {r.workbook_id: r for r in report["summary"].collect()}
-    folders = glob.glob(os.path.join(out, "workbook_id=*", "batch_id=*"))
-    assert len(folders) == sum(r.batches for r in summary.values())
-    assert all(len(glob.glob(os.path.join(f, "part-*"))) == 1 for f in folders)
+    files = glob.glob(os.path.join(out, "workbook_id=*", "batch_*.sql"))
+    assert len(files) == sum(r.batches for r in summary.values())
     rejected = {r.workbook_id for r in report["rejected"].collect()}
     assert rejected == {w for w, r in summary.items() if not r.ok}
 
@@ -28,3 +32,50 @@ def test_rows_file_export_and_quarantine(spark, data_root, scratch):
     fit = exports.quarantine_load_rows(spark, data, os.path.join(scratch, "q"))
     bad = spark.read.parquet(os.path.join(scratch, "q"))
     assert fit.join(bad, ["workbook_id", "row_no"]).count() == 0
+
+
+def test_exported_files_hold_the_statements(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    statements = {(r.workbook_id, f"batch_{r.batch_id}.sql"): r.statement for r in W.workbook_insert_batches(spark, data).collect()}
+    assert {(r.workbook_id, r.name): r.content for r in exports.export_file_names(spark, data).collect()} == statements
+    scripts = defaultdict(list)
+    for r in sorted(exports.merge_exported_batches(spark, data).collect(), key=lambda r: (r.workbook_id, r.line_no)):
+        scripts[r.workbook_id].append(r.line)
+        assert r.line_no == len(scripts[r.workbook_id])
+    batches = defaultdict(dict)
+    for (book, name), statement in statements.items():
+        batches[book][int(name[6:-4])] = statement
+    assert {b: "\n".join(x) for b, x in scripts.items()} == {b: "\n".join(x[i] for i in sorted(x)) for b, x in batches.items()}
+
+
+def test_named_scripts_hold_their_pieces(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    paths = {r.file_id: r.path for r in load(spark, data, "rows_files").select("file_id", "path").distinct().collect()}
+    pieces = defaultdict(list)
+    for r in R.index_rows_files(spark, data).orderBy("file_id", "row_id").collect():
+        pieces["indexed", paths[r.file_id] + "_indexed"].append(r.line)
+    for r in G.merge_batch_folders(spark, data).orderBy("folder", "ordinal").collect():
+        pieces["merged", r.folder + "_merged"].append(r.content)
+    found = {(r.kind, r.path): r.content for r in exports.export_named_scripts(spark, data).collect()}
+    assert found == {k: "\n".join(v) for k, v in pieces.items()}
+
+
+def test_outputs_that_share_a_path_are_reported(spark):
+    # Made-up rows files, two of them under one path.
+    rows = spark.createDataFrame([(1, "a", 1, "(N'1')"), (2, "a", 1, "(N'2')"), (3, "b", 1, "(N'3')")],
+                                 "file_id long, path string, line_no long, line string")
+    none = spark.createDataFrame([], "fragment_id long, folder string, name string, entry_type string, content string")
+    pieces, shared = exports.named_scripts(rows, none)
+    assert [r.path for r in pieces.collect()] == ["b_indexed"]
+    assert sorted(r.input for r in shared.collect()) == ["1", "2"]
+
+
+def test_deployment_script_stages_the_batches(spark):
+    batches = spark.createDataFrame([(5, b, f"INSERT INTO [dbo].[hts_additional] ([HTSNum]) VALUES\n(N'[dbo].[hts_additional] {b}');")
+                                     for b in range(2)], "work_item_id long, batch_id long, statement string")
+    found = deployment_statements(batches).orderBy("statement_no").collect()
+    assert [r.statement_no for r in found] == list(range(1, 9))
+    assert found[1].statement == ("IF OBJECT_ID(N'[dbo].[hts_additional_backup_5]') IS NULL SELECT * INTO "
+                                  "[dbo].[hts_additional_backup_5] FROM [dbo].[hts_additional];")
+    assert found[4].statement == "INSERT INTO #load ([HTSNum]) VALUES\n(N'[dbo].[hts_additional] 1');"
+    assert found[5].statement.endswith("AND t.[CountryofOrigin] = s.[CountryofOrigin]);")

@@ -1,8 +1,8 @@
 """Write results as files, read them back, and check the round trip."""
 
-import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sheetwright.plans import fragments as G
@@ -34,13 +34,13 @@ def test_batches_written_then_merged_in_order(spark, scratch):
         "workbook_id long, batch_id long, n_rows long, statement string")
     root = os.path.join(scratch, "batches")
     jobs.write_statements(stmts, root, ["workbook_id"])
-    for b in range(12):
-        parts = glob.glob(os.path.join(root, "workbook_id=7", f"batch_id={b}", "part-*"))
-        assert len(parts) == 1
-    frags = read_fragments(spark, os.path.join(root, "workbook_id=7"), recursive=True)
-    assert frags.count() == 12
-    tuples = [r.tuple for r in G.folder_tuples(frags).orderBy("folder", "position").collect()]
-    assert sorted(tuples) == sorted(f"(N'{b}')" for b in range(12))
+    folder = os.path.join(root, "workbook_id=7")
+    assert sorted(os.listdir(folder)) == sorted(f"batch_{b}.sql" for b in range(12))
+    frags = read_fragments(spark, folder)
+    tuples = [(r.position, r.tuple) for r in G.folder_tuples(frags).orderBy("folder", "position").collect()]
+    assert tuples == [(b + 1, f"(N'{b}')") for b in range(12)]
+    with pytest.raises(FileExistsError):
+        jobs.write_statements(stmts, root, ["workbook_id"])
 
 
 def test_merged_folder_script(spark, scratch):
@@ -55,21 +55,20 @@ def test_merged_folder_script(spark, scratch):
     ordered = G.ordered_files(frags)
     assert [r.name for r in ordered.orderBy("ordinal").collect()] == ["batch_0.sql", "batch_1.sql", "batch_2.sql", "batch_10.sql"]
     out = os.path.join(scratch, "merged")
-    counts = jobs.write_merged_folders(ordered, out).collect()
+    counts = jobs.write_merged_folders(ordered.withColumn("folder", F.lit("x/../ä b")), out).collect()
     assert [r.files for r in counts] == [4]
-    written = sorted(glob.glob(os.path.join(out, "folder=*", "part-*")))
-    text = "".join(open(p, encoding="utf-8").read() for p in written)
-    assert text == "\n".join(f"INSERT INTO t ([a]) VALUES\n(N'{b}');" for b in (0, 1, 2, 10)) + "\n"
+    with open(os.path.join(out, "x", "%2E%2E", "ä b_merged"), encoding="utf-8") as f:
+        assert f.read() == "\n".join(f"INSERT INTO t ([a]) VALUES\n(N'{b}');" for b in (0, 1, 2, 10))
 
 
 def test_scripts_keep_line_order(spark, scratch):
     lines = spark.createDataFrame([(1, i, f"line {i}") for i in range(1, 500)] + [(2, 1, "other")],
                                   "file_id long, line_no long, line string").repartition(7)
     out = os.path.join(scratch, "scripts")
-    jobs.write_scripts(lines, out, ["file_id"])
-    parts = sorted(glob.glob(os.path.join(out, "file_id=1", "part-*")))
-    text = "".join(open(p, encoding="utf-8").read() for p in parts)
-    assert text == "".join(f"line {i}\n" for i in range(1, 500))
+    written = jobs.write_scripts(lines, out, F.concat(F.lit("s"), F.col("file_id").cast("string")))
+    assert sorted(r.path for r in written.collect()) == ["s1", "s2"]
+    with open(os.path.join(out, "s1"), encoding="utf-8") as f:
+        assert f.read() == "\n".join(f"line {i}" for i in range(1, 500))
 
 
 def test_split_line_reader_numbers_lines_in_order(spark, scratch):

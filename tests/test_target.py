@@ -102,11 +102,11 @@ def test_resumable_export_publishes_once(spark, scratch):
     first = jobs.export_resumable(spark, stmts, root, "k1")
     files = sorted(os.path.relpath(os.path.join(d, f), first) for d, _, fs in os.walk(first) for f in fs
                    if not f.startswith(".") and f != "_SUCCESS")
-    assert [f.split(os.sep)[:2] for f in files] == [["workbook_id=1", "batch_id=0"], ["workbook_id=1", "batch_id=1"]]
+    assert files == ["workbook_id=1/batch_0.sql", "workbook_id=1/batch_1.sql"]
     before = {f: os.path.getmtime(os.path.join(first, f)) for f in files}
     assert jobs.export_resumable(spark, stmts, root, "k1") == first
     assert {f: os.path.getmtime(os.path.join(first, f)) for f in files} == before
-    text = spark.read.text(os.path.join(first, "workbook_id=1", "batch_id=0")).collect()
+    text = spark.read.text(os.path.join(first, "workbook_id=1", "batch_0.sql")).collect()
     assert [r.value for r in text] == ["INSERT a;"]
 
 
