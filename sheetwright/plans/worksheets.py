@@ -1,7 +1,7 @@
 """Worksheet jobs: decode, cleanse, deduplicate, number, batch and render workbook rows as SQL.
 
-Every function takes ``(spark, data_dir)``, reads the folder's tables and returns a lazy
-DataFrame. The building blocks take DataFrames, so the same plans run on any source of
+Every function takes ``(spark, data_dir)``, reads the folder's tables and returns a
+DataFrame; some already run Spark jobs that count or write intermediates. The building blocks take DataFrames, so the same plans run on any source of
 decoded sheet rows.
 """
 
