@@ -35,8 +35,8 @@ def test_personal_data(spark):
     # Made-up addresses and numbers.
     draw = random.Random(1)
     bits = ["a.b@c.de", "x@y", "@", "é", "🙂", "1.2.3.4", "300.1.1.1", ".5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 123-4567",
-            "+1", " ", "\n", "-", "_", "007", "a@b.co_x@d.com", "+", "12345678901234567890", "."]
-    texts = [None, "", "9" * 5000, "a" * 20000, "1-" * 3000, *["".join(draw.choices(bits, k=draw.randint(1, 12))) for _ in range(300)]]
+            "+1", " ", "\n", "-", "_", "007", "a@b.co_x@d.com", "+", "12345678901234567890", ".", "0.0.0.0", "10.0.0.1", "00.1.2.3"]
+    texts = [None, "", "9" * 5000, "a" * 20000, "1-" * 3000, "0.0.0.0 10.0.0.1 00.1.2.3 0256.0.0.1", *["".join(draw.choices(bits, k=draw.randint(1, 12))) for _ in range(300)]]
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans if s.kind != "term"]
            for r in disclosure.personal_data(frame(spark, texts)).collect()}
     for i, t in enumerate(texts):
