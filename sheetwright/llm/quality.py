@@ -115,21 +115,21 @@ def apply_rules(docs: DataFrame, labels: DataFrame, limit: float = 0.01, error:
     ``labels`` has ``(doc_id, quality)``, 1 for good. ``base_failed`` marks documents with fewer
     than 50 words or with more than half their words in repeated windows; they are not kept. Of
     the good documents of a language, each further rule rejects at most ``limit``, with
-    confidence ``1 - error`` for all together. A null or empty text has no words and fails; a
-    null language is a stratum without labels. Rows are returned as often as they occur. Labels
-    that repeat or name no document do no harm.
+    confidence ``1 - error`` for all together. A null or empty text has no words and fails;
+    documents with a null language are a stratum of their own. Rows are returned as often as they
+    occur. Labels that repeat or name no document do no harm.
     """
     measured = write_and_reread(measures(docs.select("doc_id", "text", "lang")))
     scored = measured.withColumns(signals()).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1").select("doc_id")
-    labelled = scored.filter(~F.col("base_failed") & F.col("lang").isNotNull()).join(good, "doc_id", "left_semi")
+    labelled = scored.filter(~F.col("base_failed")).join(good, "doc_id", "left_semi")
     cutoffs = write_and_reread(proven_cutoffs(labelled, limit, error))
     fails = [F.coalesce(F.col(name) > F.col("cutoffs")[name], F.lit(False)) for name in signals()]
     rejected = fails[0]
     for f in fails[1:]:
         rejected = rejected | f
-    return scored.join(F.broadcast(cutoffs), F.col("lang") == F.col("of"), "left").select(
+    return scored.join(F.broadcast(cutoffs), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~rejected).alias("kept"))
 

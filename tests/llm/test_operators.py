@@ -58,6 +58,15 @@ def test_quality_measures(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want, t
 
 
+def test_rules_judge_texts_without_language(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    texts = [good] * 1000 + [good + "#" * 60]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(1000)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.apply_rules(docs, labels).filter("kept").collect()}
+    assert kept == set(range(1000))
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(3)
     texts = [None, "", *["w " * draw.randint(1, 60) for _ in range(400)]]
