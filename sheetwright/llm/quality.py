@@ -24,22 +24,20 @@ CUTOFFS = [0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8
 def repeated_words(hashes: Column) -> Column:
     """Words lying in a 3-word window that occurs twice or more, given the hash of every word.
 
-    Window hashes are sorted with their position in the low 26 bits, so equal windows are
-    neighbours; the sort costs n log n however repetitive the text is.
+    Windows are sorted by their 64-bit hash and position, so equal ones are neighbours; the sort
+    costs n log n however repetitive the text is.
     """
-    low = (1 << 26) - 1
-
     def runs(h: Column) -> Column:
         return F.transform(F.slice(h, 1, F.greatest(F.size(h) - 2, F.lit(0))),
-                           lambda x, i: F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)).bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")))
+                           lambda x, i: F.struct(F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)).alias("window"), i.cast("long").alias("at")))
 
     def same(x: Column, y: Column) -> Column:
-        return F.shiftright(x, 26) == F.shiftright(y, 26)
+        return x["window"] == y["window"]
 
     def repeated(k: Column) -> Column:
         return F.transform(F.filter(k, lambda x, i: F.coalesce(same(x, F.get(k, i + 1)), F.lit(False))
                                     | F.coalesce(same(x, F.get(k, i - 1)), F.lit(False))),
-                           lambda x: x.bitwiseAND(F.lit(low)))
+                           lambda x: x["at"])
 
     found = F.sort_array(let(F.sort_array(let(hashes, runs)), repeated))
     return F.aggregate(found, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last")),

@@ -58,6 +58,12 @@ def test_quality_measures(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want, t
 
 
+def test_windows_that_share_most_hash_bits_differ(spark):
+    # The windows (147862, 0, 0) and (1574400, 0, 0) have hashes with the same upper 38 bits.
+    words = spark.createDataFrame([([147862, 0, 0, 5, 1574400, 0, 0],), ([7, 0, 0, 5, 7, 0, 0],)], "h array<long>")
+    assert [r.n for r in words.select(quality.repeated_words(F.col("h")).alias("n")).collect()] == [0, 6]
+
+
 def test_rules_judge_texts_without_language(spark):
     good = " ".join(f"word{i}" for i in range(60))
     texts = [good] * 1000 + [good + "#" * 60]
