@@ -1,15 +1,15 @@
 """Personal data in texts, and the terms around it that would still give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern. Hiding
-them is not enough when other words of the line identify the same person. The corpus shows which
-do: if a term occurs almost only in lines that hold one protected value, seeing the term
+them is not enough when other words of the text identify the same person. The corpus shows which
+do: if a term occurs almost only in texts that hold one protected value, seeing the term
 discloses the value. A term is hidden too when its pointwise mutual information with the value
 reaches a set share of the value's own information content.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwright.llm.text import full_text, let
@@ -84,53 +84,68 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, share: float, support: int, shortest: int) -> DataFrame:
-    """``(doc_id, text_key, terms)``: the terms to hide in documents that hold a protected value.
+def _terms(text: Column, shortest: int) -> Column:
+    return F.filter(F.split(text, _TERM_GAP), lambda t: F.length(t) >= shortest)
 
-    The probability of a value is the share of the corpus' terms that stand in its lines.
-    Values and pairs seen in fewer than ``support`` different texts are no evidence and left out.
+
+def disclosing_terms(docs: DataFrame, found: DataFrame, share: float, shortest: int) -> DataFrame:
+    """``(doc_id, text_key, extra)``: where terms stand that disclose a protected value of the document.
+
+    The probability of a value is the share of the corpus' terms that stand in texts with it. Its
+    probability given a term comes from the term's uses, with one more use added that follows the
+    corpus; so a single sighting proves little, and rarer values need no more evidence than
+    others. Equal texts count once. Values that stand in the same texts are judged together.
     """
-    values = found.select("text_key", F.explode("spans.value").alias("value")).groupBy("value").agg(
-        F.count_distinct("text_key").alias("texts")).filter(F.col("texts") >= support).select("value")
-    holders = _small(found.select("doc_id", "text_key", F.explode("spans.value").alias("value")).distinct()
-                     .join(_small(values), "value", "left_semi"))
     text = full_text("text")
-    every = "|".join(f"(?:{p})" for p in PATTERNS.values())
-    lines = (docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
-             .join(holders, ["doc_id", "text_key"]).select("doc_id", "text_key", "value", F.explode(F.split("text", "\n")).alias("line"))
-             .filter(F.contains("line", "value")))
-    near = write_and_reread(
-        lines.select("doc_id", "text_key", "value", F.explode(F.split(F.regexp_replace("line", every, " "), _TERM_GAP)).alias("term"))
-        .filter(F.length("term") >= shortest))
-    pairs = near.groupBy("value", "term").agg(F.count("*").alias("together"), F.count_distinct("text_key").alias("texts")).filter(
-        F.col("texts") >= support)
-    pairs = write_and_reread(pairs)
-    terms = docs.select(F.explode(F.split(text, _TERM_GAP)).alias("term")).filter(F.length("term") >= shortest)
-    uses = terms.join(_small(pairs.select("term").distinct()), "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses"))
-    all_terms = docs.agg(F.sum(F.size(F.split(text, _TERM_GAP)))).first()[0] or 1
-    chance = near.groupBy("value").agg((F.count("*") / all_terms).alias("chance"))
-    information = F.log2(F.col("together") / F.col("uses") / F.col("chance"))
-    telling = pairs.join(uses, "term").join(chance, "value").filter(information >= share * -F.log2("chance")).select("value", "term")
-    return near.join(telling, ["value", "term"], "left_semi").groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_set("term")).alias("terms"))
-
-
-def personal_data(docs: DataFrame, share: float = 0.95, support: int = 3, shortest: int = 5) -> DataFrame:
+    copies = _small(found.groupBy("text_key").agg(F.count("*").alias("copies")).filter("copies > 1"))
+
+    def weighed(df: DataFrame) -> DataFrame:
+        return df.join(copies, "text_key", "left").withColumn("weight", 1 / F.coalesce("copies", F.lit(1))).drop("copies")
+
+    all_terms = weighed(found.select("text_key", "n_terms")).agg(F.sum(F.col("n_terms") * F.col("weight"))).first()[0] or 1
+    held = found.filter(F.size("spans") > 0).select("doc_id", "text_key", "n_terms", F.explode("spans.value").alias("value")).distinct()
+    places = held.select("value", "text_key", "n_terms").distinct().groupBy("value").agg(
+        F.xxhash64(F.bit_xor(F.xxhash64("text_key")), F.bit_xor(F.xxhash64("text_key", F.lit(1))), F.count("*")).alias("place"),
+        (F.sum("n_terms") / all_terms).alias("chance"))
+    holders = _small(held.join(_small(places), "value").select("doc_id", "text_key", "place", "chance").distinct())
+    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
+
+    def telling(uses: Column) -> Column:
+        # The pointwise mutual information reaches the share of the value's information content.
+        return (F.col("together") + F.col("chance")) / (uses + 1) >= F.pow("chance", F.lit(1 - share))
+
+    pairs = write_and_reread(
+        weighed(texts.join(holders, ["doc_id", "text_key"])).select("place", "chance", "weight", F.explode(_terms(F.col("text"), shortest)).alias("term"))
+        .groupBy("place", "chance", "term").agg(F.round(F.sum("weight"), 6).alias("together")).filter(telling(F.col("together"))))
+    uses = weighed(texts.select("text_key", "text")).select("weight", F.explode(_terms(F.col("text"), shortest)).alias("term")).groupBy("term").agg(
+        F.round(F.sum("weight"), 6).alias("uses"))
+    hidden = _small(pairs.join(uses, "term").filter(telling(F.col("uses"))).select("place", "term"))
+
+    pieces = F.zip_with(F.split("text", _TERM_GAP, -1), F.regexp_extract_all("text", F.lit(_TERM_GAP), F.lit(0)),
+                        lambda t, gap: F.struct(t.alias("term"), F.coalesce(F.length(gap), F.lit(0)).alias("gap")))
+    before = Window.partitionBy("doc_id", "text_key").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    located = (texts.join(holders.select("doc_id", "text_key").distinct(), ["doc_id", "text_key"], "left_semi")
+               .groupBy("doc_id", "text_key").agg(F.first("text").alias("text"))
+               .select("doc_id", "text_key", F.posexplode(pieces).alias("pos", "piece")).select("doc_id", "text_key", "pos", "piece.*")
+               .withColumn("start", F.coalesce(F.sum(F.length("term") + F.col("gap")).over(before), F.lit(0)).cast("int"))
+               .filter(F.length("term") >= shortest))
+    return located.join(holders, ["doc_id", "text_key"]).join(hidden, ["place", "term"], "left_semi").groupBy("doc_id", "text_key").agg(
+        F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.length("term")).alias("end"), F.col("term").alias("value")))).alias("extra"))
+
+
+def personal_data(docs: DataFrame, share: float = 0.95, shortest: int = 5) -> DataFrame:
     """``(doc_id, text_key, spans)`` of every document, spans as ``(kind, start, end, value)``.
 
     After the four pattern kinds come spans of kind ``term``: words that disclose a protected
-    value of the same line, unless they lie inside another span. A null text counts as empty and
-    has no spans. Repeated rows are each returned. ``text_key`` is the text's 64-bit hash. An
+    value of the same document, unless they lie inside another span. A null text counts as empty
+    and has no spans. Repeated rows are each returned. ``text_key`` is the text's 64-bit hash. An
     empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
     text = full_text("text")
-    found = write_and_reread(docs.select("doc_id", F.xxhash64(text).alias("text_key"), base_spans(text).alias("spans")))
-    hidden = _small(disclosing_terms(docs, found.filter(F.size("spans") > 0), share, support, shortest))
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    terms = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key")).join(hidden, ["doc_id", "text_key"])
-    located = terms.groupBy("doc_id", "text_key").agg(F.first(F.struct("text", "terms")).alias("t")).select(
-        "doc_id", "text_key", "t.*").select("doc_id", "text_key", matches(F.col("text"), pattern).alias("extra"))
+    found = write_and_reread(docs.select("doc_id", F.xxhash64(text).alias("text_key"), base_spans(text).alias("spans"),
+                                         F.size(_terms(text, shortest)).alias("n_terms")))
+    located = disclosing_terms(docs, found, share, shortest)
     extra = F.transform(
         F.filter(F.coalesce("extra", F.array().cast("array<struct<start:int,end:int,value:string>>")),
                  lambda e: ~F.exists("spans", lambda s: (e["start"] < s["end"]) & (s["start"] < e["end"]))),

@@ -43,6 +43,17 @@ def test_personal_data(spark):
         assert got[i] == spans(t), t
 
 
+def test_terms_that_disclose_a_value_of_one_text(spark):
+    # A made-up person and address.
+    told = "🙂 Quillfeather wrote once\nfrom Harbour street.\nReply to quillfeather@a.example, Quillfeather said. Harbour"
+    texts = [told, told, None, "", *[f"Harbour street and words number{i} that others wrote, Reply once. " * 100 for i in range(200)]]
+    got = {r.doc_id: [s.value for s in r.spans] for r in disclosure.personal_data(frame(spark, texts)).collect()}
+    assert got[0] == got[1] == ["quillfeather@a.example", "Quillfeather", "Quillfeather"]
+    assert not any(got[i] for i in range(2, len(texts)))
+    spans = disclosure.personal_data(frame(spark, texts)).filter("doc_id = 0").first().spans
+    assert all(told[s.start:s.end] == s.value for s in spans)
+
+
 def test_quality_measures(spark):
     draw = random.Random(2)
     texts = [None, "", " \n ", "a", "a a a", "a a a a a", "x y z x y z", "l1 a\nl1 a\n\n\nl2 b", "#$% <a>",
