@@ -8,8 +8,9 @@ suffixes of the whole corpus would move a multiple of its size, so suffixes are
    runs of windows with one pick each. Only runs whose pick occurs elsewhere can repeat.
 2. A run whose whole stretch of text occurs elsewhere repeats entirely; hashes of the stretches
    settle that.
-3. The other runs, at the edges of repeated passages, are brought together by their pick, and
-   their windows are matched one by one.
+3. The windows of the other runs whose pick occurs elsewhere, at the edges of repeated passages,
+   are counted one by one by their hashes. Equal windows are added up before they are shuffled,
+   so a passage with many different surroundings gathers nowhere.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwright.llm.arrays import shard_bits, write_shards
+from sheetwright.llm.arrays import Shards, shard_bits, write_shards
 from sheetwright.llm.hashing import mix, prefix_sums, range_hashes, text_chunks
 from sheetwright.session import write_and_reread
 from sheetwright.sources.tables import load
@@ -77,12 +78,8 @@ def _places(ids: pa.Array, runs: Runs, offsets: np.ndarray) -> np.ndarray:
     return mix(mix(doc[runs.row]) + (runs.first - offsets[runs.row]).astype(np.uint64)) >> np.uint64(1)
 
 
-def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """``(stretch, whole, place)`` of the runs whose pick occurs more than once.
-
-    ``whole`` tells that the stretch itself repeats; ``place`` names one of its places if other
-    stretches have the same pick and have to be matched with it, and is null otherwise.
-    """
+def stretches_of(docs: DataFrame, length: int) -> DataFrame:
+    """``(pick, stretch, place, n)`` of all runs; ``place`` names one of the ``n`` places of a stretch."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
@@ -97,58 +94,32 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
                                    "place": place[at].view(np.int64), "n": n})
 
     found = docs.mapInArrow(rows, "pick long, stretch long, place long, n long")
-    # Dealt by pick alone, which serves both steps; equal stretches were combined above.
-    each = found.repartition("pick").groupBy("pick", "stretch").agg(F.min("place").alias("place"), F.sum("n").alias("n"))
-    kinds = F.count("*").over(Window.partitionBy("pick"))
-    return each.withColumn("kinds", kinds).filter("n > 1 or kinds > 1").select(
-        "stretch", (F.col("n") > 1).alias("whole"), F.when(F.col("kinds") > 1, F.col("place")).alias("place"))
+    return found.groupBy("pick", "stretch").agg(F.min("place").alias("place"), F.sum("n").alias("n"))
 
 
-def _sorted_arrays(*names: str):
-    def build(table: pa.Table) -> dict[str, np.ndarray]:
-        keys = table.column("stretch").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        return {"keys": keys[order]} | {n: table.column(n).to_numpy()[order] for n in names}
+def _sorted_arrays(table: pa.Table) -> dict[str, np.ndarray]:
+    keys = table.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return {"keys": keys[order], "value": table.column("value").to_numpy()[order]}
 
-    return build
 
+def _lookup(df: DataFrame, key: str, value: Column) -> Shards:
+    """Sorted arrays of a table's keys and values."""
+    df = write_and_reread(df.select(F.col(key).alias("key"), value.alias("value")))
+    return write_shards(df, "key", shard_bits(df.count()), _sorted_arrays)
 
-def _window_matches(length: int):
-    """Mapper from stretches, dealt by pick, to the parts ``[begin, end)`` their repeated windows cover."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        names = table.column("stretch").to_numpy()
-        hashes, owners, places, base = [], [], [], 0
-        for chunk in table.column("bytes").chunks:
-            raw = chunk.cast(pa.large_binary())
-            for first, data, offsets in text_chunks_of(raw):
-                inside = np.diff(offsets) - length + 1
-                owner = np.repeat(np.arange(len(inside)), inside)
-                place = np.arange(int(inside.sum())) - np.repeat(np.cumsum(inside) - inside, inside)
-                at = offsets[:-1][owner] + place
-                hashes.append(range_hashes(prefix_sums(data), at, at + length))
-                owners.append(owner + base + first)
-                places.append(place)
-            base += len(chunk)
-        hashes, owners, places = np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
-        _, of, n = np.unique(hashes, return_inverse=True, return_counts=True)
-        hit = np.flatnonzero(n[of] > 1)
-        owners, places = owners[hit], places[hit]
-        new = np.ones(len(hit), bool)
-        new[1:] = (owners[1:] != owners[:-1]) | (places[1:] > places[:-1] + length)
-        a = np.flatnonzero(new)
-        b = np.append(a[1:], len(hit)) - 1 if len(a) else a
-        yield pa.record_batch({"stretch": names[owners[a]], "begin": places[a].astype(np.int32), "end": (places[b] + length).astype(np.int32)})
-
-    return rows
-
-
-def text_chunks_of(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """:func:`text_chunks` of a binary column."""
-    return text_chunks(pa.Array.from_buffers(pa.large_string(), len(column), column.buffers(), offset=column.offset))
+
+def _find(table: Shards, hashes: np.ndarray, missing: int) -> np.ndarray:
+    """Values of hashes in any order."""
+    names, of = np.unique(hashes, return_inverse=True)
+    return table.find(names, "value", missing=missing)[0][of]
+
+
+def _windows(data: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of all windows of the runs ``first..last``."""
+    sizes = last - first + 1
+    at = np.arange(int(sizes.sum())) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    return at, range_hashes(prefix_sums(data), at, at + length)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -161,48 +132,37 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     gives an empty result. Strings are compared by 64-bit hashes.
     """
     docs = docs.select("doc_id", "text")
-    known = write_and_reread(repeated_stretches(docs, length))
-    bits = shard_bits(known.count())
-    named = known.select("stretch", F.col("whole").cast("byte").alias("whole"), F.coalesce("place", F.lit(-1)).alias("place"))
-    stretches = write_shards(named, "stretch", bits, _sorted_arrays("whole", "place"))
+    known = write_and_reread(stretches_of(docs, length))
+    repeated = _lookup(known.filter("n > 1"), "stretch", F.col("place"))
+    picks = known.groupBy("pick").agg(F.min("stretch").alias("low"), F.max("stretch").alias("top")).filter("low <> top")
+    shared = _lookup(picks, "pick", F.lit(1).cast("byte"))
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column("text")):
                 runs = window_runs(data, offsets, length)
-                names, of = np.unique(runs.stretch, return_inverse=True)
-                chosen = stretches.find(names, "place", missing=-1)[0][of]
-                sent = np.flatnonzero(chosen == _places(batch.column("doc_id").slice(first), runs, offsets).view(np.int64))
-                raw = data.tobytes()
-                yield pa.record_batch({
-                    "pick": runs.pick[sent].view(np.int64), "stretch": runs.stretch[sent].view(np.int64),
-                    "bytes": pa.array([raw[a:b + length] for a, b in zip(runs.first[sent].tolist(), runs.last[sent].tolist())], pa.binary())})
+                place = _find(repeated, runs.stretch, -1)
+                once = (place == -1) | (place == _places(batch.column("doc_id").slice(first), runs, offsets).view(np.int64))
+                sent = once & (_find(shared, runs.pick, 0) > 0)
+                windows, n = np.unique(_windows(data, runs.first[sent], runs.last[sent], length)[1], return_counts=True)
+                yield pa.record_batch({"window": windows.view(np.int64), "n": n})
 
-    parts = 1 << shard_bits(8 * known.filter("place is not null").count())
-    matched = docs.mapInArrow(edges, "pick long, stretch long, bytes binary").repartition(parts, "pick").mapInArrow(
-        _window_matches(length), "stretch long, begin int, end int")
-    matched = write_and_reread(matched.distinct())
-    covers = write_shards(matched, "stretch", shard_bits(matched.count()), _sorted_arrays("begin", "end"))
+    counted = docs.mapInArrow(edges, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
+    windows = _lookup(counted.filter("n > 1"), "window", F.lit(1).cast("byte"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column("text")):
                 runs = window_runs(data, offsets, length)
-                names, of = np.unique(runs.stretch, return_inverse=True)
-                whole = stretches.find(names, "whole")[0][of] > 0
+                whole = _find(repeated, runs.stretch, -1) != -1
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, runs.first[whole], 1)
                 np.add.at(change, runs.last[whole] + length, -1)
-                order = np.argsort(of, kind="stable")
-                owner = np.searchsorted(of[order], np.arange(len(names) + 1))
-                for shard, run in covers.groups(names):
-                    keys = covers.array(shard, "keys")
-                    a, b = np.searchsorted(keys, names[run], "left"), np.searchsorted(keys, names[run], "right")
-                    for i in np.flatnonzero(b > a):
-                        starts = runs.first[order[owner[run.start + i]:owner[run.start + i + 1]]]
-                        for j in range(a[i], b[i]):
-                            np.add.at(change, starts + int(covers.array(shard, "begin")[j]), 1)
-                            np.add.at(change, starts + int(covers.array(shard, "end")[j]), -1)
+                edge = ~whole & (_find(shared, runs.pick, 0) > 0)
+                at, hashes = _windows(data, runs.first[edge], runs.last[edge], length)
+                at = at[_find(windows, hashes, 0) > 0]
+                np.add.at(change, at, 1)
+                np.add.at(change, at + length, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 begins = gone.copy()
                 begins[1:] &= ~gone[:-1]

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from sheetwright.llm.passages import remove_repeats
 
 
@@ -36,5 +38,22 @@ def test_all_repeated_strings_go(spark):
         assert rows[i] == want, i
 
 
+def test_texts_that_share_a_line_gather_in_no_task(spark, monkeypatch):
+    draw = random.Random(6)
+    line = "".join(draw.choices("abcdefgh", k=60))
+    texts = ["".join(draw.choices("abcdefgh", k=100)) + line + "".join(draw.choices("abcdefgh", k=100)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    deal, most = type(docs).repartition, []
+
+    def watched(df, *by):
+        out = deal(df, *by)
+        most.append(max((r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()), default=0))
+        return out
+
+    monkeypatch.setattr(type(docs), "repartition", watched)
+    assert {r.n_removed for r in remove_repeats(docs, 40).collect()} <= set(range(60, 70))
+    assert max(most) < len(texts)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
