@@ -20,6 +20,8 @@ from sheetwright.sources.tables import load
 _LANES = (1 << 32) + 1
 # Documents whose ids fall in one range of this width are placed next to each other by one task.
 ID_RANGE = 4096
+# Fingerprints with near ones that are broadcast; more are joined with a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def terms(text: Column) -> Column:
@@ -73,6 +75,17 @@ def within_radius(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFr
                       F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))).alias("distance")).distinct()
 
 
+def near_counts(prints: DataFrame) -> DataFrame:
+    """``(fingerprint, n_near)``: how many other rows have a fingerprint within the radius, if any."""
+    copies = write_and_reread(prints.groupBy("fingerprint").agg(F.count("*").alias("copies")))
+    pairs = within_radius(copies).select(F.explode(F.array(
+        F.struct(F.col("a").alias("fingerprint"), F.col("b").alias("other")),
+        F.struct(F.col("b").alias("fingerprint"), F.col("a").alias("other")))).alias("p")).select("p.*")
+    others = pairs.join(copies.withColumnRenamed("fingerprint", "other"), "other").select("fingerprint", F.col("copies").alias("n"))
+    return others.union(copies.filter("copies > 1").select("fingerprint", F.col("copies") - 1)).groupBy("fingerprint").agg(
+        F.sum("n").alias("n_near"))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """Each document ``(doc_id, text)`` with ``next_id`` and ``next_text`` of the one after it by ``doc_id``.
 
@@ -101,7 +114,8 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     In the copy the last ``n_chars div 4`` code points are replaced by the first as many (or
     all) of the next document by ``doc_id``; the last is followed by the first. ``near_edited``
     and ``near_next`` are the :func:`likeness` to the copy's and to the next document's
-    fingerprint. A null text counts as empty; texts without words have the fingerprint 0, and
+    fingerprint. ``n_near`` counts the other documents of the whole table whose fingerprints are
+    within the radius of :func:`within_radius`. A null text counts as empty; texts without words have the fingerprint 0, and
     are alike only to each other. Rows equal in ``doc_id`` and text are returned once. An empty
     table gives an empty result.
     """
@@ -118,13 +132,17 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
         for i, name in enumerate(["own", "changed"])]))
     following = prints.groupBy(F.col("doc_id").alias("of")).agg(F.min("own").alias("next"))
 
+    near = write_and_reread(near_counts(prints.select(F.col("own").alias("fingerprint")))).withColumnRenamed("fingerprint", "own")
+    near = F.broadcast(near) if near.count() <= BROADCAST_ROWS else near
+
     def text_of(bits: str) -> Column:
         return F.lower(F.lpad(F.hex(bits), 16, "0"))
 
-    return prints.join(following, F.col("next_id").eqNullSafe(F.col("of"))).select(
+    return prints.join(following, F.col("next_id").eqNullSafe(F.col("of"))).join(near, "own", "left").select(
         "doc_id", "n_chars", "edited_sha256", text_of("own").alias("fingerprint"),
         text_of("changed").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"))
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
+        F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,14 +146,18 @@ def test_line_dedup(spark, monkeypatch, paired):
 def test_fingerprints(spark):
     draw = random.Random(5)
     texts = [None, "", "one", *[" ".join(draw.choices([f"w{i}" for i in range(300)], k=200)) for _ in range(30)]]
-    texts.append(texts[5])
+    texts += [texts[5], texts[6] + " w1", texts[6] + " w2"]
     rows = {r.doc_id: r for r in simhash.compare_neighbours(frame(spark, texts)).collect()}
     import hashlib
     for i, t in enumerate(texts):
         t, following = t or "", texts[(i + 1) % len(texts)] or ""
         q = len(t) // 4
         assert rows[i].edited_sha256 == hashlib.sha256((t[:len(t) - q] + following[:q]).encode()).hexdigest()
-    assert rows[5].fingerprint == rows[len(texts) - 1].fingerprint
+    assert rows[5].fingerprint == rows[len(texts) - 3].fingerprint
+    prints = {i: int(r.fingerprint, 16) for i, r in rows.items()}
+    for i, r in rows.items():
+        assert r.n_near == sum((prints[i] ^ p).bit_count() <= 3 for j, p in prints.items() if j != i)
+    assert rows[5].n_near >= 1 and rows[6].n_near >= 1
     assert min(rows[i].near_edited for i in range(4, 30)) > max(rows[i].near_next for i in range(4, 30))
     values = [draw.getrandbits(63) for _ in range(50)]
     values += [v ^ sum(1 << b for b in draw.sample(range(63), draw.randint(1, 5))) for v in values]
