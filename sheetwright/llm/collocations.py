@@ -7,7 +7,8 @@ the distinct chunks only, each weighted by its frequency. A phrase belongs to th
 starts before the shared words, so none is counted twice.
 
 Counts go from short to long: a phrase is counted only if the shorter ones in it are frequent, as it
-can't be more frequent than they are.
+can't be more frequent than they are. Word pairs and longer phrases are first counted by hash; only
+those whose hash is frequent are then counted by their text, which makes the counts exact.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ LONGEST = 4
 # Words that neighbouring chunks share; a phrase that starts before them ends inside the chunk.
 SHARED = LONGEST - 1
 # A chunk ends at about one in this many word triples.
-CHUNK_WORDS = 16
+CHUNK_WORDS = 64
 # Ranked phrases are first cut to the best of each of this many parts of a language.
 RANK_PARTS = 64
 LOOKUP_ROWS = 200_000
@@ -121,12 +122,16 @@ def parse_chunks(docs: DataFrame) -> DataFrame:
     return parsed.groupBy("lang", "chunk", "shared").agg(F.sum("weight").alias("weight"))
 
 
-def count_phrases(chunks: DataFrame, lengths: range, least: int, known: list[Shards]) -> DataFrame:
-    """``(lang, phrase, size, h, f)`` of the phrases of these lengths found ``least`` times or more.
+def count_phrases(chunks: DataFrame, lengths: range, known: list[Shards], bits: int = 64,
+                  wanted: Shards | None = None, texts: bool = True) -> DataFrame:
+    """``(lang, phrase, size, h, f)`` of the phrases of these lengths, or ``(h, f)`` without ``texts``.
 
-    ``known`` holds the hashes of frequent single words, then of frequent word pairs, as far as they
-    have been counted; a phrase with a word or pair that is not among them is left out.
+    ``known`` holds the hashes of frequent words, then of frequent word pairs, as far as they have been
+    counted; a phrase with a word or pair that is not among them is left out, as is one of three words
+    or more that is not among the ``wanted``. Hashes of several words keep their upper ``bits``.
     """
+    upper = np.uint64((1 << 64) - (1 << (64 - bits)))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             salts, shared = _language_salts(batch.column("salt")), batch.column("shared").to_numpy()
@@ -139,30 +144,39 @@ def count_phrases(chunks: DataFrame, lengths: range, least: int, known: list[Sha
                 own = np.arange(n) < last - shared[first + chunk]
 
                 def hashed(at: np.ndarray, size: int) -> np.ndarray:
-                    return _salted(range_hashes(sums, starts[at], ends[at + size - 1]), salt[at])
+                    h = _salted(range_hashes(sums, starts[at], ends[at + size - 1]), salt[at])
+                    return h if size == 1 else h & upper
+
+                def among(shards: Shards, at: np.ndarray, size: int) -> np.ndarray:
+                    different, of = np.unique(hashed(at, size), return_inverse=True)
+                    return at[(shards.find(different, "there")[0] > 0)[of]]
 
-                frequent = np.ones(n, bool)
+                frequent = np.zeros(n, bool)
                 for size, shards in enumerate(known, 1):
                     fits = np.flatnonzero(np.arange(n) + size <= last)
                     if size > 1:
                         fits = fits[frequent[fits] & frequent[fits + 1]]
-                    different, of = np.unique(hashed(fits, size), return_inverse=True)
+                    found = among(shards, fits, size)
                     frequent = np.zeros(n, bool)
-                    frequent[fits] = (shards.find(different, "there")[0] > 0)[of]
-                inner = max(1, len(known))
+                    frequent[found] = True
                 for size in lengths:
                     at = np.flatnonzero(own & (np.arange(n) + size <= last))
-                    for i in range(size - inner + 1 if known else 0):
+                    for i in range(size - len(known) + 1 if known else 0):
                         at = at[frequent[at + i]]
+                    if wanted is not None and size > 2:
+                        at = among(wanted, at, size)
                     h = hashed(at, size)
                     found, f = _summed(h, weight[first + chunk[at]])
-                    at = at[found]
-                    yield pa.record_batch({
-                        "lang": batch.column("lang").take(pa.array(first + chunk[at])), "phrase": cut_ranges(data, starts[at], ends[at + size - 1]),
-                        "size": pa.array(np.full(len(at), size, np.int32)), "h": h[found].view(np.int64), "f": f})
+                    out, at = {"h": h[found].view(np.int64), "f": f}, at[found]
+                    if texts:
+                        out |= {"lang": batch.column("lang").take(pa.array(first + chunk[at])), "size": np.full(len(at), size, np.int32),
+                                "phrase": cut_ranges(data, starts[at], ends[at + size - 1])}
+                    yield pa.record_batch(out)
 
-    counted = chunks.withColumn("salt", F.xxhash64("lang")).mapInArrow(rows, "lang string, phrase string, size int, h long, f long")
-    return counted.groupBy("lang", "phrase", "size", "h").agg(F.sum("f").alias("f"))
+    keys = ["h", "lang", "size", "phrase"] if texts else ["h"]
+    counted = chunks.withColumn("salt", F.xxhash64("lang")).mapInArrow(
+        rows, "h long, f long" + (", lang string, size int, phrase string" if texts else ""))
+    return counted.groupBy(*keys).agg(F.sum("f").alias("f"))
 
 
 def _hash_set(phrases: DataFrame) -> Shards:
@@ -174,17 +188,19 @@ def _hash_set(phrases: DataFrame) -> Shards:
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """``(lang, phrase, size, f)`` of all phrases of up to four words found ``least`` times or more,
+    """``(lang, size, phrase, f)`` of all phrases of up to four words found ``least`` times or more,
     and ``(lang, n)``, the number of words of each language."""
+    often = F.col("f") >= least
     chunks = write_and_reread(parse_chunks(docs))
-    words = write_and_reread(count_phrases(chunks, range(1, 2), least, []))
-    single = words.filter(F.col("f") >= least)
-    known = [_hash_set(single)]
-    pairs = write_and_reread(count_phrases(chunks, range(2, 3), least, known).filter(F.col("f") >= least))
-    known.append(_hash_set(pairs))
-    longer = count_phrases(chunks, range(3, LONGEST + 1), least, known).filter(F.col("f") >= least)
-    found = write_and_reread(single.union(pairs).union(longer).drop("h"))
-    return found, words.groupBy("lang").agg(F.sum("f").alias("n"))
+    words = write_and_reread(count_phrases(chunks, range(1, 2), []))
+    totals = write_and_reread(words.groupBy("lang").agg(F.sum("f").alias("n")))
+    # With 8 bits more than it takes to number all words, few different phrases share a hash.
+    bits = min(64, 8 + int(totals.agg(F.sum("n")).first()[0] or 1).bit_length())
+    known = [_hash_set(words.filter(often))]
+    for lengths in (range(2, 3), range(3, LONGEST + 1)):
+        known.append(_hash_set(write_and_reread(count_phrases(chunks, lengths, known, bits, texts=False).filter(often))))
+    longer = count_phrases(chunks, range(2, LONGEST + 1), known[:2], bits, known[2])
+    return write_and_reread(words.union(longer).filter(often).drop("h")), totals
 
 
 def _part(words: Column, first: Column | int, size: Column | int) -> Column:

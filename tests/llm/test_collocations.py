@@ -35,7 +35,7 @@ def expected(rows, least, best):
             for i, (score, a, p, l, r) in enumerate(sorted(found)[:best], 1)}
 
 
-@pytest.mark.parametrize("spacing, lookup", [(2, 200_000), (16, 0)])
+@pytest.mark.parametrize("spacing, lookup", [(2, 200_000), (64, 0)])
 def test_against_plain_counts(spark, monkeypatch, spacing, lookup):
     monkeypatch.setattr(collocations, "CHUNK_WORDS", spacing)
     monkeypatch.setattr(collocations, "LOOKUP_ROWS", lookup)
