@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwright.llm.arrays import Shards, shard_bits, write_shards
-from sheetwright.llm.hashing import mix, prefix_sums, range_hashes, text_chunks, word_ranges
+from sheetwright.llm.hashing import cut_ranges, mix, prefix_sums, range_hashes, text_chunks, word_ranges
 from sheetwright.operators.joins import bind_lookup
 from sheetwright.session import write_and_reread
 from sheetwright.sources.tables import load
@@ -63,14 +63,6 @@ def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return held, ends - sizes, ends, np.searchsorted(offsets, at, "right") - 1, run
 
 
-def cut_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The byte ranges as strings."""
-    sizes = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    held = data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
-    return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(held)).cast(pa.string())
-
-
 def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of the first of each distinct key, and the sum of its weights."""
     _, at, of = np.unique(keys, return_index=True, return_inverse=True)

@@ -18,12 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.llm.arrays import shard_bits, write_shards
-from sheetwright.llm.hashing import prefix_sums, range_hashes, text_chunks
+from sheetwright.llm.hashing import cut_ranges, prefix_sums, range_hashes, text_chunks
 from sheetwright.llm.text import let
 from sheetwright.session import write_and_reread
 from sheetwright.sources.tables import load
 
 SPACE = "▁"
+# Segments a worker remembers as sent, one for each remainder of their hashes.
+SENT_SLOTS = 1 << 20
+# Characters of a segment whose edges are folded together.
+BLOCK = 256
 
 
 def read_pieces(path: str) -> list[tuple[str, float, bool]]:
@@ -63,40 +67,61 @@ def with_leading_space(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
 def different_segments(docs: DataFrame, joined: np.ndarray) -> DataFrame:
     """``(h, segment)`` of every different segment of the texts, spaces written as in the pieces."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = np.zeros(0, np.uint64)
+        sent = np.zeros(SENT_SLOTS, np.uint64)
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0)):
                 data, offsets = with_leading_space(data, offsets)
                 starts, ends, _ = segment_ranges(data, offsets, joined)
-                hashes, first = np.unique(range_hashes(prefix_sums(data), starts, ends), return_index=True)
-                new = ~np.isin(hashes, sent, assume_unique=True)
-                hashes, first = hashes[new], first[new]
-                sent = np.union1d(sent if len(sent) < 1 << 20 else sent[:0], hashes)
-                text = data.tobytes()
-                found = [text[a:b].decode().replace(" ", SPACE) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-                yield pa.record_batch({"h": hashes.view(np.int64), "segment": pa.array(found, pa.string())})
+                hashes = range_hashes(prefix_sums(data), starts, ends)
+                slots = (hashes % np.uint64(SENT_SLOTS)).astype(np.int64)
+                fresh = np.flatnonzero(sent[slots] != hashes)
+                hashes, at = np.unique(hashes[fresh], return_index=True)
+                sent[slots[fresh[at]]] = hashes
+                yield pa.record_batch({"h": hashes.view(np.int64), "segment": cut_ranges(data, starts[fresh[at]], ends[fresh[at]])})
 
-    return docs.select("text").mapInArrow(rows, "h long, segment string").groupBy("h").agg(F.first("segment").alias("segment"))
+    found = docs.select("text").mapInArrow(rows, "h long, segment string").distinct()
+    return found.select("h", F.replace("segment", F.lit(" "), F.lit(SPACE)).alias("segment"))
 
 
-def best_path(edges: Column, n: Column) -> Column:
+def best_path(blocks: Column, n: Column, longest: int) -> Column:
     """Ids on the best path through a lattice of ``n`` characters.
 
-    ``edges`` are ``(end, start, id, score)``. They are folded by end, then start, into the best
-    last step to every position; of equal scores the first wins, that is the longest last piece.
+    ``blocks`` holds the edges ``(end, start, id, score)``, a sorted array for every ``BLOCK`` end
+    positions. They are folded into the best last step to every position; of equal scores the first
+    wins, that is the longest last piece. A block starts from the last ``longest`` steps of the one
+    before, so the work grows in proportion to ``n``.
     """
-    def fold(best: Column, e: Column) -> Column:
-        score = F.when(e["start"] == 0, e["score"]).otherwise(e["score"] + F.get(best, e["start"] - 1)["score"])
-        step = F.array(F.struct(score.alias("score"), e["start"].alias("start"), e["id"].alias("id")))
-        return (F.when(e["end"] > F.size(best), F.concat(best, step))
-                .when(score > F.get(best, e["end"] - 1)["score"], F.concat(F.slice(best, 1, e["end"] - 1), step)).otherwise(best))
-
-    def walk(best: Column) -> Column:
-        return F.aggregate(best, F.struct(n.alias("at"), F.array().cast("array<int>").alias("ids")), lambda w, _: F.when(
-            w["at"] == 0, w).otherwise(F.struct(F.get(best, w["at"] - 1)["start"].alias("at"), F.concat(
-                F.array(F.get(best, w["at"] - 1)["id"]), w["ids"]).alias("ids"))), lambda w: w["ids"])
-
-    return let(F.aggregate(F.sort_array(edges), F.array().cast("array<struct<score:double,start:int,id:int>>"), fold), walk)
+    step = "struct<score:double,start:int,id:int>"
+
+    def fold_block(edges: Column, border: Column, before: Column) -> Column:
+        # Position p is at index p - 1 - before.
+        def fold(best: Column, e: Column) -> Column:
+            score = F.when(e["start"] == 0, e["score"]).otherwise(e["score"] + F.get(best, e["start"] - 1 - before)["score"])
+            found = F.array(F.struct(score.alias("score"), e["start"].alias("start"), e["id"].alias("id")))
+            at = e["end"] - before
+            return (F.when(at > F.size(best), F.concat(best, found))
+                    .when(score > F.get(best, at - 1)["score"], F.concat(F.slice(best, 1, at - 1), found)).otherwise(best))
+
+        return F.aggregate(edges, border, fold)
+
+    def next_block(state: Column, edges: Column) -> Column:
+        border = F.size(state["border"])
+        return let(fold_block(edges, state["border"], F.size(state["done"]) * BLOCK - border), lambda best: F.struct(
+            F.slice(best, F.greatest(F.lit(1), F.size(best) - longest + 1), F.lit(longest)).alias("border"),
+            F.concat(state["done"], F.array(F.slice(best, border + 1, F.lit(BLOCK)))).alias("done")))
+
+    def walk_block(state: Column, steps: Column) -> Column:
+        first = state["left"] * BLOCK
+        start = F.struct(state["at"].alias("at"), F.array().cast("array<int>").alias("ids"))
+        return let(F.aggregate(steps, start, lambda w, _: F.when(w["at"] <= first, w).otherwise(
+            let(F.get(steps, w["at"] - 1 - first), lambda s: F.struct(
+                s["start"].alias("at"), F.concat(F.array(s["id"]), w["ids"]).alias("ids"))))), lambda w: F.struct(
+                    w["at"].alias("at"), (state["left"] - 1).alias("left"), F.concat(state["ids"], F.array(w["ids"])).alias("ids")))
+
+    done = F.aggregate(blocks, F.struct(F.array().cast(f"array<{step}>").alias("border"), F.array().cast(f"array<array<{step}>>").alias("done")),
+                       next_block, lambda state: state["done"])
+    end = F.struct(n.alias("at"), (F.size(blocks) - 1).alias("left"), F.array().cast("array<array<int>>").alias("ids"))
+    return let(done, lambda d: F.aggregate(F.reverse(d), end, walk_block, lambda w: F.flatten(F.reverse(w["ids"]))))
 
 
 def utf8_bytes(code: Column) -> Column:
@@ -112,8 +137,7 @@ def utf8_bytes(code: Column) -> Column:
 def encode_segments(segments: DataFrame, pieces: list[tuple[str, float, bool]]) -> DataFrame:
     """``(h, ids)`` of every segment; characters without a piece become the ids of their bytes.
 
-    Substrings and pieces are joined by their 64-bit hashes. Segments arrive grouped by ``h`` and
-    the piece table is broadcast, so collecting a segment's edges needs no further shuffle.
+    Substrings and pieces are joined by their 64-bit hashes; the piece table is broadcast.
     """
     spark = segments.sparkSession
     longest = max(len(p) for p, _, is_byte in pieces if not is_byte)
@@ -123,15 +147,25 @@ def encode_segments(segments: DataFrame, pieces: list[tuple[str, float, bool]])
     unknown = min(score for _, _, score in normal) - 10
     byte_ids = {int(p[3:5], 16): i for i, (p, _, is_byte) in enumerate(pieces) if is_byte}
     of_byte = F.array(*[F.lit(byte_ids[b]) for b in range(256)])
-    size = F.length("segment")
-    parts = segments.select("h", "segment", size.alias("size"), F.explode(F.sequence(F.lit(0), size - 1)).alias("start")).select(
-        "h", "segment", "size", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.col("size") - F.col("start")))).alias("n")
-    ).select("h", "size", "start", "n", F.substring("segment", F.col("start") + 1, F.col("n")).alias("part"))
-    edges = parts.withColumn("p", F.xxhash64("part")).join(table, "p", "left").filter("id is not null or n = 1").select("h", "size", F.struct(
-        (F.col("start") + F.col("n")).alias("end"), "start", F.coalesce("id", -F.ascii("part")).alias("id"),
-        F.coalesce("score", F.lit(unknown)).alias("score")).alias("edge"))
-    found = edges.groupBy("h", "size").agg(F.collect_list("edge").alias("edges")).select(
-        "h", best_path(F.col("edges"), F.col("size")).alias("path"))
+
+    def edges_of(windows: DataFrame) -> DataFrame:
+        ahead = F.length("window") - F.col("at")
+        parts = windows.withColumn("at", F.explode(F.sequence(F.lit(0), F.least(F.lit(BLOCK), F.length("window")) - 1))).withColumn(
+            "n", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), ahead)))).select(
+            "h", "size", (F.col("first") + F.col("at")).alias("start"), "n", F.substring("window", F.col("at") + 1, F.col("n")).alias("part"))
+        return parts.withColumn("p", F.xxhash64("part")).join(table, "p", "left").filter("id is not null or n = 1").select("h", "size", F.struct(
+            (F.col("start") + F.col("n")).alias("end"), "start", F.coalesce("id", -F.ascii("part")).alias("id"),
+            F.coalesce("score", F.lit(unknown)).alias("score")).alias("edge"))
+
+    sized = segments.select("h", "segment", F.length("segment").alias("size"))
+    whole = sized.filter(F.col("size") <= BLOCK).select("h", "size", F.lit(0).alias("first"), F.col("segment").alias("window"))
+    cut = sized.filter(F.col("size") > BLOCK).withColumn("first", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(BLOCK)))).select(
+        "h", "size", "first", F.substring("segment", F.col("first") + 1, F.lit(BLOCK + longest - 1)).alias("window"))
+    listed = F.sort_array(F.collect_list("edge"))
+    short = edges_of(whole).groupBy("h", "size").agg(F.array(listed).alias("blocks"))
+    long = edges_of(cut).groupBy("h", "size", F.floor((F.col("edge.end") - 1) / BLOCK).alias("block")).agg(
+        listed.alias("edges")).groupBy("h", "size").agg(F.sort_array(F.collect_list(F.struct("block", "edges")))["edges"].alias("blocks"))
+    found = short.union(long).select("h", best_path(F.col("blocks"), F.col("size"), longest).alias("path"))
     return found.select("h", F.when(F.exists("path", lambda i: i <= 0), F.flatten(F.transform("path", lambda i: F.when(
         i <= 0, F.transform(utf8_bytes(-i), lambda b: F.get(of_byte, b))).otherwise(F.array(i))))).otherwise(F.col("path")).alias("ids"))
 
@@ -164,7 +198,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     pieces = read_pieces(path)
     joined = joined_bytes(pieces)
     docs = docs.select("doc_id", "text")
-    segments = different_segments(docs, joined)
+    segments = write_and_reread(different_segments(docs, joined))
     encoded = write_and_reread(encode_segments(segments, pieces))
     shards = write_shards(encoded, "h", shard_bits(encoded.count()), _dictionary)
     raw = [bytes([int(p[3:5], 16)]) if is_byte else p.replace(SPACE, " ").encode() for p, _, is_byte in pieces]
