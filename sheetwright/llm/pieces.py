@@ -26,7 +26,7 @@ from sheetwright.sources.tables import load
 SPACE = "▁"
 # Segments a worker remembers as sent, one for each remainder of their hashes.
 SENT_SLOTS = 1 << 20
-# Characters of a segment whose edges are folded together.
+# Characters of a segment whose edges are folded together, a power of two.
 BLOCK = 256
 
 
@@ -79,7 +79,8 @@ def different_segments(docs: DataFrame, joined: np.ndarray) -> DataFrame:
                 sent[slots[fresh[at]]] = hashes
                 yield pa.record_batch({"h": hashes.view(np.int64), "segment": cut_ranges(data, starts[fresh[at]], ends[fresh[at]])})
 
-    found = docs.select("text").mapInArrow(rows, "h long, segment string").distinct()
+    # Dealt out by hash alone, so that the segments' edges can be grouped without another shuffle.
+    found = docs.select("text").mapInArrow(rows, "h long, segment string").repartition("h").distinct()
     return found.select("h", F.replace("segment", F.lit(" "), F.lit(SPACE)).alias("segment"))
 
 
@@ -137,7 +138,8 @@ def utf8_bytes(code: Column) -> Column:
 def encode_segments(segments: DataFrame, pieces: list[tuple[str, float, bool]]) -> DataFrame:
     """``(h, ids)`` of every segment; characters without a piece become the ids of their bytes.
 
-    Substrings and pieces are joined by their 64-bit hashes; the piece table is broadcast.
+    Substrings and pieces are joined by their 64-bit hashes. Segments arrive dealt out by ``h`` and
+    the piece table is broadcast, so collecting a segment's edges needs no further shuffle.
     """
     spark = segments.sparkSession
     longest = max(len(p) for p, _, is_byte in pieces if not is_byte)
@@ -148,24 +150,19 @@ def encode_segments(segments: DataFrame, pieces: list[tuple[str, float, bool]])
     byte_ids = {int(p[3:5], 16): i for i, (p, _, is_byte) in enumerate(pieces) if is_byte}
     of_byte = F.array(*[F.lit(byte_ids[b]) for b in range(256)])
 
-    def edges_of(windows: DataFrame) -> DataFrame:
-        ahead = F.length("window") - F.col("at")
-        parts = windows.withColumn("at", F.explode(F.sequence(F.lit(0), F.least(F.lit(BLOCK), F.length("window")) - 1))).withColumn(
-            "n", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), ahead)))).select(
-            "h", "size", (F.col("first") + F.col("at")).alias("start"), "n", F.substring("window", F.col("at") + 1, F.col("n")).alias("part"))
-        return parts.withColumn("p", F.xxhash64("part")).join(table, "p", "left").filter("id is not null or n = 1").select("h", "size", F.struct(
-            (F.col("start") + F.col("n")).alias("end"), "start", F.coalesce("id", -F.ascii("part")).alias("id"),
-            F.coalesce("score", F.lit(unknown)).alias("score")).alias("edge"))
-
-    sized = segments.select("h", "segment", F.length("segment").alias("size"))
-    whole = sized.filter(F.col("size") <= BLOCK).select("h", "size", F.lit(0).alias("first"), F.col("segment").alias("window"))
-    cut = sized.filter(F.col("size") > BLOCK).withColumn("first", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(BLOCK)))).select(
+    windows = segments.select("h", F.length("segment").alias("size"), "segment").withColumn(
+        "first", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(BLOCK)))).select(
         "h", "size", "first", F.substring("segment", F.col("first") + 1, F.lit(BLOCK + longest - 1)).alias("window"))
-    listed = F.sort_array(F.collect_list("edge"))
-    short = edges_of(whole).groupBy("h", "size").agg(F.array(listed).alias("blocks"))
-    long = edges_of(cut).groupBy("h", "size", F.floor((F.col("edge.end") - 1) / BLOCK).alias("block")).agg(
-        listed.alias("edges")).groupBy("h", "size").agg(F.sort_array(F.collect_list(F.struct("block", "edges")))["edges"].alias("blocks"))
-    found = short.union(long).select("h", best_path(F.col("blocks"), F.col("size"), longest).alias("path"))
+    parts = windows.withColumn("at", F.explode(F.sequence(F.lit(0), F.least(F.lit(BLOCK), F.length("window")) - 1))).withColumn(
+        "n", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("window") - F.col("at"))))).select(
+        "h", "size", (F.col("first") + F.col("at")).alias("start"), "n", F.substring("window", F.col("at") + 1, F.col("n")).alias("part"))
+    edges = parts.withColumn("p", F.xxhash64("part")).join(table, "p", "left").filter("id is not null or n = 1").select("h", "size", F.struct(
+        (F.col("start") + F.col("n")).alias("end"), "start", F.coalesce("id", -F.ascii("part")).alias("id"),
+        F.coalesce("score", F.lit(unknown)).alias("score")).alias("edge"))
+    blocks = edges.groupBy("h", "size", F.shiftright(F.col("edge.end") - 1, BLOCK.bit_length() - 1).alias("block")).agg(
+        F.sort_array(F.collect_list("edge")).alias("edges"))
+    found = blocks.groupBy("h", "size").agg(F.sort_array(F.collect_list(F.struct("block", "edges")))["edges"].alias("blocks")).select(
+        "h", best_path(F.col("blocks"), F.col("size"), longest).alias("path"))
     return found.select("h", F.when(F.exists("path", lambda i: i <= 0), F.flatten(F.transform("path", lambda i: F.when(
         i <= 0, F.transform(utf8_bytes(-i), lambda b: F.get(of_byte, b))).otherwise(F.array(i))))).otherwise(F.col("path")).alias("ids"))
 
@@ -198,7 +195,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     pieces = read_pieces(path)
     joined = joined_bytes(pieces)
     docs = docs.select("doc_id", "text")
-    segments = write_and_reread(different_segments(docs, joined))
+    segments = different_segments(docs, joined)
     encoded = write_and_reread(encode_segments(segments, pieces))
     shards = write_shards(encoded, "h", shard_bits(encoded.count()), _dictionary)
     raw = [bytes([int(p[3:5], 16)]) if is_byte else p.replace(SPACE, " ").encode() for p, _, is_byte in pieces]
