@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from sheetwright.llm.arrays import Shards, shard_bits, write_shards
 from sheetwright.llm.hashing import cut_ranges, mix, prefix_sums, range_hashes, text_chunks, word_ranges
-from sheetwright.operators.joins import bind_lookup
 from sheetwright.session import write_and_reread
 from sheetwright.sources.tables import load
 
@@ -33,7 +32,6 @@ SHARED = LONGEST - 1
 CHUNK_WORDS = 64
 # Ranked phrases are first cut to the best of each of this many parts of a language.
 RANK_PARTS = 64
-LOOKUP_ROWS = 200_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -116,7 +114,7 @@ def parse_chunks(docs: DataFrame) -> DataFrame:
 
 def count_phrases(chunks: DataFrame, lengths: range, known: list[Shards], bits: int = 64,
                   wanted: Shards | None = None, texts: bool = True) -> DataFrame:
-    """``(lang, phrase, size, h, f)`` of the phrases of these lengths, or ``(h, f)`` without ``texts``.
+    """``(lang, phrase, f)`` of the phrases of these lengths, or ``(h, f)`` without ``texts``.
 
     ``known`` holds the hashes of frequent words, then of frequent word pairs, as far as they have been
     counted; a phrase with a word or pair that is not among them is left out, as is one of three words
@@ -159,28 +157,39 @@ def count_phrases(chunks: DataFrame, lengths: range, known: list[Shards], bits:
                         at = among(wanted, at, size)
                     h = hashed(at, size)
                     found, f = _summed(h, weight[first + chunk[at]])
-                    out, at = {"h": h[found].view(np.int64), "f": f}, at[found]
-                    if texts:
-                        out |= {"lang": batch.column("lang").take(pa.array(first + chunk[at])), "size": np.full(len(at), size, np.int32),
-                                "phrase": cut_ranges(data, starts[at], ends[at + size - 1])}
-                    yield pa.record_batch(out)
-
-    keys = ["h", "lang", "size", "phrase"] if texts else ["h"]
-    counted = chunks.withColumn("salt", F.xxhash64("lang")).mapInArrow(
-        rows, "h long, f long" + (", lang string, size int, phrase string" if texts else ""))
+                    at = at[found]
+                    yield pa.record_batch({"f": f} | ({
+                        "lang": batch.column("lang").take(pa.array(first + chunk[at])),
+                        "phrase": cut_ranges(data, starts[at], ends[at + size - 1])} if texts else {"h": h[found].view(np.int64)}))
+
+    keys = ["lang", "phrase"] if texts else ["h"]
+    counted = chunks.withColumn("salt", F.xxhash64("lang")).mapInArrow(rows, "f long, " + ("lang string, phrase string" if texts else "h long"))
     return counted.groupBy(*keys).agg(F.sum("f").alias("f"))
 
 
-def _hash_set(phrases: DataFrame) -> Shards:
+def _word_hashes(words: DataFrame) -> DataFrame:
+    """``(h)``: the hashes of single words ``(lang, phrase)`` as :func:`count_phrases` looks them up."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            salts = _language_salts(batch.column("salt"))
+            for first, data, offsets in text_chunks(batch.column("phrase")):
+                h = range_hashes(prefix_sums(data), offsets[:-1], offsets[1:])
+                yield pa.record_batch({"h": _salted(h, salts[first:first + len(h)]).view(np.int64)})
+
+    return words.select("phrase", F.xxhash64("lang").alias("salt")).mapInArrow(rows, "h long")
+
+
+def _hash_set(hashes: DataFrame) -> Shards:
     def build(table: pa.Table) -> dict[str, np.ndarray]:
         keys = np.unique(table.column("h").to_numpy().view(np.uint64))
         return {"keys": keys, "there": np.ones(len(keys), np.uint8)}
 
-    return write_shards(phrases.select("h"), "h", shard_bits(phrases.count()), build)
+    hashes = write_and_reread(hashes.select("h"))
+    return write_shards(hashes, "h", shard_bits(hashes.count()), build)
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """``(lang, size, phrase, f)`` of all phrases of up to four words found ``least`` times or more,
+    """``(lang, phrase, f)`` of all phrases of up to four words found ``least`` times or more,
     and ``(lang, n)``, the number of words of each language."""
     often = F.col("f") >= least
     chunks = write_and_reread(parse_chunks(docs))
@@ -188,11 +197,11 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     totals = write_and_reread(words.groupBy("lang").agg(F.sum("f").alias("n")))
     # With 8 bits more than it takes to number all words, few different phrases share a hash.
     bits = min(64, 8 + int(totals.agg(F.sum("n")).first()[0] or 1).bit_length())
-    known = [_hash_set(words.filter(often))]
+    known = [_hash_set(_word_hashes(words.filter(often)))]
     for lengths in (range(2, 3), range(3, LONGEST + 1)):
-        known.append(_hash_set(write_and_reread(count_phrases(chunks, lengths, known, bits, texts=False).filter(often))))
+        known.append(_hash_set(count_phrases(chunks, lengths, known, bits, texts=False).filter(often)))
     longer = count_phrases(chunks, range(2, LONGEST + 1), known[:2], bits, known[2])
-    return write_and_reread(words.union(longer).filter(often).drop("h")), totals
+    return write_and_reread(words.union(longer).filter(often)), totals
 
 
 def _part(words: Column, first: Column | int, size: Column | int) -> Column:
@@ -211,17 +220,14 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, best: int
     empty result.
     """
     found, totals = frequent_phrases(docs, least)
-    words = F.split("phrase", " ")
-    whole = found.filter("size > 1").select("lang", "phrase", "size", F.col("f").alias("a"), words.alias("words"))
-    cuts = whole.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"), "size")
-    spread = F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS))
-
-    def with_count(df: DataFrame, part: Column, name: str) -> DataFrame:
-        counts = found.select("lang", F.col("phrase").alias("part"), F.col("f").alias(name))
-        return bind_lookup(df.withColumn("part", part), counts, ["lang", "part"], spread, LOOKUP_ROWS).drop("part")
-
-    cuts = with_count(cuts, _part(F.col("words"), 1, F.col("k")), "l")
-    cuts = with_count(cuts, _part(F.col("words"), F.col("k") + 1, F.col("size") - F.col("k")), "r")
+    whole = found.select("lang", "phrase", F.col("f").alias("a"), F.split("phrase", " ").alias("words")).withColumn(
+        "size", F.size("words")).filter("size > 1")
+    k = F.col("k")
+    cuts = whole.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select(
+        "lang", "phrase", "a", "k", _part(F.col("words"), 1, k).alias("left"), _part(F.col("words"), k + 1, F.col("size") - k).alias("right"))
+    # A frequent word starts or ends many phrases; adaptive execution splits such skewed joins.
+    for side, count in (("left", "l"), ("right", "r")):
+        cuts = cuts.join(found.select("lang", F.col("phrase").alias(side), F.col("f").alias(count)), ["lang", side]).drop(side)
     score = F.expr("(cast(a as decimal(20,0)) * 2000000) div (cast(l as decimal(20,0)) + r)")
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
 
@@ -233,7 +239,7 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, best: int
     kept = scored.join(cover, ["lang", "phrase"], "left").filter(~F.coalesce(share, F.lit(False)))
 
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    listed = kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", spread.alias("at"))
+    listed = kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS)).alias("at"))
     for parts in (["lang", "at"], ["lang"]):
         listed = listed.withColumn("rank", F.row_number().over(Window.partitionBy(*parts).orderBy(*order))).filter(F.col("rank") <= best)
     return listed.join(totals, "lang").select(

@@ -35,10 +35,9 @@ def expected(rows, least, best):
             for i, (score, a, p, l, r) in enumerate(sorted(found)[:best], 1)}
 
 
-@pytest.mark.parametrize("spacing, lookup", [(2, 200_000), (64, 0)])
-def test_against_plain_counts(spark, monkeypatch, spacing, lookup):
+@pytest.mark.parametrize("spacing", [2, 64])
+def test_against_plain_counts(spark, monkeypatch, spacing):
     monkeypatch.setattr(collocations, "CHUNK_WORDS", spacing)
-    monkeypatch.setattr(collocations, "LOOKUP_ROWS", lookup)
     draw = random.Random(spacing)
     words = ["the", "The", "of", "a", "é", "東京", "b", "c", "New", "york", "city", "x\x00y"]
     gaps = [" "] * 8 + ["  ", "\t", ", ", ".", "\n", "\r\n", " ! "]
@@ -54,7 +53,7 @@ def test_against_plain_counts(spark, monkeypatch, spacing, lookup):
 
 def test_scores_beyond_64_bits(spark, monkeypatch):
     huge = 1 << 61
-    found = spark.createDataFrame([("en", "a", 1, huge), ("en", "b", 1, huge), ("en", "a b", 2, huge - 1)], "lang string, phrase string, size int, f long")
+    found = spark.createDataFrame([("en", "a", huge), ("en", "b", huge), ("en", "a b", huge - 1)], "lang string, phrase string, f long")
     monkeypatch.setattr(collocations, "frequent_phrases", lambda docs, least: (found, found.selectExpr("lang", "f as n").limit(1)))
     row = collocations.collocations(None).first()
     assert (row.phrase, row.score) == ("a b", 2000000 * (huge - 1) // (2 * huge))
