@@ -18,6 +18,7 @@ TABLES = (
     "hts_additional",
     "rows_files",
     "fragments",
+    "workbook_files",
 )
 
 

@@ -1,13 +1,17 @@
 """Workbook files written with zipfile and XML text, decoded, then run through the jobs."""
 
 import datetime as dt
+import io
 import os
 import zipfile
 
+import pytest
 from sheet_fixtures import HEADER
 from sheetwright.plans import worksheets as W
 from sheetwright.sources import worksheets as ws
-from sheetwright.sources.xlsx import decode_workbook, read_workbook_files
+from sheetwright.plans.workbook_files import ingest_files
+from sheetwright.sources.tables import load
+from sheetwright.sources.xlsx import decode_workbook, read_workbook_files, shows_date
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -66,7 +70,7 @@ def workbook_bytes(sheets, date1904=False):
     parts["xl/styles.xml"] = (f'<styleSheet {NS}><numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd hh:mm"/>'
                               '<numFmt numFmtId="165" formatCode="&quot;code &quot;0"/></numFmts>'
                               '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
-    buf = __import__("io").BytesIO()
+    buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         for name, text in parts.items():
             z.writestr(name, text)
@@ -122,3 +126,43 @@ def test_files_feed_the_jobs(spark, scratch):
     assert tuples[2] == "(" + ", ".join(["N''"] * 10) + ")"
     stmts = W.workbook_batches(ws.read_workbooks(decoded), size=2).collect()
     assert sorted(r.n_rows for r in stmts) == [2, 2, 2, 2]
+
+
+@pytest.mark.parametrize("code, date", [
+    ("yyyy\\-mm\\-dd\\ hh:mm:ss", True), ("[$-409]d\\-mmm\\-yyyy;@", True), ("mm/yy", True), ("m", True), ("mmmm", True),
+    ("h:mm", False), ("hh:mm:ss", False), ("mm:ss.0", False), ("[h]:mm", False), ("[mm]:ss", False), ("General", False),
+    ("00000000", False), ('"day "0', False), ("[Red]0.00", False), ("_-* #,##0_d", False), ("0;[Red]dd", False), ("0\\d", False)])
+def test_formats_that_show_dates(code, date):
+    assert shows_date(code) == date
+
+
+def test_rows_and_cells_without_address():
+    # A made-up sheet: the second row and some cells have no address, one is formatted but empty.
+    xml = (f'<worksheet {NS}><sheetData><row r="3"><c r="B3"><v>1</v></c><c><v>2</v></c><c s="1"/></row>'
+           '<row><c><v>3</v></c><c t="str"><v></v></c></row><row r="9"><c s="1"/></row></sheetData></worksheet>')
+    source = zipfile.ZipFile(io.BytesIO(workbook_bytes({"S": {}})))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name in source.namelist():
+            z.writestr(name, xml if name.endswith("sheet1.xml") else source.read(name))
+    rows = [(r, [c and c[2] for c in cells]) for _, r, cells in decode_workbook(buf.getvalue(), blank_rows=False)]
+    assert rows == [(3, [None, 1.0, 2.0]), (4, [3.0])]
+
+
+def test_broken_files_are_reported(spark, scratch):
+    good = workbook_bytes({"InsertData": SHEET})
+    # Made-up broken files: a lock file, one cut short, one with a damaged sheet, one without content.
+    damaged = good.replace(b"<sheetData>", b"<sheetDatb>", 1)
+    files = [(1, "a b.xlsx", good), (2, "~$a b.xlsx", b"lock"), (3, "c.xlsx", good[:-40]), (4, "d.xlsx", damaged), (5, "e.xlsx", None), (6, None, good)]
+    rows, unreadable = ingest_files(spark.createDataFrame(files, "file_id long, path string, content binary"), f"{scratch}/decoded")
+    assert sorted((r.file_id, r.row_no) for r in rows.collect()) == [(f, r) for f in (1, 6) for r in (1, 2, 3, 5)]
+    assert {r.file_id: r.path for r in unreadable.collect() if r.problem} == {2: "~$a b.xlsx", 3: "c.xlsx", 4: "d.xlsx", 5: "e.xlsx"}
+
+
+def test_every_received_file_is_accounted_for(spark, data_root, scratch):
+    files = load(spark, f"{data_root}/sf0.01", "workbook_files")
+    rows, unreadable = ingest_files(files, f"{scratch}/decoded")
+    with_rows = {r.file_id for r in rows.select("file_id").distinct().collect()}
+    broken = {r.file_id for r in unreadable.collect()}
+    assert with_rows.isdisjoint(broken) and with_rows | broken == {r.file_id for r in files.select("file_id").collect()}
+    assert rows.filter("size(cells) = 0 or cells[size(cells) - 1] is null").count() == 0
