@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwright.contract import MAX_VALUES_ROWS
-from sheetwright.functions.tuples import scan_statements
+from sheetwright.contract import CONTRACT_COLUMNS, DATE_COLUMNS, MAX_VALUES_ROWS
+from sheetwright.functions.cells import parse_date_text
+from sheetwright.functions.text import blank_to_null
+from sheetwright.functions.tuples import scan_statements, scan_values
 from sheetwright.operators.numbering import dense_number
-from sheetwright.session import materialize
+from sheetwright.session import materialize, new_folder
 from sheetwright.sources.tables import load
 
 _NATURAL = r"^(.*?)([0-9]+)([^0-9]*)$"
@@ -69,8 +71,11 @@ def ordered_files(fragments: DataFrame, order: str = "natural") -> DataFrame:
     return numbered.drop("_prefix", "_num_len", "_num")
 
 
-def folder_tuples(fragments: DataFrame) -> DataFrame:
-    """Tuples of every kept file, in ordinal then left-to-right order, numbered per folder."""
+def folder_tuples(fragments: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Tuples of every kept file, in ordinal then left-to-right order, numbered per folder.
+
+    ``carry`` may add ``names``, the column names that the tuple's file lists before its ``VALUES``.
+    """
     # The scan feeds both branches of the numbering below, so it is written once.
     files = materialize(ordered_files(fragments).select(
         "folder", "fragment_id", "name", "ordinal", scan_statements(F.col("content")).alias("_s")
@@ -79,12 +84,44 @@ def folder_tuples(fragments: DataFrame) -> DataFrame:
     starts = dense_number(
         with_tuples, order=["ordinal"], group=["folder"], weight=F.size("_s.tuples"), out="_first"
     )
-    exploded = starts.select("folder", "ordinal", "_first", F.posexplode("_s.tuples").alias("_pos", "tuple"))
+    exploded = starts.select("folder", "ordinal", "_first", *[f"_s.{c}" for c in carry], F.posexplode("_s.tuples").alias("_pos", "tuple"))
     return exploded.select(
-        "folder", (F.col("_first") + F.col("_pos")).cast("long").alias("position"), "ordinal", "tuple"
+        "folder", (F.col("_first") + F.col("_pos")).cast("long").alias("position"), "ordinal", "tuple", *carry
     )
 
 
+def typed_tuples(fragments: DataFrame) -> DataFrame:
+    """Tuples of batch folders as typed contract rows, with ``ok`` and the ``tuple`` itself.
+
+    Values belong, in order, to the columns that their file names, or to the contract's without any;
+    names outside the contract are ignored, contract columns not named are null. Text is trimmed,
+    empty text null; dates are read as in worksheets. A tuple is not ``ok`` if it has more or fewer
+    values than names, or a value other than a literal, a cast to DATETIME, a number or NULL.
+    """
+    names = F.coalesce("names", F.array(*[F.lit(c) for c in CONTRACT_COLUMNS]))
+    tuples = folder_tuples(fragments, carry=("names",)).select(
+        "folder", "position", "tuple", F.transform(names, F.lower).alias("_names"), scan_values("tuple").alias("_values"))
+    ok = (F.size("_values") == F.size("_names")) & ~F.exists("_values", lambda v: v["kind"] == "other")
+
+    def value(column: str) -> Column:
+        at = F.array_position("_names", F.lit(column.lower())).cast("int")
+        text = F.when(at > 0, F.get(F.col("_values.text"), at - 1))
+        return parse_date_text(text) if column in DATE_COLUMNS else blank_to_null(text)
+
+    return tuples.select("folder", "position", *[value(c).alias(c) for c in CONTRACT_COLUMNS], ok.alias("ok"), "tuple")
+
+
+def load_folders(fragments: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read the batches of all folders back into one typed table, written at ``path``.
+
+    Returns its rows, and the tuples that give none, ``(folder, position, tuple)``; both read the
+    written table, in which ``ok`` tells them apart.
+    """
+    typed_tuples(fragments).write.mode("errorifexists").parquet(path)
+    written = fragments.sparkSession.read.parquet(path)
+    return written.filter("ok").drop("ok", "tuple"), written.filter("not ok").select("folder", "position", "tuple")
+
+
 # ----------------------------------------------------------------------------- queries
 
 
@@ -98,6 +135,11 @@ def batch_folder_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_tuples(load(spark, data_dir, "fragments"))
 
 
+def load_batch_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of all batch folders as one typed table."""
+    return load_folders(load(spark, data_dir, "fragments"), new_folder(spark, "folders"))[0]
+
+
 def statement_limits(fragments: DataFrame, limit: int = MAX_VALUES_ROWS) -> DataFrame:
     """Kept files with tuples: tuple count, over the VALUES limit, INSERT header present."""
     scanned = kept_files(fragments).select(

@@ -19,20 +19,23 @@ from pyspark.sql import functions as F
 
 from sheetwright.contract import (
     CONTRACT_COLUMNS,
+    DATE_COLUMNS,
     DEFAULT_BATCH_SIZE,
     DEFAULT_TABLE,
     KEY_COLUMNS,
     OPEN_END,
     ROW_ID,
 )
-from sheetwright.functions.cells import cell_code
+from sheetwright.functions.cells import cell_code, format_timestamp
 from sheetwright.functions.text import blank_to_null, is_digits, trim_ws
+from sheetwright.functions.tuples import scan_values
 from sheetwright.operators.dedupe import keep_first
 from sheetwright.operators.export import insert_statements, typed_tuple
 from sheetwright.operators.joins import bind_lookup
 from sheetwright.operators.numbering import assign_batches, dense_number
 from sheetwright.plans import reference_sql as R
 from sheetwright.plans import worksheets as wsq
+from sheetwright.plans.rows_files import classified_lines, file_tuples
 from sheetwright.session import materialize
 from sheetwright.sources.tables import load
 
@@ -68,6 +71,58 @@ def new_rows(sheet_rows: DataFrame, target: DataFrame) -> DataFrame:
     return rows.join(keys, key_match(rows, keys), "left_anti")
 
 
+def tuples_in_target(tuples: DataFrame, target: DataFrame) -> DataFrame:
+    """Tuples of ten values, in contract order, whose business key the target holds, with that key."""
+    values = tuples.withColumn("_values", scan_values("tuple")).filter(F.size("_values") == len(CONTRACT_COLUMNS))
+    keyed = values.select(*tuples.columns, *[
+        blank_to_null(F.get(F.col("_values.text"), F.lit(CONTRACT_COLUMNS.index(k)))).alias(k) for k in KEY_COLUMNS])
+    keys = target_keys(target)
+    order = [c for c in CONTRACT_COLUMNS if c in KEY_COLUMNS]
+    return keyed.join(keys, key_match(keyed, keys), "left_semi").select(*tuples.columns, *order)
+
+
+def row_changes(rows: DataFrame, target: DataFrame) -> DataFrame:
+    """``(workbook_id, row_no, RowId, changed)``: rows that differ from the target row of their key.
+
+    Of several target rows with one key, the one with the largest RowId counts. ``changed`` names the
+    differing columns outside the key, in contract order. Target text is trimmed, empty text null,
+    dates are compared to the second, and an export date of 1900-01-01 counts as none.
+    """
+    others = [c for c in CONTRACT_COLUMNS if c not in KEY_COLUMNS]
+
+    def compared(c: str) -> Column:
+        value = format_timestamp(F.col(c)) if c in DATE_COLUMNS else blank_to_null(F.col(c))
+        return F.nullif(value, F.lit("1900-01-01 00:00:00")) if c == "ExportDate" else value
+
+    latest = target.select(ROW_ID, *trimmed_keys(target), F.struct(*[compared(c).alias(c) for c in others]).alias("held")).groupBy(
+        *KEY_COLUMNS).agg(F.max(ROW_ID).alias(ROW_ID), F.max_by("held", ROW_ID).alias("held"))
+    differs = F.filter(F.array(*[
+        F.when(~compared(c).eqNullSafe(F.col(f"held.{c}")), F.lit(c)) for c in others]), lambda c: c.isNotNull())
+    matched = rows.join(latest, key_match(rows, latest)).select(
+        *[rows[c] for c in (*ROW_KEY, *others)], latest[ROW_ID], latest["held"])
+    return matched.select(*ROW_KEY, ROW_ID, differs.alias("changed")).filter(F.size("changed") > 0)
+
+
+def repaired(target: DataFrame) -> DataFrame:
+    """The target without what earlier loads left in it.
+
+    Text is trimmed, empty text becomes null, tariff codes lose a final ``.0`` and then all dots, and an
+    open end date without its time gets it. Of rows that are then equal but for their RowId, the one
+    with the smallest stays.
+    """
+    def clean(c: str) -> Column:
+        if c == "HTSNum":
+            code = F.regexp_replace(blank_to_null(F.col(c)), r"^([0-9]+)\.0\z", "$1")
+            return blank_to_null(F.replace(code, F.lit("."), F.lit("")))
+        if c == "EndEffDate":
+            day = F.lit(OPEN_END[:10]).cast("timestamp_ntz")
+            return F.when(F.col(c) == day, F.lit(OPEN_END).cast("timestamp_ntz")).otherwise(F.col(c))
+        return F.col(c) if c in DATE_COLUMNS else blank_to_null(F.col(c))
+
+    rows = target.select(ROW_ID, *[clean(c).alias(c) for c in CONTRACT_COLUMNS])
+    return keep_first(rows, CONTRACT_COLUMNS, [ROW_ID]).select(*TARGET_COLUMNS)
+
+
 def with_new_row_ids(rows: DataFrame, base: int) -> DataFrame:
     """Give rows RowIds ``base + k``, k = 1..m in ``(workbook_id, row_no)`` order."""
     numbered = dense_number(materialize(rows), order=list(ROW_KEY), out="_k")
@@ -127,10 +182,14 @@ def heading_counts(work_items: DataFrame, heading_targets: DataFrame, target: Da
     )
 
 
+def open_ended(end: Column) -> Column:
+    return end.eqNullSafe(F.lit(OPEN_END).cast("timestamp_ntz"))
+
+
 def sentinel_rows(rows: DataFrame) -> DataFrame:
     """Rows whose end date is not the open end, with the kind of deviation."""
     end = F.col("EndEffDate")
-    return rows.filter(end != F.lit(OPEN_END).cast("timestamp_ntz")).select(
+    return rows.filter(~open_ended(end)).select(
         "work_item_id", ROW_ID, "EndEffDate",
         F.when(end == F.lit("9999-12-31 00:00:00").cast("timestamp_ntz"), F.lit("date_only"))
         .otherwise(F.lit("other")).alias("kind"),
@@ -177,6 +236,17 @@ def existing_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("new", F.col("rows") - F.col("existing"))
 
 
+def rows_file_target_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rows file, the tuples whose business key is already in the target."""
+    tuples = file_tuples(classified_lines(load(spark, data_dir, "rows_files"))).withColumnRenamed("k", "row_id")
+    return tuples_in_target(tuples, load(spark, data_dir, "hts_additional"))
+
+
+def skipped_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worksheet rows that a load skips because the target has their key, although they differ from it."""
+    return row_changes(cleansed_survivors(load(spark, data_dir, "sheet_rows")), load(spark, data_dir, "hts_additional"))
+
+
 def merge_new_rows_into_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole target after loading the new worksheet rows with fresh RowIds."""
     return merged_target(load(spark, data_dir, "sheet_rows"), load(spark, data_dir, "hts_additional"))
@@ -272,26 +342,25 @@ CHECKS = ("heading_counts", "end_date", "duplicates", "dotted_hts")
 
 
 def acceptance(work_items: DataFrame, heading_targets: DataFrame, target: DataFrame) -> DataFrame:
-    """PASS/FAIL per work item and check, and overall."""
+    """PASS/FAIL per work item and check, and overall.
+
+    The work items' rows are grouped by business key once; the groups give all checks but the
+    heading counts. Rows without an end date or a tariff code fail the checks of these.
+    """
     rows = item_rows(work_items, heading_targets, target)
     headings = (
         heading_counts(work_items, heading_targets, target)
         .groupBy("work_item_id").agg(F.count_if(~F.col("passed")).alias("heading_counts"))
     )
-    end_dates = sentinel_rows(rows).groupBy("work_item_id").agg(F.count("*").alias("end_date"))
-    dup_groups = (
-        rows.groupBy("work_item_id", *trimmed_keys(rows))
-        .agg(F.count("*").alias("_n"))
-        .filter(F.col("_n") >= 2)
-        .groupBy("work_item_id").agg(F.count("*").alias("duplicates"))
-    )
-    dotted = rows.filter(~is_digits(F.col("HTSNum"))).groupBy("work_item_id").agg(F.count("*").alias("dotted_hts"))
+    keys = rows.groupBy("work_item_id", *trimmed_keys(rows)).agg(
+        F.count("*").alias("_n"), F.count_if(~open_ended(F.col("EndEffDate"))).alias("_ends"),
+        F.count_if(~is_digits(F.col("HTSNum"))).alias("_dotted"))
+    by_rows = keys.groupBy("work_item_id").agg(
+        F.sum("_ends").alias("end_date"), F.count_if(F.col("_n") >= 2).alias("duplicates"), F.sum("_dotted").alias("dotted_hts"))
     per_item = (
         work_items.select("work_item_id")
         .join(headings, "work_item_id", "left")
-        .join(end_dates, "work_item_id", "left")
-        .join(dup_groups, "work_item_id", "left")
-        .join(dotted, "work_item_id", "left")
+        .join(by_rows, "work_item_id", "left")
         .fillna(0, subset=list(CHECKS))
     )
     overall = sum((F.col(c) for c in CHECKS[1:]), F.col(CHECKS[0]))

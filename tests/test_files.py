@@ -1,13 +1,16 @@
 """Write results as files, read them back, and check the round trip."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from sheetwright.contract import CONTRACT_COLUMNS, DATE_COLUMNS
 from sheetwright.plans import fragments as G
 from sheetwright.plans import jobs
 from sheetwright.plans import rows_files as R
+from sheetwright.plans.target import target_batches
 from sheetwright.sources.files import read_fragments
 
 A = "(N'850132', N'99039466', N'TW', N'a;b', N'it''s', N'(x)', N'232', N'E', N'P', N'W')"
@@ -22,6 +25,7 @@ def test_row_lines_round_trip(spark, scratch):
         f.write(" SELECT [RowId] INTO t \n\t FROM (VALUES \n" + "\n".join("\t\t," + t for t in tuples) + ");\n")
     lines = R.read_row_lines(spark, folder)
     assert lines.count() == 28 and lines.agg(F.max("line_no")).first()[0] == 28
+    assert lines.filter("line_no = 28 and line = ''").count() == 1
     stmts = R.rows_file_batches(lines, size=10).orderBy("batch_id").collect()
     assert [r.n_rows for r in stmts] == [10, 10, 5]
     back = stmts[0].statement.split("\n")[1:]
@@ -71,17 +75,54 @@ def test_scripts_keep_line_order(spark, scratch):
         assert f.read() == "\n".join(f"line {i}" for i in range(1, 500))
 
 
-def test_split_line_reader_numbers_lines_in_order(spark, scratch):
-    folder = os.path.join(scratch, "big")
+@pytest.mark.parametrize("split_bytes", ["64", "4096", "128m"])
+def test_lines_do_not_depend_on_splits(spark, scratch, split_bytes):
+    # Made-up files with names and line ends that people and programs leave behind.
+    folder = os.path.join(scratch, "in dir+1", "100% ä")
     os.makedirs(folder)
-    for name, n in (("a.sql", 3000), ("b.sql", 7)):
-        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
-            f.write("\n".join(f"{name} line {i}" for i in range(1, n + 1)) + "\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    texts = {"a b.sql": "\n".join(f"line {i}" for i in range(1, 1500)), "b%20.sql": "x\r\ny\r\n", "ä.sql": "", "d.sql": "\n", "e.sql": "\n\nlast\n\n",
+             "f.sql": "\ufeffmarked\n", "g.sql": "\ufeffmarked", "h.sql": "one", "i.sql": "é\x0b\u2028é\n" * 300}
+    for name, content in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(content)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     try:
-        lines = R.read_row_lines(spark, folder, whole_files=False).collect()
+        rows = R.read_row_lines(spark, os.path.join(scratch, "in dir+1"), recursive=True).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    for name, n in (("a.sql", 3000), ("b.sql", 7)):
-        got = sorted((r.line_no, r.line) for r in lines if r.path.endswith(name))
-        assert got == [(i, f"{name} line {i}") for i in range(1, n + 1)]
+    got = {}
+    for r in sorted(rows, key=lambda r: r.line_no):
+        assert os.path.dirname(r.path).endswith("/in dir+1/100% ä")
+        got.setdefault(os.path.basename(r.path), []).append((r.line_no, r.line))
+    assert got == {name: list(enumerate(content.split("\n"), 1)) for name, content in texts.items()}
+
+
+def test_typed_table_round_trip(spark, scratch):
+    """A table written as INSERT files and read back is equal to itself."""
+    when = dt.datetime(2026, 5, 1, 7, 5, 9)
+    held = [(i, f"85{i:04}", "9903'9466", "TW", when, dt.datetime(9999, 12, 31, 23, 59, 59), None, "a, (b); c", None, "x\ny" if i % 2 else "W", None)
+            for i in range(1, 40)]
+    schema = "RowId long, " + ", ".join(f"{c} {'timestamp_ntz' if c in DATE_COLUMNS else 'string'}" for c in CONTRACT_COLUMNS)
+    table = spark.createDataFrame(held, schema)
+    root = os.path.join(scratch, "out dir")
+    jobs.write_statements(target_batches(table, size=7).withColumn("part", F.lit("é 1")), root, ["part"])
+    fragments = read_fragments(spark, os.path.join(root, "part=é 1"))
+    rows, rejected = G.load_folders(fragments, os.path.join(scratch, "loaded"))
+    assert rejected.count() == 0 and {r.folder.endswith("/out dir/part=é 1") for r in rows.collect()} == {True}
+    assert [tuple(r)[2:] for r in rows.orderBy("position").collect()] == [h[1:] for h in held]
+
+
+def test_values_of_batch_folders(spark, scratch):
+    # Made-up batch files: own column orders, compact and broken tuples.
+    contents = {
+        "batch_0.sql": "INSERT INTO t ([rowid], [HTSNUM], [Startb]]], exportdate) VALUES\n(1, N' 8501 ', NULL, '1/2/2026 3:04')\n,(2, 5., 1, CAST('2026-01-02' AS DATETIME));",
+        "batch_1.sql": ",(N'1', N'2', N'TW', N'2026-02-30', GETDATE(), N'3', N'', N'P', N'W', N'')",
+        "batch_2.sql": "VALUES (N'1', N'2', N'T''W', N'2026-01-01', NULL, -1.5e3, N'a,b', N'(', N')', N''), (N'1')",
+    }
+    rows = [(i, "f", n, "file", len(c), None, c) for i, (n, c) in enumerate(contents.items())]
+    fragments = spark.createDataFrame(rows, "fragment_id long, folder string, name string, entry_type string, size_bytes long, modified_at timestamp_ntz, content string")
+    loaded, rejected = G.load_folders(fragments, os.path.join(scratch, "loaded"))
+    got = {r.position: tuple(v for v in r[2:] if v is not None) for r in loaded.collect()}
+    assert got == {1: ("8501", dt.datetime(2026, 1, 2, 3, 4)), 2: ("5.", dt.datetime(2026, 1, 2)),
+                   4: ("1", "2", "T'W", dt.datetime(2026, 1, 1), "-1.5e3", "a,b", "(", ")")}
+    assert sorted(r.position for r in rejected.collect()) == [3, 5]

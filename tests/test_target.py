@@ -127,3 +127,55 @@ def test_quarantine_splits_rows(spark, scratch):
     bad = spark.read.parquet(os.path.join(scratch, "quarantine")).collect()
     assert [(r.row_no, r.reasons) for r in bad] == [(6, ["hts_not_digits", "end_not_open"])]
     assert passed.count() == rows.count() - 1
+
+
+def test_deployment_checks_before_and_after(spark, scratch):
+    items = spark.createDataFrame([(1, "TW", "232"), (2, "CN", "301")], "work_item_id long, country string, tariff_type string")
+    headings = spark.createDataFrame([(1, "99039466", 4), (2, "99030001", 0)], "work_item_id long, Chapter99 string, expected_rows long")
+    rows = sheet_rows(spark, [
+        header_row(1, HEADER), data_row(1, 2, sample(850133)), data_row(1, 3, sample(850134)),
+        data_row(1, 4, [None, 99039466, "TW", START, None, 232, None, None, None, None])])
+    roots = os.path.join(scratch, "target"), os.path.join(scratch, "backups")
+    first = {(r.work_item_id, r.check): (r.before, r.after, r.passed) for r in
+             jobs.deploy_new_rows(items, headings, rows, *roots, initial=target(spark, [row(1)])).collect()}
+    assert first == {(1, "heading_counts"): (1, 0, True), (1, "end_date"): (0, 1, False), (1, "duplicates"): (0, 0, True),
+                     (1, "dotted_hts"): (0, 1, False), (1, "overall"): (1, 2, False),
+                     **{(2, c): (0, 0, True) for c in (*Q.CHECKS, "overall")}}
+    again = jobs.deploy_new_rows(items, headings, rows, *roots).collect()
+    assert all(r.before == r.after == first[r.work_item_id, r.check][1] for r in again)
+    assert jobs.versions(spark, roots[0]) == [1] and len(os.listdir(roots[1])) == 1
+
+
+def test_repair(spark, scratch):
+    # Made-up leftovers of earlier loads.
+    held = target(spark, [row(5, hts="850132.0"), row(3, hts=" 8501.32 ", country="TW ", end=DATE_ONLY), row(9, hts="850132", ch=""),
+                          row(4, hts="8501.320", end=START), row(7, hts=". ."), row(8, hts="")])
+    roots = os.path.join(scratch, "target"), os.path.join(scratch, "backups")
+    kept, removed = jobs.repair(spark, *roots, initial=held)
+    assert {r.RowId: (r.HTSNum, r.Chapter99, r.EndEffDate) for r in kept.collect()} == {
+        3: ("850132", "99039466", OPEN), 9: ("850132", None, OPEN), 4: ("8501320", "99039466", START), 7: (None, "99039466", OPEN)}
+    assert sorted(r.RowId for r in removed.collect()) == [5, 8]
+    again, removed = jobs.repair(spark, *roots)
+    assert sorted(again.collect()) == sorted(kept.collect()) and removed.count() == 0
+    assert jobs.versions(spark, roots[0]) == [1] and len(os.listdir(roots[1])) == 2
+
+
+def test_changes_of_skipped_rows(spark):
+    late = dt.datetime(2026, 5, 1, 0, 0, 0, 999)
+    tgt = target(spark, [
+        (1, "850132", "99039466", "TW", START, OPEN, "232", "Exclusion", "P", "W", None),
+        (2, " 850132", "99039466", "TW ", late, DATE_ONLY, "232", "exclusion", " P ", "", dt.datetime(1900, 1, 1)),
+        (3, "850134", "99039466", "TW", START, OPEN, "232", "Exclusion", "P", "W", None)])
+    got = {(r.workbook_id, r.row_no, r.RowId): r.changed for r in Q.row_changes(Q.cleansed_survivors(sheet(spark)), tgt).collect()}
+    assert got == {(1, 2, 2): ["EndEffDate", "TariffGroup", "ValidationLevel"]}
+
+
+def test_tuples_in_target(spark):
+    rest = "N'2026-05-01', N'9999-12-31 23:59:59'"
+    tuples = [f"(N'850132', CAST(N' 99039466' AS NVARCHAR(20)), N'T''W', {rest}, 232, N'a, b', N'P', N'W', N'')",
+              f"(N'850132', N'99039466', N'T''w', {rest}, N'232', N'', N'P', N'W', N'')", "(N'850132', N'99039466', N'T''W')",
+              f"(NULL, N'99039466', N'TW', {rest}, N'232', f(N'x', N'y'), N'P', N'W', N'')"]
+    rows = spark.createDataFrame([(1, i, t) for i, t in enumerate(tuples)], "file_id long, row_id long, tuple string")
+    tgt = target(spark, [row(1, country=" T'W"), row(2, country=" T'W"), row(3, hts=" ")])
+    got = {r.row_id: tuple(r)[3:] for r in Q.tuples_in_target(rows, tgt).collect()}
+    assert got == {0: ("850132", "99039466", "T'W", "232"), 3: (None, "99039466", "TW", "232")}
