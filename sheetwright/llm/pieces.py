@@ -26,6 +26,8 @@ from sheetwright.sources.tables import load
 SPACE = "▁"
 # Segments a worker remembers as sent, one for each remainder of their hashes.
 SENT_SLOTS = 1 << 20
+# Partitions of the segments for each one of the texts.
+EDGE_PARTITIONS = 8
 # Characters of a segment whose edges are folded together, a power of two.
 BLOCK = 256
 
@@ -80,7 +82,9 @@ def different_segments(docs: DataFrame, joined: np.ndarray) -> DataFrame:
                 yield pa.record_batch({"h": hashes.view(np.int64), "segment": cut_ranges(data, starts[fresh[at]], ends[fresh[at]])})
 
     # Dealt out by hash alone, so that the segments' edges can be grouped without another shuffle.
-    found = docs.select("text").mapInArrow(rows, "h long, segment string").repartition("h").distinct()
+    # Edges take far more memory than texts, hence more partitions than the texts have.
+    partitions = EDGE_PARTITIONS * docs.rdd.getNumPartitions()
+    found = docs.select("text").mapInArrow(rows, "h long, segment string").repartition(partitions, "h").distinct()
     return found.select("h", F.replace("segment", F.lit(" "), F.lit(SPACE)).alias("segment"))
 
 
