@@ -8,6 +8,8 @@ whole-stage code generation with no Python on the executors.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,17 +90,23 @@ def number_text(num: Column) -> Column:
     """Code text of a number: integral values as digits (``850132.0`` -> ``850132``, ``-0`` ->
     ``0``), others in shortest round-trip decimal, plain notation (``8501.32``, ``0.00001``).
 
-    Infinity gives ``inf`` / ``-inf``; NaN and null give null. Integral values below 2^63 are
-    exact; larger ones are their shortest round-trip digits followed by zeros.
+    Infinity gives ``inf`` / ``-inf``; NaN and null give null. Integral values below 2^116 have all
+    their digits; larger ones are their shortest round-trip digits followed by zeros.
     """
     x = num.cast("double")
     a = F.abs(x)
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    # Both parts are whole doubles below 2^63.
+    high = F.floor(a / F.lit(float(1 << 53)))
+    low = a - high.cast("double") * F.lit(float(1 << 53))
+    digits = high.cast("decimal(19,0)") * F.lit(Decimal(1 << 53)) + low.cast("long")
     return (
         F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
         .when((x == F.rint(x)) & (a < F.lit(TWO_POW_63)), x.cast("long").cast("string"))
-        .otherwise(F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), _decimal_text(a)))
+        .when((a >= F.lit(TWO_POW_63)) & (a < F.lit(float(1 << 116))), F.concat(sign, digits.cast("string")))
+        .otherwise(F.concat(sign, _decimal_text(a)))
     )
 
 

@@ -24,6 +24,7 @@ from sheetwright.contract import (
 )
 from sheetwright.functions.cells import (
     DATETIME,
+    NUMBER,
     TEXT,
     cell_code,
     cell_date,
@@ -72,16 +73,22 @@ def per_column(rows: DataFrame, columns: Sequence[str], value: Callable[[Column]
 
 
 def cleansed(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Typed, cleansed contract rows: codes as text, dates as timestamps, blanks as nulls."""
-    exprs = []
-    for c in CONTRACT_COLUMNS:
-        if c in CODE_COLUMNS:
-            exprs.append(cell_code(F.col(c)).alias(c))
-        elif c in DATE_COLUMNS:
-            exprs.append(cell_date(F.col(c)).alias(c))
-        else:
-            exprs.append(cell_text(F.col(c)).alias(c))
-    return rows.select(*KEY, *exprs, *carry)
+    """Typed, cleansed contract rows: codes as text, dates as timestamps, blanks as nulls.
+
+    All text cells go through one expression, and so do all date cells; written out per column, the
+    generated code would be too long to compile.
+    """
+    texts = [c for c in CONTRACT_COLUMNS if c not in DATE_COLUMNS]
+
+    def text(cell: Column, i: Column) -> Column:
+        # In a code column only numbers and text count.
+        code = i.isin([texts.index(c) for c in CODE_COLUMNS])
+        return F.when(~code | cell.getField("kind").isin(NUMBER, TEXT), cell_text(cell))
+
+    held = rows.select(*KEY, *carry, F.transform(F.array(*texts), text).alias("_texts"),
+                       F.transform(F.array(*DATE_COLUMNS), cell_date).alias("_dates"))
+    return held.select(*KEY, *[F.col("_dates" if c in DATE_COLUMNS else "_texts")[
+        (DATE_COLUMNS if c in DATE_COLUMNS else texts).index(c)].alias(c) for c in CONTRACT_COLUMNS], *carry)
 
 
 def with_tuple(rows: DataFrame, blank: str = "N''") -> DataFrame:
@@ -304,10 +311,10 @@ def workbook_run_summary(spark: SparkSession, data_dir: str, size: int = DEFAULT
     workbooks = load(spark, data_dir, "workbooks")
     sheet_rows = _sheet_rows(spark, data_dir)
     report = ws.contract_report(workbooks, sheet_rows).select("workbook_id", "ok")
-    rows = accepted_rows(workbooks, sheet_rows)
-    read = rows.groupBy("workbook_id").agg(F.count("*").alias("_read"))
-    written = survivors(rows).groupBy("workbook_id").agg(F.count("*").alias("_written"))
-    joined = report.join(read, "workbook_id", "left").join(written, "workbook_id", "left")
+    # Equal rows are counted once per workbook; their number and their sum give both counts.
+    different = accepted_rows(workbooks, sheet_rows).groupBy("workbook_id", *CONTRACT_COLUMNS).agg(F.count("*").alias("_copies"))
+    counts = different.groupBy("workbook_id").agg(F.sum("_copies").alias("_read"), F.count("*").alias("_written"))
+    joined = report.join(counts, "workbook_id", "left")
     rows_read = F.when(F.col("ok"), F.coalesce("_read", F.lit(0))).otherwise(F.lit(0)).cast("long")
     rows_written = F.when(F.col("ok"), F.coalesce("_written", F.lit(0))).otherwise(F.lit(0)).cast("long")
     return joined.select(
@@ -320,16 +327,6 @@ def workbook_run_summary(spark: SparkSession, data_dir: str, size: int = DEFAULT
     )
 
 
-def resume_insert_batches(spark: SparkSession, data_dir: str, size: int = DEFAULT_BATCH_SIZE,
-                          table: str = DEFAULT_TABLE) -> DataFrame:
-    """The statements a resumable per-workbook export writes: those of workbook_insert_batches.
-
-    :func:`sheetwright.plans.jobs.export_resumable` writes them so that a stopped export,
-    restarted on the same input, ends exactly as one uninterrupted run.
-    """
-    return workbook_insert_batches(spark, data_dir, size, table)
-
-
 def resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks sent more than once under the same file name, and whether their rows changed.
 

@@ -1,8 +1,9 @@
 import datetime as dt
 import os
 
-from sheet_fixtures import HEADER, data_row, header_row, sample, sheet_rows
-from sheetwright.plans import jobs, target as Q
+import pytest
+from sheet_fixtures import HEADER, data_row, header_row, sample, sheet_rows, workbooks
+from sheetwright.plans import jobs, target as Q, worksheets as W
 
 OPEN = dt.datetime(9999, 12, 31, 23, 59, 59)
 DATE_ONLY = dt.datetime(9999, 12, 31)
@@ -179,3 +180,30 @@ def test_tuples_in_target(spark):
     tgt = target(spark, [row(1, country=" T'W"), row(2, country=" T'W"), row(3, hts=" ")])
     got = {r.row_id: tuple(r)[3:] for r in Q.tuples_in_target(rows, tgt).collect()}
     assert got == {0: ("850132", "99039466", "T'W", "232"), 3: (None, "99039466", "TW", "232")}
+
+
+def test_export_takes_up_stopped_runs_and_changed_input(spark, scratch, monkeypatch):
+    data, root = os.path.join(scratch, "data"), os.path.join(scratch, "exports")
+
+    def receive(last):
+        rows = [header_row(1, HEADER), *[data_row(1, i, sample(850000 + i)) for i in range(2, last)]]
+        books = workbooks(spark, [(1, "a.xlsx", 1, ["InsertData"])])
+        sheet_rows(spark, rows).coalesce(1).write.mode("overwrite").parquet(f"{data}/sheet_rows.parquet")
+        books.coalesce(1).write.mode("overwrite").parquet(f"{data}/workbooks.parquet")
+
+    def files():
+        return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(root) for f in fs if "/run=" in d and "_manifests" not in d}
+
+    receive(9)
+    with monkeypatch.context() as m:  # stop after the files are written, before they are published
+        m.setattr(jobs, "_publish_folder", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.resume_insert_batches(spark, data, root, size=3)
+    assert files() == {}
+    want = sorted(W.workbook_insert_batches(spark, data, 3).collect())
+    assert sorted(jobs.resume_insert_batches(spark, data, root, size=3).collect()) == want and len(want) == 3
+    before = files()
+    assert sorted(jobs.resume_insert_batches(spark, data, root, size=3).collect()) == want and files() == before
+    receive(5)
+    smaller = jobs.resume_insert_batches(spark, data, root, size=3)
+    assert [r.n_rows for r in smaller.collect()] == [3] and before.items() <= files().items()
