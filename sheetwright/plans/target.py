@@ -36,7 +36,7 @@ from sheetwright.operators.numbering import assign_batches, dense_number
 from sheetwright.plans import reference_sql as R
 from sheetwright.plans import worksheets as wsq
 from sheetwright.plans.rows_files import classified_lines, file_tuples
-from sheetwright.session import materialize
+from sheetwright.session import materialize, write_and_reread
 from sheetwright.sources.tables import load
 
 ROW_KEY = ("workbook_id", "row_no")
@@ -270,19 +270,43 @@ def table_insert_batches(spark: SparkSession, data_dir: str, size: int = DEFAULT
     return target_batches(load(spark, data_dir, "hts_additional"), size)
 
 
-def load_rule_failures(rows: DataFrame) -> DataFrame:
-    """Rows breaking a load rule, with the failed rules in order."""
-    reasons = F.filter(
+def broken_load_rules() -> Column:
+    """Names of the load rules that a cleansed row breaks, in order."""
+    return F.filter(
         F.array(
             F.when(~is_digits(F.col("HTSNum")), F.lit("hts_not_digits")),
-            F.when(
-                ~F.coalesce(F.col("EndEffDate") == F.lit(OPEN_END).cast("timestamp_ntz"), F.lit(False)),
-                F.lit("end_not_open"),
-            ),
+            F.when(~open_ended(F.col("EndEffDate")), F.lit("end_not_open")),
         ),
         lambda x: x.isNotNull(),
     )
-    return rows.withColumn("reasons", reasons).filter(F.size("reasons") > 0)
+
+
+def load_rule_failures(rows: DataFrame) -> DataFrame:
+    """Rows breaking a load rule, with the failed rules in order."""
+    return rows.withColumn("reasons", broken_load_rules()).filter(F.size("reasons") > 0)
+
+
+def judged_rows(rows: DataFrame, target: DataFrame) -> DataFrame:
+    """Contract rows of workbooks that load one after another, with what becomes of each.
+
+    ``outcome`` is the first that applies: ``repeated`` within its workbook, ``quarantined`` for the
+    rules in ``reasons``, ``known`` if the target or an earlier workbook has its key, else ``loaded``.
+    Loaded rows get the next free RowIds in ``(workbook_id, row_no)`` order. Cleansed values are there
+    for all rows but repeated ones.
+    """
+    kept = write_and_reread(wsq.cleansed(wsq.survivors(rows)).withColumn("reasons", broken_load_rules()))
+    fit = kept.filter(F.size("reasons") == 0)
+    keys = target_keys(target)
+    fresh = fit.join(keys, key_match(fit, keys), "left_anti")
+    # Of the workbooks that bring a new key, the first loads all its rows with it.
+    first = fresh.groupBy(*KEY_COLUMNS).agg(F.min("workbook_id").alias("_first"))
+    loaded = fresh.join(first, [key_match(fresh, first), fresh["workbook_id"] == first["_first"]], "left_semi").select(*ROW_KEY)
+    numbered = dense_number(materialize(loaded), order=list(ROW_KEY), out="_k").select(
+        *ROW_KEY, (F.col("_k") + F.lit(largest_row_id(target))).cast("long").alias(ROW_ID))
+    outcome = (F.when(F.col("reasons").isNull(), F.lit("repeated")).when(F.size("reasons") > 0, F.lit("quarantined"))
+               .when(F.col(ROW_ID).isNull(), F.lit("known")).otherwise(F.lit("loaded")))
+    return rows.select(*ROW_KEY).join(kept, list(ROW_KEY), "left").join(numbered, list(ROW_KEY), "left").select(
+        *ROW_KEY, outcome.alias("outcome"), ROW_ID, "reasons", *CONTRACT_COLUMNS)
 
 
 def validate_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:

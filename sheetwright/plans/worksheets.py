@@ -280,8 +280,7 @@ def workbook_values_scripts(spark: SparkSession, data_dir: str, table: str = DEF
 
 def combined_values_script(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE) -> DataFrame:
     """All workbooks' rows as one deduplicated, numbered VALUES script."""
-    rows = accepted_rows(load(spark, data_dir, "workbooks"), _sheet_rows(spark, data_dir))
-    kept = survivors_across(rows, [])
+    kept = survivors_across(read_workbooks(spark, data_dir), [])
     numbered = dense_number(rendered_survivors(kept), order=["workbook_id", "row_no"])
     return values_script(numbered, [], table=table)
 

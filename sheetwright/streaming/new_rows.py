@@ -84,8 +84,12 @@ def stream_new_rows(spark: SparkSession, sheet_rows: DataFrame, target: DataFram
     return guard.unionByName(added.select(*tq.TARGET_COLUMNS))
 
 
-def stream_new_rows_into_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target after streaming new worksheet rows into it, keys already there skipped."""
-    root = stream_root(spark, "new-rows")
+def stream_new_rows_into_target(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The target after streaming new worksheet rows into it, keys already there skipped.
+
+    Started again with the same ``root``, the stream goes on where it stopped; by default it is a new
+    folder.
+    """
+    root = root or stream_root(spark, "new-rows")
     stream = table_stream(spark, data_dir, "sheet_rows")
     return stream_new_rows(spark, stream, load(spark, data_dir, "hts_additional"), root)

@@ -57,7 +57,11 @@ def stream_rows_file_batches(spark: SparkSession, lines: DataFrame, root: str,
     return statements.join(last_touch, ["file_id", "epoch"], "left_semi").drop("epoch")
 
 
-def stream_rows_file_insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """INSERT batches of rows-file lines read as a stream."""
-    root = stream_root(spark, "rows-file-batches")
+def stream_rows_file_insert_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """INSERT batches of rows-file lines read as a stream.
+
+    Started again with the same ``root``, the stream goes on where it stopped; by default it is a new
+    folder.
+    """
+    root = root or stream_root(spark, "rows-file-batches")
     return stream_rows_file_batches(spark, table_stream(spark, data_dir, "rows_files"), root)

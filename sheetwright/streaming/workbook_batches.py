@@ -66,8 +66,12 @@ def stream_workbook_batches(spark: SparkSession, sheet_rows: DataFrame, workbook
     return statements.join(last_touch, ["workbook_id", "epoch"], "left_semi").drop("epoch")
 
 
-def stream_workbook_insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-workbook INSERT batches of sheet rows read as a stream."""
-    root = stream_root(spark, "workbook-batches")
+def stream_workbook_insert_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per-workbook INSERT batches of sheet rows read as a stream.
+
+    Started again with the same ``root``, the stream goes on where it stopped; by default it is a new
+    folder.
+    """
+    root = root or stream_root(spark, "workbook-batches")
     stream = table_stream(spark, data_dir, "sheet_rows")
     return stream_workbook_batches(spark, stream, load(spark, data_dir, "workbooks"), root)

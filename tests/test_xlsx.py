@@ -7,9 +7,11 @@ import zipfile
 
 import pytest
 from sheet_fixtures import HEADER
+from sheetwright.contract import CONTRACT_COLUMNS, DATE_COLUMNS
 from sheetwright.plans import worksheets as W
 from sheetwright.sources import worksheets as ws
-from sheetwright.plans.workbook_files import ingest_files
+from sheetwright.plans import jobs
+from sheetwright.plans.workbook_files import ingest_files, load_files
 from sheetwright.sources.tables import load
 from sheetwright.sources.xlsx import decode_workbook, read_workbook_files, shows_date
 
@@ -166,3 +168,25 @@ def test_every_received_file_is_accounted_for(spark, data_root, scratch):
     broken = {r.file_id for r in unreadable.collect()}
     assert with_rows.isdisjoint(broken) and with_rows | broken == {r.file_id for r in files.select("file_id").collect()}
     assert rows.filter("size(cells) = 0 or cells[size(cells) - 1] is null").count() == 0
+
+
+def test_files_load_one_after_another(spark, scratch):
+    def book(*codes, header=HEADER, end="9999-12-31 23:59:59"):
+        return workbook_bytes({"InsertData": {1: list(header), **{
+            i: [str(c), "99039466", "TW", "2026-05-01", end, "232", f"g{g}", "P", "W", None] for i, (c, g) in enumerate(codes, 2)}}})
+
+    # Made-up files: 1 repeats a row and a key, 2 brings known keys and a new one, 4 lacks a column.
+    files = [(2, "b.xlsx", book((11, 1), (12, 1), (13, 1))), (1, "a.xlsx", book((10, 1), (11, 1), (11, 1), (11, 2), ("1.5", 1))),
+             (3, "c.xlsx", book((13, 1), (14, 1), end="2026-06-01")), (4, "d.xlsx", book((15, 1), header=["HTS", *HEADER[1:]])), (5, "~$e.xlsx", b"lock")]
+    table = spark.createDataFrame(files, "file_id long, path string, content binary")
+    columns = "RowId long, " + ", ".join(f"{c} {'timestamp_ntz' if c in DATE_COLUMNS else 'string'}" for c in CONTRACT_COLUMNS)
+    start = spark.createDataFrame([(7, " 10", "99039466", "TW", None, None, "232", None, None, None, None)], columns)
+    target = f"{scratch}/target"
+    got = {(r.file_id, r.row_no): (r.outcome, r.RowId) for r in load_files(table, target, f"{scratch}/first", start).collect()}
+    assert got == {(1, 2): ("known", None), (1, 3): ("loaded", 8), (1, 4): ("repeated", None), (1, 5): ("loaded", 9), (1, 6): ("quarantined", None),
+                   (2, 2): ("known", None), (2, 3): ("loaded", 10), (2, 4): ("loaded", 11), (3, 2): ("quarantined", None), (3, 3): ("quarantined", None)}
+    assert sorted(r.RowId for r in jobs.read_current(spark, target).collect()) == [7, 8, 9, 10, 11]
+    reasons = {r.file_id: r.reason for r in spark.read.parquet(f"{scratch}/first/without_rows").collect()}
+    assert reasons[4] == "missing columns: HTSNum" and reasons.keys() == {4, 5}
+    again = load_files(table, target, f"{scratch}/second")
+    assert again.filter("outcome = 'loaded'").count() == 0 and jobs.versions(spark, target) == [1]
