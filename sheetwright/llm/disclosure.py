@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern. Hiding
 them is not enough when other words of the text identify the same person. The corpus shows which
 do: if a term occurs almost only in texts that hold one protected value, seeing the term
-discloses the value. A term is hidden too when its pointwise mutual information with the value
-reaches a set share of the value's own information content.
+discloses the value. A term is hidden too when, once it is seen, less than a set number of bits is
+missing to know the value. That depends on the term's uses alone, not on the size of the corpus.
 """
 
 from __future__ import annotations
@@ -88,12 +88,12 @@ def _terms(text: Column, shortest: int) -> Column:
     return F.filter(F.split(text, _TERM_GAP), lambda t: F.length(t) >= shortest)
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, share: float, shortest: int) -> DataFrame:
+def disclosing_terms(docs: DataFrame, found: DataFrame, bits: float, shortest: int) -> DataFrame:
     """``(doc_id, text_key, extra)``: where terms stand that disclose a protected value of the document.
 
     The probability of a value is the share of the corpus' terms that stand in texts with it. Its
     probability given a term comes from the term's uses, with one more use added that follows the
-    corpus; so a single sighting proves little, and rarer values need no more evidence than
+    corpus; so a single sighting leaves a whole bit open, and rarer values need no more evidence than
     others. Equal texts count once. Values that stand in the same texts are judged together.
     """
     text = full_text("text")
@@ -111,8 +111,8 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, share: float, shortest:
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
 
     def telling(uses: Column) -> Column:
-        # The pointwise mutual information reaches the share of the value's information content.
-        return (F.col("together") + F.col("chance")) / (uses + 1) >= F.pow("chance", F.lit(1 - share))
+        # What is missing to know the value is the negative logarithm of its probability given the term.
+        return (F.col("together") + F.col("chance")) / (uses + 1) >= F.lit(2.0 ** -bits)
 
     pairs = write_and_reread(
         weighed(texts.join(holders, ["doc_id", "text_key"])).select("place", "chance", "weight", F.explode(_terms(F.col("text"), shortest)).alias("term"))
@@ -133,11 +133,12 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, share: float, shortest:
         F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.length("term")).alias("end"), F.col("term").alias("value")))).alias("extra"))
 
 
-def personal_data(docs: DataFrame, share: float = 0.95, shortest: int = 5) -> DataFrame:
+def personal_data(docs: DataFrame, bits: float = 0.6, shortest: int = 2) -> DataFrame:
     """``(doc_id, text_key, spans)`` of every document, spans as ``(kind, start, end, value)``.
 
-    After the four pattern kinds come spans of kind ``term``: words that disclose a protected
-    value of the same document, unless they lie inside another span. A null text counts as empty
+    After the four pattern kinds come spans of kind ``term``: words of at least ``shortest`` characters
+    that disclose a protected value of the same document, unless they lie inside another span. With
+    0.6 ``bits``, a term must be used twice or more, and nearly always beside the value. A null text counts as empty
     and has no spans. Repeated rows are each returned. ``text_key`` is the text's 64-bit hash. An
     empty table gives an empty result.
     """
@@ -145,7 +146,7 @@ def personal_data(docs: DataFrame, share: float = 0.95, shortest: int = 5) -> Da
     text = full_text("text")
     found = write_and_reread(docs.select("doc_id", F.xxhash64(text).alias("text_key"), base_spans(text).alias("spans"),
                                          F.size(_terms(text, shortest)).alias("n_terms")))
-    located = disclosing_terms(docs, found, share, shortest)
+    located = disclosing_terms(docs, found, bits, shortest)
     extra = F.transform(
         F.filter(F.coalesce("extra", F.array().cast("array<struct<start:int,end:int,value:string>>")),
                  lambda e: ~F.exists("spans", lambda s: (e["start"] < s["end"]) & (s["start"] < e["end"]))),
@@ -164,9 +165,22 @@ def sanitise(text: Column, spans: Column) -> Column:
         lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
 
 
+def sanitised_texts(docs: DataFrame, bits: float = 0.6, shortest: int = 2) -> DataFrame:
+    """``(doc_id, spans, sanitised)``: every document's spans, and its text with each replaced by its kind.
+
+    Spans are those of :func:`personal_data`. A null text counts as empty.
+    """
+    text = full_text("text")
+    found = _small(personal_data(docs, bits, shortest).filter(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"]))
+    spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
+    return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key")).join(found, ["doc_id", "text_key"], "left").select(
+        "doc_id", spans.alias("spans"), F.when(F.col("spans").isNull(), F.col("text")).otherwise(sanitise(F.col("text"), F.col("spans"))).alias("sanitised"))
+
+
 def document_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and digests of the personal data in every document of the folder's ``documents``."""
-    found = personal_data(load(spark, data_dir, "documents"))
+    """Counts and digests of the personal data in every document of the folder's ``documents``, and
+    the texts without it."""
+    found = sanitised_texts(load(spark, data_dir, "documents"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
@@ -174,4 +188,4 @@ def document_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select(
         "doc_id", *[F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS],
-        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), "sanitised")

@@ -54,6 +54,31 @@ def test_terms_that_disclose_a_value_of_one_text(spark):
     assert all(told[s.start:s.end] == s.value for s in spans)
 
 
+@pytest.mark.parametrize("others", [20, 3000])
+def test_disclosing_terms_do_not_depend_on_corpus_size(spark, others):
+    # Made-up people and addresses.
+    told = ["Anna lives at Elm. Write to a.k@x.example, Anna K said.", "Alpha bravo charlie +49 30 1234567 delta", "Bo, Bo and Anders: b@y.example Bo",
+            "Anders wrote, Anders read", "c@z.example Cy Cy", "c@z.example Cy Dan Dan"]
+    texts = [*told, *["Elm lives at write to said and wrote read delta"] * 3, *[f"plain words {i} and more of them" for i in range(others)]]
+    words = {t: re.findall(r"[^\W_]+", t) for t in texts}
+    kept = list(dict.fromkeys(texts))
+    want = {}
+    for i, text in enumerate(told):
+        base = spans(text)
+        values = {text[a:b] for _, a, b in base}
+        found = set()
+        for value in values:
+            holders = [t for t in kept if value in t]
+            for w in set(words[text]):
+                together, uses = (sum(words[t].count(w) for t in ts) for ts in (holders, kept))
+                if len(w) > 1 and together / (uses + 1) >= 2 ** -0.6:
+                    found.add(w)
+        want[i] = [(m.start(), m.end()) for m in re.finditer(r"[^\W_]+", text) if m.group() in found and not any(a < m.end() and m.start() < b for _, a, b in base)]
+    rows = {r.doc_id: r for r in disclosure.sanitised_texts(frame(spark, texts)).filter(f"doc_id < {len(told) + 3}").collect()}
+    assert {i: [(s.start, s.end) for s in rows[i].spans if s.kind == "term"] for i in want} == want and sum(map(len, want.values())) > 6
+    assert rows[0].sanitised == "[term] lives at Elm. Write to [email], [term] K said." and rows[len(told)].sanitised == texts[len(told)]
+
+
 def test_quality_measures(spark):
     draw = random.Random(2)
     texts = [None, "", " \n ", "a", "a a a", "a a a a a", "x y z x y z", "l1 a\nl1 a\n\n\nl2 b", "#$% <a>",
