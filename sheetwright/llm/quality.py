@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are proven to spare good documents.
 
 Each rule rejects documents whose signal exceeds a cutoff. Cutoffs are chosen on labelled
-documents, per stratum (language): the strictest one for which the exact binomial bound on the
-share of good documents it rejects stays below a limit. The confidence is divided among all
-cutoffs tried (Bonferroni), so it holds for every rule and stratum at once. A stratum with too
-few labels to prove any cutoff keeps all its documents.
+documents, per stratum (language). A part of the labels proposes sets of cutoffs; on the rest,
+held out, the exact binomial bound on the share of good documents that a whole set rejects must
+stay below a limit, and the strictest such set is taken. The confidence is divided among all
+sets tried (Bonferroni), so it holds for every stratum at once. A stratum with too few labels to
+prove any set keeps all its documents.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from sheetwright.sources.tables import load
 SYMBOLS = r"[#*$%&|<>]"
 # Cutoffs tried for every signal; each signal is a share between 0 and 1.
 CUTOFFS = [0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+# Proposed sets of cutoffs reject up to these parts of the limit in the labels they come from.
+STRICTNESS = [0.8, 0.6, 0.4, 0.2, 0.0]
+# One in so many labelled documents proposes cutoffs, the others test them.
+SAMPLE_PART = 4
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -88,23 +93,45 @@ def proven(n: Column, rejected: Column, limit: float, error: float) -> Column:
     return F.when(rejected < n * limit, total <= F.log(F.lit(error))).otherwise(False)
 
 
-def proven_cutoffs(labelled: DataFrame, limit: float, error: float) -> DataFrame:
-    """Per language, a map from signal to its strictest proven cutoff.
+def rejected_by(cutoffs: Column) -> Column:
+    """Whether any signal exceeds its cutoff in the map ``cutoffs``; false where there are none."""
+    return F.coalesce(F.greatest(*[F.coalesce(F.col(name) > cutoffs[name], F.lit(False)) for name in signals()]), F.lit(False))
+
+
+def candidate_cutoffs(sample: DataFrame, limit: float) -> DataFrame:
+    """``(of, strictness, cutoffs)``: per language, maps from signal to cutoff to choose from.
 
-    ``labelled`` has the signals of good documents. A language needs labels in the hundreds to
-    prove anything, so the result is far smaller than the labels.
+    Each rule takes the strictest cutoff that rejects its share of ``strictness * limit`` of the
+    sample, or none. Languages with fewer than ``1 / limit`` documents can prove nothing later and
+    are left out, which bounds the result by a small part of the labels.
     """
     rules = signals()
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"), *[
-        F.array(*[F.count_if(F.col(name) > c) for c in CUTOFFS]).alias(name) for name in rules])
-    tests = counts.select("lang", "n", F.explode(F.create_map(*[
-        x for name in rules for x in (F.lit(name), F.arrays_zip(F.array(*map(F.lit, CUTOFFS)).alias("cutoff"), F.col(name).alias("rejected")))
-    ])).alias("rule", "tried")).select("lang", "n", "rule", F.inline("tried").alias("cutoff", "rejected"))
-    each = error / (max(1, counts.count()) * len(rules) * len(CUTOFFS))
-    strictest = tests.filter(proven(F.col("n"), F.col("rejected"), limit, each)).groupBy("lang", "rule").agg(
-        F.min("cutoff").alias("cutoff"))
-    return strictest.groupBy(F.col("lang").alias("of")).agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    counts = sample.groupBy("lang").agg(F.count("*").alias("n"), *[
+        F.array(*[F.count_if(F.col(name) > c) for c in CUTOFFS]).alias(name) for name in rules]).filter(F.col("n") >= 1 / limit)
+    tried = F.array(*map(F.lit, CUTOFFS))
+
+    def strictest(name: str) -> Column:
+        allowed = F.col("n") * F.col("strictness") * (limit / len(rules))
+        return F.try_element_at(F.filter(tried, lambda c, i: F.get(F.col(name), i) <= allowed), F.lit(1))
+
+    return counts.withColumn("strictness", F.explode(F.array(*map(F.lit, STRICTNESS)))).select(
+        F.col("lang").alias("of"), "strictness",
+        F.create_map(*[x for name in rules for x in (F.lit(name), strictest(name))]).alias("cutoffs"))
+
+
+def proven_cutoffs(labelled: DataFrame, limit: float, error: float) -> DataFrame:
+    """``(of, cutoffs)``: per language, the strictest cutoffs proven to spare good documents.
+
+    ``labelled`` has the signals of good documents. One in ``SAMPLE_PART`` proposes cutoffs; the
+    others, held out, test how many documents all the rules of a proposal reject together.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_PART))
+    proposed = write_and_reread(candidate_cutoffs(labelled.filter(part == 0), limit))
+    tests = labelled.filter(part != 0).join(F.broadcast(proposed), F.col("lang").eqNullSafe(F.col("of"))).groupBy("of", "strictness").agg(
+        F.count("*").alias("n"), F.count_if(rejected_by(F.col("cutoffs"))).alias("rejected"), F.first("cutoffs").alias("cutoffs"))
+    each = error / max(1, proposed.count())
+    return tests.filter(proven(F.col("n"), F.col("rejected"), limit, each)).groupBy("of").agg(
+        F.max_by("cutoffs", "strictness").alias("cutoffs"))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, limit: float = 0.01, error: float = 0.05) -> DataFrame:
@@ -112,10 +139,11 @@ def apply_rules(docs: DataFrame, labels: DataFrame, limit: float = 0.01, error:
 
     ``labels`` has ``(doc_id, quality)``, 1 for good. ``base_failed`` marks documents with fewer
     than 50 words or with more than half their words in repeated windows; they are not kept. Of
-    the good documents of a language, each further rule rejects at most ``limit``, with
-    confidence ``1 - error`` for all together. A null or empty text has no words and fails;
+    the good documents of a language, the further rules together reject at most ``limit``, with
+    confidence ``1 - error`` for all languages at once. A null or empty text has no words and fails;
     documents with a null language are a stratum of their own. Rows are returned as often as they
-    occur. Labels that repeat or name no document do no harm.
+    occur. Labels that repeat or name no document do no harm. An
+    empty table gives an empty result.
     """
     measured = write_and_reread(measures(docs.select("doc_id", "text", "lang")))
     scored = measured.withColumns(signals()).withColumn(
@@ -123,13 +151,9 @@ def apply_rules(docs: DataFrame, labels: DataFrame, limit: float = 0.01, error:
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1").select("doc_id")
     labelled = scored.filter(~F.col("base_failed")).join(good, "doc_id", "left_semi")
     cutoffs = write_and_reread(proven_cutoffs(labelled, limit, error))
-    fails = [F.coalesce(F.col(name) > F.col("cutoffs")[name], F.lit(False)) for name in signals()]
-    rejected = fails[0]
-    for f in fails[1:]:
-        rejected = rejected | f
     return scored.join(F.broadcast(cutoffs), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~rejected).alias("kept"))
+        (~F.col("base_failed") & ~rejected_by(F.col("cutoffs"))).alias("kept"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

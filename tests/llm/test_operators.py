@@ -109,6 +109,45 @@ def test_rules_judge_texts_without_language(spark):
     assert kept == set(range(1000))
 
 
+def test_rules_together_spare_good_texts(spark):
+    # Every signal is high in some good documents, in others than the next signal.
+    draw = random.Random(6)
+    names = list(quality.signals())
+    rows = []
+    for i in range(12_000):
+        values = [draw.random() * 0.009 for _ in names]
+        if draw.random() < 0.045:
+            values[draw.randrange(len(values))] = draw.random()
+        rows.append((i, "en" if i % 2 else None, *values))
+    good = spark.createDataFrame(rows, ["doc_id", "lang", *names])
+    proposed = quality.candidate_cutoffs(good, 0.01).collect()
+    assert len(proposed) == 2 * len(quality.STRICTNESS)
+    for r in proposed:
+        of = [row for row in rows if row[1] == r.of]
+        for at, name in enumerate(names):
+            fits = [c for c in quality.CUTOFFS if sum(row[2 + at] > c for row in of) <= len(of) * r.strictness * 0.01 / 5]
+            assert r.cutoffs[name] == (fits[0] if fits else None)
+    cutoffs = {r.of: r.cutoffs for r in quality.proven_cutoffs(good, 0.01, 0.05).collect()}
+    assert set(cutoffs) == {"en", None}
+    for lang, chosen in cutoffs.items():
+        of = [row for row in rows if row[1] == lang]
+        gone = sum(any(chosen[name] is not None and row[2 + at] > chosen[name] for at, name in enumerate(names)) for row in of)
+        assert 0 < gone <= 0.01 * len(of)
+
+
+def test_exact_binomial_test(spark):
+    cases = [(n, k) for n in (1, 100, 459, 700, 2000) for k in (0, 1, 5, 12) if k <= n]
+    got = spark.createDataFrame(cases, "n long, k long").select("n", "k", quality.proven(F.col("n"), F.col("k"), 0.01, 0.01).alias("ok"))
+    for r in got.collect():
+        chance = sum(math.comb(r.n, i) * 0.01 ** i * 0.99 ** (r.n - i) for i in range(r.k + 1))
+        assert r.ok == (chance <= 0.01 and r.k < r.n * 0.01), r
+
+
+def test_rules_on_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, cutoffs string")
+    assert quality.apply_rules(docs, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(3)
     texts = [None, "", *["w " * draw.randint(1, 60) for _ in range(400)]]
