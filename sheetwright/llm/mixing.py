@@ -27,7 +27,7 @@ def letter_share(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
-    """Word budget of each source ``(source, source_size)``, one row per source.
+    """Word budget of each source, one row per source: ``sizes``, ``source_no`` and ``target``.
 
     Sources in code point order, null last, weigh ``weights``, repeating. They split ``share``
     times the whole size by weight, none above ``most`` times its own size; what a source cannot
@@ -47,10 +47,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
             # The first source that the level does not fill sets the level for all.
             .withColumn("level", F.coalesce(F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "source_no", "level")))
                                             .over(every)["level"], F.lit(float("inf"))))
-            .select("source", "source_no", "source_size",
+            .select(*sizes.columns, "source_no",
                     F.least(F.col("limit"), F.col("level") * F.col("w")).alias("target")))
 
 
+def key_bucket(key: Column, mean_key: Column) -> Column:
+    """Bucket of a key, rising with it; exponential keys with that mean fill all buckets alike."""
+    return F.floor((1 - F.exp(-key / F.greatest(mean_key, F.lit(1e-9)))) * KEY_BUCKETS)
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                 seed: int = 0) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
@@ -67,12 +72,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     sized = write_and_reread(docs.select(
         "doc_id", "source", word_count(text).alias("size"),
         (-F.log(F.greatest(draw, F.lit(1e-16))) / letter_share(text)).alias("key")))
-    sizes = write_and_reread(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sizes = write_and_reread(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("key").alias("mean_key")))
     targets = write_and_reread(source_targets(sizes, weights, share, most))
     # One row per source: broadcast by Spark when small, and joined null-safe.
     rows = sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     placed = dense_number(rows, ["key", "doc_id"], ["source_no"], weight=F.col("size"), out="before", start=0,
-                          buckets=[F.floor((1 - F.exp(-F.col("key"))) * KEY_BUCKETS)])
+                          buckets=[key_bucket(F.col("key"), F.col("mean_key"))])
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     part = F.col("before") + F.col("size") / 2 <= F.col("target") - epochs * F.col("source_size")
     return placed.select("doc_id", "size", "source_size", "target",

@@ -174,6 +174,17 @@ def test_mix_meets_targets(spark):
         assert target == pytest.approx(want[k]) and abs(taken[k] - target) <= 30
 
 
+@pytest.mark.parametrize("text", ["1234 5678", "only letters"])
+def test_mix_spreads_any_kind_of_text_over_buckets(spark, monkeypatch, text):
+    seen = []
+    place = mixing.dense_number
+    monkeypatch.setattr(mixing, "dense_number", lambda rows, *args, **named: seen.append(rows.select(named["buckets"][0].alias("b"))) or place(rows, *args, **named))
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.lit("s").alias("source"))
+    taken = mixing.mix_sources(docs).agg(F.sum("taken")).first()[0]
+    assert abs(taken - 60_000) <= 2
+    assert seen[0].groupBy("b").count().agg(F.max("count")).first()[0] < 200
+
+
 def near(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
