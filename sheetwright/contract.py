@@ -32,6 +32,8 @@ KEY_COLUMNS = ("HTSNum", "Chapter99", "TariffType", "CountryofOrigin")
 
 # Sheet that carries the rows to load, matched exactly.
 DATA_SHEET = "InsertData"
+# The sheet whose rows name target rows to remove.
+DELETION_SHEET = "DeleteData"
 
 # Default target table of generated SQL.
 DEFAULT_TABLE = "[dbo].[hts_additional]"

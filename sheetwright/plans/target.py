@@ -14,14 +14,19 @@ allows it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.contract import (
     CONTRACT_COLUMNS,
+    DATA_SHEET,
     DATE_COLUMNS,
     DEFAULT_BATCH_SIZE,
     DEFAULT_TABLE,
+    DELETION_SHEET,
     KEY_COLUMNS,
     OPEN_END,
     ROW_ID,
@@ -103,6 +108,53 @@ def row_changes(rows: DataFrame, target: DataFrame) -> DataFrame:
     return matched.select(*ROW_KEY, ROW_ID, differs.alias("changed")).filter(F.size("changed") > 0)
 
 
+def workbook_changes(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Cleansed rows of the data and deletion sheets of all ``workbooks``, as changes to the target.
+
+    ``at`` orders them: arrival (null first), workbook, deletions before data, row. ``inserts`` tells a
+    data row from a deletion. ``usable`` rows have a whole business key and, to insert, both dates.
+    A workbook listed several times arrives at its earliest time.
+    """
+    books = workbooks.groupBy("workbook_id").agg(F.min("received_at").alias("received_at"))
+
+    def changes(sheet: str) -> DataFrame:
+        rows = wsq.ws.read_workbooks(sheet_rows, sheet=sheet, workbooks=books, carry=("received_at",))
+        return wsq.cleansed(rows, carry=("received_at",)).withColumn("inserts", F.lit(sheet == DATA_SHEET))
+
+    needed = [F.col(k).isNotNull() for k in KEY_COLUMNS]
+    dated = F.col("StartEffDate").isNotNull() & F.col("EndEffDate").isNotNull()
+    return changes(DELETION_SHEET).unionByName(changes(DATA_SHEET)).select(
+        F.struct("received_at", "workbook_id", "inserts", "row_no").alias("at"), "workbook_id", "row_no", "inserts",
+        reduce(and_, needed, ~F.col("inserts") | dated).alias("usable"), *CONTRACT_COLUMNS)
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The usable change of each business key that comes last and so decides about it."""
+    others = [c for c in CONTRACT_COLUMNS if c not in KEY_COLUMNS]
+    last = changes.filter("usable").groupBy(*KEY_COLUMNS).agg(F.max(F.struct("at", *others)).alias("_last"))
+    return last.select(*KEY_COLUMNS, "_last.at.workbook_id", "_last.at.row_no", "_last.at.inserts", *[f"_last.{c}" for c in others])
+
+
+def replayed(decisions: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The target after the :func:`last_changes`, and the rows that they removed or replaced.
+
+    Rows whose key no change names stay as they are. A key that is inserted has one row afterwards,
+    with its smallest RowId so far or a new one. Removed rows carry the ``workbook_id`` that did it;
+    a row that is replaced by an equal one is not among them.
+    """
+    names = [f"_{k}" for k in KEY_COLUMNS]
+    held = target.select(*TARGET_COLUMNS, *[blank_to_null(F.col(k)).alias(n) for k, n in zip(KEY_COLUMNS, names)])
+    keys = decisions.select("workbook_id", *[F.col(k).alias(n) for k, n in zip(KEY_COLUMNS, names)])
+    touched = write_and_reread(held.join(keys, names))
+    kept_ids = touched.groupBy(*[F.col(n).alias(k) for k, n in zip(KEY_COLUMNS, names)]).agg(F.min(ROW_ID).alias(ROW_ID))
+    inserted = write_and_reread(decisions.filter("inserts").join(kept_ids, list(KEY_COLUMNS), "left"))
+    replaced = inserted.filter(F.col(ROW_ID).isNotNull()).select(*TARGET_COLUMNS)
+    added = with_new_row_ids(inserted.filter(F.col(ROW_ID).isNull()), largest_row_id(target))
+    after = held.join(keys, names, "left_anti").select(*TARGET_COLUMNS).unionByName(replaced).unionByName(added)
+    same = reduce(and_, [touched[c].eqNullSafe(replaced[c]) for c in TARGET_COLUMNS])
+    return after, touched.join(replaced, same, "left_anti").select("workbook_id", *TARGET_COLUMNS)
+
+
 def repaired(target: DataFrame) -> DataFrame:
     """The target without what earlier loads left in it.
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 
 import pytest
 from sheet_fixtures import HEADER, data_row, header_row, sample, sheet_rows, workbooks
@@ -207,3 +208,56 @@ def test_export_takes_up_stopped_runs_and_changed_input(spark, scratch, monkeypa
     receive(5)
     smaller = jobs.resume_insert_batches(spark, data, root, size=3)
     assert [r.n_rows for r in smaller.collect()] == [3] and before.items() <= files().items()
+
+
+def replay_plainly(changes, held):
+    """What ``changes``, cleansed and in order, make of the target, one after another."""
+    def key(r):
+        return tuple((r[c] or "").strip() or None for c in Q.KEY_COLUMNS)
+
+    first, deciding = {}, {}
+    for r in held:
+        first[key(r)] = min(first.get(key(r), r["RowId"]), r["RowId"])
+    for r in changes:
+        if None not in key(r) and not (r["inserts"] and None in (r["StartEffDate"], r["EndEffDate"])):
+            deciding[key(r)] = r
+    out = [r for r in held if key(r) not in deciding]
+    top = max(r["RowId"] for r in held)
+    for r in sorted(deciding.values(), key=lambda r: (r["workbook_id"], r["row_no"])):
+        if r["inserts"]:
+            top += key(r) not in first
+            out.append({"RowId": first.get(key(r), top), **{c: r[c] for c in HEADER}})
+    return sorted(tuple(r[c] for c in Q.TARGET_COLUMNS) for r in out)
+
+
+def test_replay_in_order_of_arrival(spark, scratch):
+    draw = random.Random(7)
+    rows, arrivals = [], []
+    for book in range(1, 13):
+        arrivals.append((book, None if book == 5 else dt.datetime(2026, 1, draw.randint(1, 4))))
+        for sheet in draw.choice([["InsertData"], ["InsertData", "DeleteData"], ["DeleteData"]]):
+            rows.append(header_row(book, HEADER, sheet))
+            for i in range(2, draw.randint(4, 9)):
+                cells = sample(draw.choice([None, *range(850100, 850112)]), draw.choice(["TW", " TW", "CN"]))
+                cells[6] = draw.choice(["Exclusion", "Other", None])
+                cells[3] = draw.choice([cells[3]] * 4 + [None])
+                rows.append(data_row(book, i, cells, sheet))
+    books = spark.createDataFrame([*arrivals, arrivals[0]], "workbook_id long, received_at timestamp_ntz")
+    held = target(spark, [row(i, hts=draw.choice([" 850101", "850102", "850103 ", "850199", ""]), country=draw.choice(["TW", "CN "])) for i in range(20, 40)])
+    sheets = sheet_rows(spark, rows)
+    changes = [r.asDict() for r in Q.workbook_changes(books, sheets).collect()]
+    assert len(changes) == sum(r[2] > 1 for r in rows)
+    when = {b: t or dt.datetime(1, 1, 1) for b, t in arrivals}
+    changes.sort(key=lambda r: (when[r["workbook_id"]], r["workbook_id"], r["inserts"], r["row_no"]))
+    before = [r.asDict() for r in held.collect()]
+    want = replay_plainly(changes, before)
+
+    roots = os.path.join(scratch, "target"), os.path.join(scratch, "backups")
+    after = jobs.replay_changes(books, sheets, *roots, initial=held)
+    assert sorted(map(tuple, after.collect())) == want
+    saved = {f.split("_")[-1]: spark.read.parquet(os.path.join(roots[1], f)) for f in os.listdir(roots[1])}
+    gone = {tuple(r.values()) for r in before} - set(want)
+    assert {tuple(r)[1:] for r in saved["removed"].collect()} == gone and len(gone) > 3
+    assert 0 < saved["aside"].count() < len(changes) and len(saved) == 3
+    again = jobs.replay_changes(books, sheets, *roots)
+    assert sorted(map(tuple, again.collect())) == want and jobs.versions(spark, roots[0]) == [1]
