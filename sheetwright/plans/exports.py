@@ -100,7 +100,7 @@ def export_named_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "scripts")
     written = jobs.write_scripts(pieces, root, F.col("path"), "at", "text")
     kinds = pieces.select("kind", "path").distinct()
-    return read_files(written, root).join(kinds, "path").select("kind", "path", "content")
+    return read_files(written.join(kinds, "path").select("kind", "path"), root)
 
 
 def export_indexed_rows_files(spark: SparkSession, rows_files: DataFrame, out_root: str) -> DataFrame:

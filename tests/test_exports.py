@@ -79,3 +79,14 @@ def test_deployment_script_stages_the_batches(spark):
                                   "[dbo].[hts_additional_backup_5] FROM [dbo].[hts_additional];")
     assert found[4].statement == "INSERT INTO #load ([HTSNum]) VALUES\n(N'[dbo].[hts_additional] 1');"
     assert found[5].statement.endswith("AND t.[CountryofOrigin] = s.[CountryofOrigin]);")
+
+
+def test_named_scripts_are_read_after_every_join(spark, scratch):
+    spark.createDataFrame([(1, "a", 1, "(N'1')")], "file_id long, path string, line_no long, line string").write.parquet(f"{scratch}/rows_files.parquet")
+    spark.createDataFrame([(1, "f", "batch_0.sql", "file", "(N'2')")], "fragment_id long, folder string, name string, entry_type string, content string").write.parquet(
+        f"{scratch}/fragments.parquet")
+    found = exports.export_named_scripts(spark, scratch)
+    assert sorted(found.collect()) == [("indexed", "a_indexed", "(1, N'1')"), ("merged", "f_merged", "(N'2')")]
+    # A join above the reader would take whole texts for small rows and broadcast them.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Join")
