@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sheetwright.operators.joins import bind_lookup
 from sheetwright.session import checkpoint_root
+from sheetwright.sources.worksheets import ROW_BUCKET
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,31 +64,40 @@ def write_epoch(df: DataFrame, root: str, epoch: int, partition_by: str | None =
     return True
 
 
-def read_landed(spark: SparkSession, root: str, schema: T.StructType, key: str, touched: DataFrame,
+def read_landed(spark: SparkSession, root: str, schema: T.StructType, key: str, order: str, touched: DataFrame,
                 upto: int) -> DataFrame:
-    """Rows landed up to epoch ``upto`` for the ``touched`` keys.
+    """Rows landed up to epoch ``upto`` for the ``touched`` keys, given once each.
 
     Landing tables are partitioned by :func:`key_bucket`; only the buckets of the touched keys
-    (at most ``KEY_BUCKETS`` numbers) are listed and read.
+    (at most ``KEY_BUCKETS`` numbers) are listed and read. ``order`` is the number of a row within
+    its key, by which the rows of a large key are split.
     """
     buckets = [r[0] for r in touched.select(key_bucket(key)).distinct().collect()]
     if not buckets:
         return spark.createDataFrame([], schema)
     full = T.StructType([*schema.fields, T.StructField("_key_bucket", T.IntegerType())])
     landed = read_epochs(spark, root, full, upto=upto).filter(F.col("_key_bucket").isin(buckets))
-    return landed.join(touched, key, "left_semi").drop("_key_bucket", "epoch")
+    return bind_lookup(landed, touched, key, F.floor(F.col(order) / F.lit(ROW_BUCKET))).select(*schema.names)
+
+
+def epochs(spark: SparkSession, root: str) -> list[int]:
+    """Epochs with a folder under ``root``, ascending."""
+    fs, p = _fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("epoch="))
 
 
 def read_epochs(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-    """All committed epochs (up to ``upto``), one attempt per epoch, with an ``epoch`` column."""
+    """All committed epochs (up to ``upto``), one attempt per epoch, with an ``epoch`` column.
+
+    Attempts are chosen by their folders. A join would bring all rows of an epoch to one task.
+    """
     full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
-    if not path_exists(spark, root):
+    found = [(e, committed_attempts(spark, root, e)) for e in epochs(spark, root) if upto is None or e <= upto]
+    paths = [f"{root}/epoch={e}/{attempts[0]}" for e, attempts in found if attempts]
+    if not paths:
         return spark.createDataFrame([], full).drop("attempt")
-    df = spark.read.schema(full).option("basePath", root).parquet(root)
-    if upto is not None:
-        df = df.filter(F.col("epoch") <= upto)
-    first = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return df.join(first, ["epoch", "attempt"], "left_semi").drop("attempt")
+    return spark.read.schema(full).option("basePath", root).parquet(*paths).drop("attempt")
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -64,12 +64,12 @@ def stream_new_rows(spark: SparkSession, sheet_rows: DataFrame, target: DataFram
         rows = batch.filter(F.col("sheet_name") == F.lit(DATA_SHEET))
         write_epoch(rows.withColumn("_key_bucket", key_bucket("workbook_id")), landing, epoch, "_key_bucket")
         touched = rows.select("workbook_id").distinct()
-        landed = read_landed(spark, landing, schema, "workbook_id", touched, epoch)
+        landed = read_landed(spark, landing, schema, "workbook_id", "row_no", touched, epoch)
         kept = wsq.survivors(wsq.contract_rows(landed)).withColumn("_identity", _survivor_identity())
         clean = wsq.cleansed(kept, carry=["_identity"])
         keys = tq.target_keys(guard)
         fresh = clean.join(keys, tq.key_match(clean, keys), "left_anti")
-        before = read_epochs(spark, added_root, ADDED_SCHEMA, upto=epoch - 1).join(touched, "workbook_id", "left_semi")
+        before = read_epochs(spark, added_root, ADDED_SCHEMA, upto=epoch - 1)
         fresh = fresh.join(before.select("workbook_id", "_identity"), ["workbook_id", "_identity"], "left_anti")
         offset = base + (read_epochs(spark, counts_root, COUNT_SCHEMA, upto=epoch - 1).agg(F.sum("n")).first()[0] or 0)
         numbered = materialize(dense_number(fresh, order=["workbook_id", "row_no"], out="_k"))

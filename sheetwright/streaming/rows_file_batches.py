@@ -47,7 +47,7 @@ def stream_rows_file_batches(spark: SparkSession, lines: DataFrame, root: str,
         write_epoch(batch.withColumn("_key_bucket", key_bucket("file_id")), landing, epoch, "_key_bucket")
         touched = batch.select("file_id").distinct()
         write_epoch(touched, touched_root, epoch)
-        landed = read_landed(spark, landing, schema, "file_id", touched, epoch)
+        landed = read_landed(spark, landing, schema, "file_id", "line_no", touched, epoch)
         write_epoch(rows_file_batches(landed, size, table), output, epoch)
 
     run_to_end(lines, handle, checkpoint)

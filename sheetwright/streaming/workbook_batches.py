@@ -57,7 +57,7 @@ def stream_workbook_batches(spark: SparkSession, sheet_rows: DataFrame, workbook
         write_epoch(rows.withColumn("_key_bucket", key_bucket("workbook_id")), landing, epoch, "_key_bucket")
         touched = rows.select("workbook_id").distinct()
         write_epoch(touched, touched_root, epoch)
-        landed = read_landed(spark, landing, schema, "workbook_id", touched, epoch)
+        landed = read_landed(spark, landing, schema, "workbook_id", "row_no", touched, epoch)
         write_epoch(workbook_batches(accepted_rows(workbooks, landed), size, table), output, epoch)
 
     run_to_end(sheet_rows, handle, checkpoint)
