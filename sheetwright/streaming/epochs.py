@@ -45,6 +45,8 @@ def committed_attempts(spark: SparkSession, root: str, epoch: int) -> list[str]:
 
 
 KEY_BUCKETS = 256
+# Statements per bucket when those of one key must be split for a join.
+STATEMENT_BUCKET = 256
 
 
 def key_bucket(key: str) -> F.Column:
@@ -100,6 +102,13 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType, upto: int
     return spark.read.schema(full).option("basePath", root).parquet(*paths).drop("attempt")
 
 
+def latest_statements(statements: DataFrame, touched: DataFrame, key: str) -> DataFrame:
+    """Statements ``(key, batch_id, ...)`` written in the last epoch that touched their key."""
+    last = touched.groupBy(key).agg(F.max("epoch").alias("epoch"))
+    return bind_lookup(statements, last, [key, "epoch"], F.floor(F.col("batch_id") / F.lit(STATEMENT_BUCKET))).select(
+        *[c for c in statements.columns if c != "epoch"])
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the latest epoch of each key."""
     last = df.groupBy(*keys).agg(F.max("epoch").alias("epoch"))

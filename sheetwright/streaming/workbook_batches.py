@@ -20,7 +20,7 @@ from sheetwright.plans.worksheets import accepted_rows, workbook_batches
 from sheetwright.sources.tables import load
 from sheetwright.streaming.epochs import (
     key_bucket,
-    latest_per_key,
+    latest_statements,
     read_epochs,
     read_landed,
     run_to_end,
@@ -61,9 +61,8 @@ def stream_workbook_batches(spark: SparkSession, sheet_rows: DataFrame, workbook
         write_epoch(workbook_batches(accepted_rows(workbooks, landed), size, table), output, epoch)
 
     run_to_end(sheet_rows, handle, checkpoint)
-    last_touch = latest_per_key(read_epochs(spark, touched_root, MARK_SCHEMA), ["workbook_id"])
-    statements = read_epochs(spark, output, STATEMENT_SCHEMA)
-    return statements.join(last_touch, ["workbook_id", "epoch"], "left_semi").drop("epoch")
+    touched = read_epochs(spark, touched_root, MARK_SCHEMA)
+    return latest_statements(read_epochs(spark, output, STATEMENT_SCHEMA), touched, "workbook_id")
 
 
 def stream_workbook_insert_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
