@@ -109,12 +109,6 @@ def latest_statements(statements: DataFrame, touched: DataFrame, key: str) -> Da
         *[c for c in statements.columns if c != "epoch"])
 
 
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the latest epoch of each key."""
-    last = df.groupBy(*keys).agg(F.max("epoch").alias("epoch"))
-    return df.join(last, [*keys, "epoch"], "left_semi")
-
-
 def stream_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one streaming job's checkpoint, landing and output tables, under the
     session's checkpoint folder (see :func:`sheetwright.session.checkpoint_root`)."""

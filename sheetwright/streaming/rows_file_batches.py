@@ -15,7 +15,7 @@ from sheetwright.contract import DEFAULT_BATCH_SIZE, DEFAULT_TABLE, MAX_VALUES_R
 from sheetwright.plans.rows_files import rows_file_batches
 from sheetwright.streaming.epochs import (
     key_bucket,
-    latest_per_key,
+    latest_statements,
     read_epochs,
     read_landed,
     run_to_end,
@@ -52,9 +52,8 @@ def stream_rows_file_batches(spark: SparkSession, lines: DataFrame, root: str,
 
     run_to_end(lines, handle, checkpoint)
     # A file's latest touch decides: a file rejected after earlier versions has none left.
-    last_touch = latest_per_key(read_epochs(spark, touched_root, MARK_SCHEMA), ["file_id"])
-    statements = read_epochs(spark, output, STATEMENT_SCHEMA)
-    return statements.join(last_touch, ["file_id", "epoch"], "left_semi").drop("epoch")
+    touched = read_epochs(spark, touched_root, MARK_SCHEMA)
+    return latest_statements(read_epochs(spark, output, STATEMENT_SCHEMA), touched, "file_id")
 
 
 def stream_rows_file_insert_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
