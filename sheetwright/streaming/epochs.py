@@ -79,7 +79,8 @@ def read_landed(spark: SparkSession, root: str, schema: T.StructType, key: str,
         return spark.createDataFrame([], schema)
     full = T.StructType([*schema.fields, T.StructField("_key_bucket", T.IntegerType())])
     landed = read_epochs(spark, root, full, upto=upto).filter(F.col("_key_bucket").isin(buckets))
-    return bind_lookup(landed, touched, key, F.floor(F.col(order) / F.lit(ROW_BUCKET))).select(*schema.names)
+    bucket = F.coalesce(F.floor(F.col(order) / F.lit(ROW_BUCKET)), F.lit(0))
+    return bind_lookup(landed, touched, key, bucket).select(*schema.names)
 
 
 def epochs(spark: SparkSession, root: str) -> list[int]:
