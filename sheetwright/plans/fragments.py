@@ -17,7 +17,7 @@ from sheetwright.functions.cells import parse_date_text
 from sheetwright.functions.text import blank_to_null
 from sheetwright.functions.tuples import scan_statements, scan_values
 from sheetwright.operators.numbering import dense_number
-from sheetwright.session import materialize, new_folder
+from sheetwright.session import materialize, new_folder, small_batches
 from sheetwright.sources.tables import load
 
 _NATURAL = r"^(.*?)([0-9]+)([^0-9]*)$"
@@ -77,9 +77,11 @@ def folder_tuples(fragments: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     ``carry`` may add ``names``, the column names that the tuple's file lists before its ``VALUES``.
     """
     # The scan feeds both branches of the numbering below, so it is written once.
-    files = materialize(ordered_files(fragments).select(
+    scanned = ordered_files(fragments).select(
         "folder", "fragment_id", "name", "ordinal", scan_statements(F.col("content")).alias("_s")
-    ))
+    )
+    with small_batches(fragments.sparkSession):
+        files = materialize(scanned)
     with_tuples = files.filter(F.size("_s.tuples") > 0)
     starts = dense_number(
         with_tuples, order=["ordinal"], group=["folder"], weight=F.size("_s.tuples"), out="_first"
@@ -147,12 +149,14 @@ def statement_limits(fragments: DataFrame, limit: int = MAX_VALUES_ROWS) -> Data
     )
     with_tuples = scanned.filter(F.size("_s.tuples") > 0)
     before = F.expr("substring(content, 1, _s.first_at)")
-    return with_tuples.select(
+    checked = with_tuples.select(
         "fragment_id", "folder", "name",
         F.size("_s.tuples").cast("long").alias("n_tuples"),
         (F.size("_s.tuples") > F.lit(limit)).alias("over_limit"),
         before.rlike("(?i)INSERT INTO").alias("has_insert"),
     )
+    with small_batches(fragments.sparkSession):
+        return materialize(checked)
 
 
 def batch_statement_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
